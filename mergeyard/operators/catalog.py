@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.delimited import null_tokens_to_null, pad, split_record
+from ..session import materialize
 from ..sources.store import Store
 from .routing import MASTER_PREFIX, UPLOAD_PREFIX, Registry, route_frame
 
@@ -104,4 +105,5 @@ def build_catalog(store: Store, registry: Registry | None = None) -> Catalog:
         .drop("row_count")
         .withColumnRenamed("data_rows", "row_count")
     )
+    files = materialize(files)
     return Catalog(registry=registry, objects=objs, headers=headers, files=files, records=records)

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.delimited import encode_field, encode_record, encoded_bytes, line_bytes
+from ..session import materialize
 from .catalog import Catalog
 from .routing import UPLOAD_PREFIX
 
@@ -300,6 +301,68 @@ class MergeRun:
         return stats
 
 
+def columns_after_each_file(run: MergeRun) -> DataFrame:
+    """Per master and applied file, the master's column list right after that file merged."""
+    firsts = run.column_firsts()
+    files = run.files.where("file_seq > 0").select(*MASTER, F.col("file_seq").alias("at"))
+    j = files.join(firsts, MASTER).where(F.col("first_file_seq") <= F.col("at"))
+    return j.groupBy(*MASTER, "at").agg(
+        F.sort_array(F.collect_list(F.struct("first_file_seq", "header_position", "column_name"))).alias("c")
+    ).select(*MASTER, F.col("at").alias("file_seq"), F.transform("c", lambda x: x["column_name"]).alias("cols"))
+
+
+def key_changes(run: MergeRun) -> DataFrame:
+    """One row per applied file and distinct key value of its upload: insert or update, whether
+    the row changed, and per master column the old and the new value.
+
+    The old row is the key's previous version (the last row of the latest earlier file holding
+    the key); both rows are read through their own file's header, so a missing column is null.
+    """
+    per = run.stack.groupBy(*MASTER, "key_value", "file_seq").agg(
+        F.max_by(F.struct("values", "object_id"), "record_no").alias("last")
+    )
+    w = Window.partitionBy(*MASTER, "key_value").orderBy("file_seq")
+    per = per.select("*", F.lag("last").over(w).alias("prev"), F.lag("file_seq").over(w).alias("prev_file_seq"))
+    per = per.where("file_seq > 0")
+    hdr = run.catalog.files.select("object_id", "header")
+    per = per.join(hdr.select(F.col("object_id").alias("_nid"), F.col("header").alias("new_header")),
+                   F.col("last.object_id") == F.col("_nid"), "left")
+    per = per.join(hdr.select(F.col("object_id").alias("_oid"), F.col("header").alias("old_header")),
+                   F.col("prev.object_id") == F.col("_oid"), "left")
+    per = per.join(columns_after_each_file(run), [*MASTER, "file_seq"])
+    seq = run.files.select(*MASTER, "file_seq", "delivery_seq")
+    per = per.join(seq, [*MASTER, "file_seq"])
+
+    def value(row: str, header: str):
+        return lambda c: F.get(F.col(f"{row}.values"), F.array_position(F.col(header), c).cast("int") - 1)
+
+    per = per.withColumn("new_values", F.transform("cols", value("last", "new_header")))
+    per = per.withColumn("old_values", F.when(
+        F.col("prev_file_seq").isNotNull(), F.transform("cols", value("prev", "old_header"))))
+    insert = F.col("prev_file_seq").isNull()
+    differs = F.exists(
+        F.arrays_zip(F.col("old_values").alias("o"), F.col("new_values").alias("n")),
+        lambda z: ~z["o"].eqNullSafe(z["n"]),
+    )
+    return per.select(
+        *MASTER, "key_value", "delivery_seq", "file_seq", "cols", "old_values", "new_values", "new_header",
+        F.when(insert, F.lit("insert")).otherwise(F.lit("update")).alias("change_type"),
+        (insert | differs).alias("changed"),
+    )
+
+
+def column_changes(changes: DataFrame) -> DataFrame:
+    """Explode updates into one row per master column with its old and new value."""
+    upd = changes.where(F.col("change_type") == "update")
+    z = F.arrays_zip(F.col("cols").alias("column_name"), F.col("old_values").alias("old_value"),
+                     F.col("new_values").alias("new_value"))
+    return upd.select(*MASTER, "key_value", "delivery_seq", "new_header", F.explode(z).alias("z")).select(
+        *MASTER, "key_value", "delivery_seq", "new_header",
+        F.col("z.column_name").alias("column_name"), F.col("z.old_value").alias("old_value"),
+        F.col("z.new_value").alias("new_value"),
+    )
+
+
 def build_run(catalog: Catalog, applied: DataFrame, ignore_masters: bool = False) -> MergeRun:
     """Build the run for ``applied`` uploads: bucket, master_key, upload_id, delivery_seq and the
     ordering columns ``order_a``, ``order_b`` (uploads apply in that order within a master).
@@ -323,7 +386,7 @@ def build_run(catalog: Catalog, applied: DataFrame, ignore_masters: bool = False
         *MASTER, "object_id", F.lit(None).cast("bigint").alias("delivery_seq"), F.lit(0).alias("file_seq"),
         "delimiter", "qualifier", "primary_key",
     )
-    files = zero.unionByName(ups.join(masters, MASTER))
+    files = materialize(zero.unionByName(ups.join(masters, MASTER)))
     parsed = catalog.parsed()
     stack = files.where(F.col("object_id").isNotNull()).join(parsed, "object_id").select(
         *MASTER, "file_seq", "object_id", "record_no", "key_value", "values", "delimiter", "qualifier",

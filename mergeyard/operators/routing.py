@@ -143,14 +143,21 @@ def default_feed(key: Column) -> Column:
 def route_frame(df: DataFrame, registry: Registry, key_col: str = "object_key") -> DataFrame:
     """Append the routing columns of ``FEED_FIELDS`` and ``is_default`` to ``df``.
 
-    The pattern chain is evaluated once per row into ``_fi``; the feed's fields are looked up
-    from that index, so each key is matched against each pattern at most once.
+    The pattern chain runs once per row into a feed index, which then joins the registry as a
+    broadcast table (its size is bounded by ``MAX_REGISTRY_FEEDS``). The join also keeps later
+    predicates on the feed columns from copying the pattern chain into their own code.
     """
     key = F.col(key_col)
     staged = df.withColumn("_fi", registry.registered_index(key))
-    idx = F.col("_fi")
-    registered = registry._feed_struct(idx)
+    spark = df.sparkSession
+    table = spark.createDataFrame(
+        [(i, f.feed_name, f.master_key, f.primary_key, f.delimiter, f.qualifier) for i, f in enumerate(registry.feeds)],
+        "_ri int, _r_feed_name string, _r_master_key string, _r_primary_key string, _r_delimiter string, "
+        "_r_qualifier string",
+    )
+    joined = staged.join(F.broadcast(table), F.col("_fi") == F.col("_ri"), "left")
     default = default_feed(key)
-    cols = [F.when(idx.isNotNull(), registered[a]).otherwise(default[a]).alias(a) for a in FEED_FIELDS]
-    is_default = F.coalesce(idx.isNull() & key.startswith(UPLOAD_PREFIX), F.lit(False)).alias("is_default")
-    return staged.select("*", *cols, is_default).drop("_fi")
+    cols = [F.when(F.col("_ri").isNotNull(), F.col(f"_r_{a}")).otherwise(default[a]).alias(a) for a in FEED_FIELDS]
+    is_default = F.coalesce(F.col("_ri").isNull() & key.startswith(UPLOAD_PREFIX), F.lit(False)).alias("is_default")
+    keep = [F.col(c) for c in df.columns]
+    return joined.select(*keep, *cols, is_default)

@@ -20,6 +20,7 @@ from ..operators.merge import (
 )
 from ..operators.notices import parse_notices
 from ..operators.routing import Registry, route_frame
+from ..session import materialize
 from ..sources.store import Store, load_store
 
 
@@ -50,7 +51,10 @@ class Context:
         return route_frame(self.notices(), self.registry)
 
     def outcomes(self, ignore_masters: bool = False) -> DataFrame:
-        """Every distinct delivery with its merge outcome, decided against the listed master."""
+        """Every distinct delivery with its merge outcome, decided against the listed master
+        (one row per delivery, computed once per context)."""
+        if ignore_masters in self._cache:
+            return self._cache[ignore_masters]
         routed = self.routed_notices()
         decided = upload_status(self.catalog, routed, ignore_masters=ignore_masters)
         status = (
@@ -58,7 +62,9 @@ class Context:
             .when(F.col("feed_name").isNull(), F.lit(STATUS_UNROUTED))
             .otherwise(F.col("status"))
         )
-        return decided.withColumn("status", status)
+        out = materialize(decided.withColumn("status", status))
+        self._cache[ignore_masters] = out
+        return out
 
     def announced_run(self, ignore_masters: bool = False, until=None) -> MergeRun:
         """The run of every Success delivery in receipt order (received_at, then delivery_seq),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: adaptive execution re-plans joins and skewed partitions at
 # run time; UTC keeps instants and hour windows aligned to UTC.
@@ -23,6 +23,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "merge
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
     )
@@ -64,3 +65,14 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
         if not fs.exists(spark._jvm.org.apache.hadoop.fs.Path(candidate)):
             return candidate
         n += 1
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for small tables (one row per object or delivery) that many parts of a plan read, so
+    the plan neither repeats their computation nor grows with every reference.
+    """
+    spark = df.sparkSession
+    work_root(spark)
+    return df.checkpoint(eager=True)
