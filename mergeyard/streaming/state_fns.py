@@ -1,0 +1,25 @@
+"""Per-group functions for stateful streaming operators. They run in Python workers; this module
+is shipped by value, so workers need no installed copy of the package."""
+
+from __future__ import annotations
+
+import pandas as pd
+
+DEDUPE_HORIZON_MS = 24 * 3600 * 1000
+
+
+def first_delivery(key, batches, state):
+    """Per message: pass its earliest delivery once, and forget the message once event time has
+    passed its first delivery by the horizon."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    pdf = pd.concat(list(batches), ignore_index=True)
+    if state.exists:
+        return
+    pdf = pdf.sort_values(["received_at", "delivery_seq"], kind="mergesort")
+    first = pdf.iloc[[0]]
+    first_ms = int(pd.Timestamp(first["received_at"].iloc[0]).value // 1_000_000)
+    state.update((first_ms,))
+    state.setTimeoutTimestamp(first_ms + DEDUPE_HORIZON_MS)
+    yield first[["msg_id", "delivery_seq", "received_at", "body"]]
