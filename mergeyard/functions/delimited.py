@@ -52,27 +52,41 @@ def split_record(text: Column, delimiter: Column, qualifier: Column, dialects: I
     dialect is not listed gives null.
     """
     field_rx = _pick(delimiter, qualifier, dialects, field_pattern)
-    quoted_rx = _pick(delimiter, qualifier, dialects, lambda d, q: quoted_pattern(q))
     raw = F.regexp_extract_all(F.concat(delimiter, text), field_rx, F.lit(1))
     raw = F.when(text == F.lit(""), F.array(F.lit(""))).otherwise(raw)
     doubled = F.concat(qualifier, qualifier)
-    return F.transform(
-        raw,
-        lambda f: F.when(
-            F.regexp_like(f, quoted_rx), F.replace(f.substr(F.lit(2), F.length(f) - 2), doubled, qualifier)
-        ).otherwise(f),
-    )
+
+    def unquote(f: Column) -> Column:
+        inner = f.substr(F.lit(2), F.length(f) - 2)
+        # Wrapped in the qualifier with every inner qualifier doubled: exactly a quoted field.
+        quoted = (
+            (F.length(f) >= 2)
+            & f.startswith(qualifier)
+            & f.endswith(qualifier)
+            & ~F.contains(F.replace(inner, doubled, F.lit("")), qualifier)
+        )
+        return F.when(quoted, F.replace(inner, doubled, qualifier)).otherwise(f)
+
+    return F.transform(raw, unquote)
+
+
+def field_count(text: Column, delimiter: Column, qualifier: Column, dialects: Iterable[tuple[str, str]]) -> Column:
+    """Number of fields of a record under the quoting rules, without unquoting them."""
+    field_rx = _pick(delimiter, qualifier, dialects, field_pattern)
+    n = F.size(F.regexp_extract_all(F.concat(delimiter, text), field_rx, F.lit(1)))
+    return F.when(text == F.lit(""), F.lit(1)).otherwise(n)
 
 
 def null_tokens_to_null(values: Column) -> Column:
     """Map every field equal to a null token to null."""
-    tokens = F.array(*[F.lit(t) for t in NULL_TOKENS])
-    return F.transform(values, lambda v: F.when(F.array_contains(tokens, v), F.lit(None)).otherwise(v))
+    return F.transform(values, lambda v: F.when(v.isin(NULL_TOKENS), F.lit(None)).otherwise(v))
 
 
 def pad(values: Column, width: Column) -> Column:
-    """The first ``width`` fields, padding short records with nulls."""
-    return F.transform(F.sequence(F.lit(0), F.greatest(width, F.lit(1)) - 1), lambda i: F.get(values, i))
+    """Short records padded with nulls to ``width`` fields (records are never longer in a file
+    that parses)."""
+    missing = F.greatest(width - F.size(values), F.lit(0))
+    return F.concat(values, F.array_repeat(F.lit(None).cast("string"), missing))
 
 
 def encode_field(value: Column, delimiter: Column, qualifier: Column) -> Column:

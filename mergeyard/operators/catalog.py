@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.delimited import null_tokens_to_null, pad, split_record
+from ..functions.delimited import field_count, null_tokens_to_null, pad, split_record
 from ..session import materialize
 from ..sources.store import Store
 from .routing import MASTER_PREFIX, UPLOAD_PREFIX, Registry, route_frame
@@ -66,19 +66,32 @@ def routed_objects(store: Store, registry: Registry) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the cluster has cores.
+
+    Record parsing is CPU-bound; a store written as a few large row groups would otherwise parse
+    on a few cores. Large stores already have many more splits than cores and are left as read.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *df.columns[:2])
+    return df
+
+
 def build_catalog(store: Store, registry: Registry | None = None) -> Catalog:
     registry = registry or Registry.from_table(store.feeds)
     objs = routed_objects(store, registry)
     dialect = objs.where("is_read").select(
         "object_id", F.col("read_delimiter").alias("d"), F.col("read_qualifier").alias("q")
     )
-    recs = store.records.select("object_id", "record_no", "record_text").join(dialect, "object_id")
+    recs = spread(store.records.select("object_id", "record_no", "record_text")).join(dialect, "object_id")
     raw = split_record(F.col("record_text"), F.col("d"), F.col("q"), registry.dialects)
     records = recs.select("object_id", "record_no", raw.alias("raw"))
 
     headers = records.where(F.col("record_no") == 0).select("object_id", F.col("raw").alias("header"))
-    counts = records.where(F.col("record_no") > 0).groupBy("object_id").agg(
-        F.count(F.lit(1)).alias("row_count"), F.max(F.size("raw")).alias("max_fields")
+    counts = recs.where(F.col("record_no") > 0).groupBy("object_id").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.max(field_count(F.col("record_text"), F.col("d"), F.col("q"), registry.dialects)).alias("max_fields"),
     )
     files = (
         objs.where("is_read")
@@ -105,5 +118,5 @@ def build_catalog(store: Store, registry: Registry | None = None) -> Catalog:
         .drop("row_count")
         .withColumnRenamed("data_rows", "row_count")
     )
-    files = materialize(files)
+    files = materialize(files, "catalog")
     return Catalog(registry=registry, objects=objs, headers=headers, files=files, records=records)

@@ -67,12 +67,15 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
         n += 1
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once as parquet under the shared work folder and read it back.
 
-    Used for small tables (one row per object or delivery) that many parts of a plan read, so
-    the plan neither repeats their computation nor grows with every reference.
+    Used for tables with one row per object, file or delivery that many parts of a plan read:
+    the plan stops repeating their computation, lineage is cut, and the planner sees their real
+    size, so it broadcasts them only below ``spark.sql.autoBroadcastJoinThreshold`` and
+    shuffles otherwise.
     """
     spark = df.sparkSession
-    work_root(spark)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
