@@ -363,10 +363,25 @@ def column_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def build_run(catalog: Catalog, applied: DataFrame, ignore_masters: bool = False) -> MergeRun:
+def integer_keys(parsed: DataFrame) -> DataFrame:
+    """Key values read as integers in files whose key column infers as BIGINT (every non-null key
+    is an optional sign and digits within 64 bits), so that ``007`` and ``7`` are one key; keys of
+    other files stay text."""
+    as_int = F.col("key_value").try_cast("bigint")
+    is_int = F.col("key_value").rlike(r"^[+-]?[0-9]+$") & as_int.isNotNull()
+    per_file = parsed.groupBy("object_id").agg(
+        (F.count_if(F.col("key_value").isNotNull() & ~is_int) == 0).alias("_int_keys"))
+    return parsed.join(per_file, "object_id").withColumn(
+        "key_value", F.when(F.col("_int_keys"), as_int.cast("string")).otherwise(F.col("key_value"))
+    ).drop("_int_keys")
+
+
+def build_run(catalog: Catalog, applied: DataFrame, ignore_masters: bool = False,
+              infer_key_types: bool = False) -> MergeRun:
     """Build the run for ``applied`` uploads: bucket, master_key, upload_id, delivery_seq and the
     ordering columns ``order_a``, ``order_b`` (uploads apply in that order within a master).
-    Only uploads whose outcome is Success belong in ``applied``."""
+    Only uploads whose outcome is Success belong in ``applied``. With ``infer_key_types``, keys
+    compare as integers in files whose key column is integral."""
     registry = catalog.registry
     w = Window.partitionBy(*MASTER).orderBy("order_a", "order_b")
     ups = applied.select(
@@ -388,6 +403,8 @@ def build_run(catalog: Catalog, applied: DataFrame, ignore_masters: bool = False
     )
     files = materialize(zero.unionByName(ups.join(masters, MASTER)))
     parsed = catalog.parsed()
+    if infer_key_types:
+        parsed = integer_keys(parsed)
     stack = files.where(F.col("object_id").isNotNull()).join(parsed, "object_id").select(
         *MASTER, "file_seq", "object_id", "record_no", "key_value", "values", "delimiter", "qualifier",
         pack_order(F.col("file_seq"), F.col("record_no")).alias("ord"),

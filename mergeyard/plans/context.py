@@ -66,7 +66,7 @@ class Context:
         self._cache[ignore_masters] = out
         return out
 
-    def announced_run(self, ignore_masters: bool = False, until=None) -> MergeRun:
+    def announced_run(self, ignore_masters: bool = False, until=None, infer_key_types: bool = False) -> MergeRun:
         """The run of every Success delivery in receipt order (received_at, then delivery_seq),
         optionally only those received at or before ``until``."""
         out = self.outcomes(ignore_masters=ignore_masters).where(F.col("status") == STATUS_SUCCESS)
@@ -76,4 +76,4 @@ class Context:
             "bucket", "master_key", "upload_id", "delivery_seq",
             F.col("received_at").alias("order_a"), F.col("delivery_seq").alias("order_b"),
         )
-        return build_run(self.catalog, applied, ignore_masters=ignore_masters)
+        return build_run(self.catalog, applied, ignore_masters=ignore_masters, infer_key_types=infer_key_types)

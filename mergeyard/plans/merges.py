@@ -32,6 +32,13 @@ def merge_uploads_in_order(spark: SparkSession, path: str) -> DataFrame:
     return Context.open(spark, path).announced_run().final_masters()
 
 
+def merge_with_inferred_types(spark: SparkSession, path: str) -> DataFrame:
+    """As ``merge_uploads_in_order``, but keys compare as integers in every file whose key column
+    infers as BIGINT, so zero-padded ids such as ``007`` and ``7`` update one row. ``key_value``
+    is the key as compared (``7``); field values are kept as written."""
+    return Context.open(spark, path).announced_run(infer_key_types=True).final_masters()
+
+
 def merge_outcomes(spark: SparkSession, path: str) -> DataFrame:
     """The outcome of every distinct delivery: invalid, unrouted, missing file, parse error,
     key error or success."""
