@@ -42,12 +42,18 @@ def _as_stream_input(split_store, upto):
             os.symlink(f"{split_store}/{t}.parquet", f"{d}/{t}.parquet")
         os.symlink(f"{split_store}/notices.parquet", f"{d}/notices.parquet")
     for i in range(upto):
-        target = f"{d}/notices/part-{i:03d}.parquet"
-        if not os.path.exists(target):
-            shutil.copy(f"{split_store}/notices_parts/part-{i:03d}.parquet", target)
+        _add_part(split_store, d, i)
     return d
 
 
+def _add_part(split_store, d, i):
+    """Copy queue file ``i`` in; files arrive in queue order, as the stream reads them by age."""
+    target = f"{d}/notices/part-{i:03d}.parquet"
+    if not os.path.exists(target):
+        shutil.copy(f"{split_store}/notices_parts/part-{i:03d}.parquet", target)
+        os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
+
+
 def _masters(df):
     return {(r["bucket"], r["master_key"], r["key_value"]): dict(r["fields"]) for r in df.collect()}
 
@@ -59,7 +65,7 @@ def test_stream_merge_equals_batch_across_batches_and_restart(spark, split_store
     d = _as_stream_input(split_store, 2)
     jobs.stream_merge_notices(spark, d, checkpoint=ckpt, out=out, max_files=1)
     for i in range(2, PIECES):
-        shutil.copy(f"{split_store}/notices_parts/part-{i:03d}.parquet", f"{d}/notices/part-{i:03d}.parquet")
+        _add_part(split_store, d, i)
     got = _masters(jobs.stream_merge_notices(spark, d, checkpoint=ckpt, out=out, max_files=1))
     assert got == expected
 
