@@ -185,25 +185,60 @@ def stream_outcome_counts_hourly(spark: SparkSession, path: str, checkpoint: str
 _ROWS = ("bucket string, master_key string, key_value string, ord_ts timestamp, ord_seq bigint, ord bigint, "
          "object_id bigint, values array<string>")
 _COLS = "bucket string, master_key string, column_name string, ord_ts timestamp, ord_seq bigint, pos int"
+_MANIFEST = "bucket string, master_key string, version bigint"
 _OUTCOMES = ("delivery_seq bigint, msg_id string, received_at timestamp, bucket string, object_key string, "
              "feed_name string, master_key string, status string")
 
 
+class MasterVersions:
+    """Masters stored as versions: each batch writes the rows of the masters it touched under
+    ``rows/v=<batch>/bucket=.../master_key=...``, and a small manifest (one row per master) names
+    each master's newest version. Reading a set of masters touches only their partitions."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.rows_root = f"{root}/rows"
+        self.manifest = VersionedTable(spark, f"{root}/manifest", _MANIFEST)
+
+    def rows(self, masters: DataFrame, manifest: DataFrame) -> DataFrame:
+        """Current rows of ``masters`` (bucket, master_key) under ``manifest``."""
+        wanted = manifest.join(masters, MASTER, "left_semi")
+        versions = [r["version"] for r in wanted.select("version").distinct().collect()]
+        if not versions:
+            return self.spark.createDataFrame([], _ROWS)
+        parts = [
+            self.spark.read.option("basePath", f"{self.rows_root}/v={v:019d}").parquet(
+                f"{self.rows_root}/v={v:019d}").withColumn("version", F.lit(v).cast("bigint"))
+            for v in versions
+        ]
+        allv = parts[0]
+        for p in parts[1:]:
+            allv = allv.unionByName(p)
+        return allv.join(wanted, [*MASTER, "version"], "left_semi").drop("version")
+
+    def write(self, rows: DataFrame, touched: DataFrame, manifest: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").partitionBy(*MASTER).parquet(f"{self.rows_root}/v={batch_id:019d}")
+        kept = manifest.join(touched, MASTER, "left_anti")
+        fresh = touched.select(*MASTER, F.lit(batch_id).cast("bigint").alias("version"))
+        self.manifest.write(kept.unionByName(fresh), batch_id)
+
+
 def stream_merge_notices(spark: SparkSession, path: str, checkpoint: str | None = None, out: str | None = None,
                          max_files: int | None = None) -> DataFrame:
     """Keep every feed master current from the notification stream, last row winning per key.
 
-    State is the masters themselves: per touched master, its surviving rows and its column
-    order, each row tagged with its position (received_at, delivery_seq, record_no) in receipt
-    order. A batch merges its Success deliveries into the masters they touch by keeping, per key,
-    the row with the greatest position; since that rule is associative and commutative, the
-    result does not depend on how the stream is cut into batches. Each batch writes only the
-    masters it touched, as a new version, plus an outcome row for every delivery.
+    State is the masters themselves: per master, its surviving rows and its column order, each
+    row tagged with its position (received_at, delivery_seq, record_no) in receipt order. A batch
+    merges its Success deliveries into the masters they touch by keeping, per key, the row with
+    the greatest position; since that rule is associative and commutative, the result does not
+    depend on how the stream is cut into batches. Each batch reads and writes only the masters it
+    touches, as a new version, plus an outcome row for every delivery; a replayed batch rewrites
+    its own version.
     """
     checkpoint, out = _dirs(spark, "stream_merge_notices", checkpoint, out)
     ctx = Context.open(spark, path)
     cat = ctx.catalog
-    rows_t = VersionedTable(spark, f"{out}/masters", _ROWS)
+    masters_t = MasterVersions(spark, f"{out}/masters")
     cols_t = VersionedTable(spark, f"{out}/columns", _COLS)
     outcomes_t = VersionedTable(spark, f"{out}/outcomes", _OUTCOMES)
     parsed = cat.parsed()
@@ -217,10 +252,9 @@ def stream_merge_notices(spark: SparkSession, path: str, checkpoint: str | None
         ok = st.where(F.col("status") == STATUS_SUCCESS).select(
             *MASTER, "upload_id", "delivery_seq", "received_at", "primary_key")
         touched = ok.select(*MASTER).distinct()
-        current_rows = _current(rows_t, batch_id)
-        current_cols = _current(cols_t, batch_id)
-        known = current_cols.select(*MASTER).distinct()
-        fresh = touched.join(known, MASTER, "left_anti")
+        manifest = masters_t.manifest.read_before(batch_id)
+        current_cols = cols_t.read_before(batch_id)
+        fresh = touched.join(manifest, MASTER, "left_anti")
         # Masters seen for the first time start from their listing (absent: the key column alone).
         md = ctx.registry.master_dialect(F.col("master_key"))
         fresh = fresh.withColumn("primary_key", md["primary_key"]).join(listed, MASTER, "left")
@@ -238,33 +272,24 @@ def stream_merge_notices(spark: SparkSession, path: str, checkpoint: str | None
             *MASTER, F.posexplode("header").alias("pos", "column_name"), "received_at", "delivery_seq",
         ).select(*MASTER, "column_name", F.col("received_at").alias("ord_ts"),
                  F.col("delivery_seq").alias("ord_seq"), F.col("pos").cast("int"))
-        old_rows = current_rows.join(touched, MASTER, "left_semi")
-        old_cols = current_cols.join(touched, MASTER, "left_semi")
+        old_rows = masters_t.rows(touched, manifest)
         all_rows = old_rows.unionByName(start_rows).unionByName(up_rows)
         w = Window.partitionBy(*MASTER, "key_value").orderBy(
             F.col("ord_ts").desc(), F.col("ord_seq").desc(), F.col("ord").desc())
         new_rows = all_rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-        all_cols = old_cols.unionByName(start_cols).unionByName(up_cols)
+        # Column orders are small (one row per master and column) and kept whole per version.
+        all_cols = current_cols.unionByName(start_cols).unionByName(up_cols)
         new_cols = all_cols.groupBy(*MASTER, "column_name").agg(F.min(F.struct("ord_ts", "ord_seq", "pos")).alias("f"))
         new_cols = new_cols.select(*MASTER, "column_name", "f.ord_ts", "f.ord_seq", "f.pos")
-        rows_t.write(new_rows, batch_id)
+        masters_t.write(new_rows, touched, manifest, batch_id)
         cols_t.write(new_cols, batch_id)
 
     run_until_done(_distinct_stream(spark, path, max_files), checkpoint, batch_fn=merge_batch)
-    rows = _current(rows_t, None)
-    cols = _current(cols_t, None).groupBy(*MASTER).agg(
+    manifest = masters_t.manifest.latest()
+    rows = masters_t.rows(manifest.select(*MASTER), manifest)
+    cols = cols_t.latest().groupBy(*MASTER).agg(
         F.sort_array(F.collect_list(F.struct("ord_ts", "ord_seq", "pos", "column_name"))).alias("c")
     ).select(*MASTER, F.transform("c", lambda x: x["column_name"]).alias("columns"))
     j = rows.join(headers.withColumnRenamed("header", "_h"), "object_id").join(cols, MASTER)
     vals = F.transform("columns", lambda c: F.get(F.col("values"), F.array_position(F.col("_h"), c).cast("int") - 1))
     return j.select(*MASTER, "key_value", F.map_from_arrays("columns", vals).alias("fields"))
-
-
-def _current(table: VersionedTable, batch_id: int | None) -> DataFrame:
-    """Per master, the rows of the newest version (below ``batch_id``) that holds the master."""
-    allv = table.read_all()
-    if batch_id is not None:
-        allv = allv.where(F.col("_v") < batch_id)
-    newest = allv.groupBy(*MASTER).agg(F.max("_v").alias("_v"))
-    return allv.join(newest, [*MASTER, "_v"]).drop("_v")
-
