@@ -24,6 +24,34 @@ def _listed(ctx: Context) -> DataFrame:
     return ctx.store.objects.select("bucket", "object_key", "object_id", "size_bytes", "etag")
 
 
+# Parsed deliveries (one per delivery_seq) with the first record's fields; a CTE for other SQL.
+PARSED_NOTICES_CTE = """
+d AS (SELECT DISTINCT ON (delivery_seq) * FROM notices ORDER BY delivery_seq),
+j AS (SELECT *, CASE WHEN json_valid(body) AND json_type(body::JSON) = 'OBJECT' THEN body::JSON END AS j FROM d),
+r AS (
+  SELECT *, CASE WHEN json_type(j, '$.Records') = 'ARRAY' AND json_array_length(j, '$.Records') > 0
+                 THEN json_extract(j, '$.Records[0]') END AS r0
+  FROM j
+),
+v AS (
+  SELECT *, coalesce(json_type(r0, '$.s3.bucket.name') = 'VARCHAR'
+                     AND json_type(r0, '$.s3.object.key') IN ('VARCHAR', 'BIGINT', 'UBIGINT'), false) AS ok
+  FROM r
+),
+p AS (
+  SELECT delivery_seq, msg_id, received_at, j, ok AS is_valid,
+         CASE WHEN ok THEN json_extract_string(r0, '$.s3.bucket.name') END AS bucket,
+         CASE WHEN ok THEN json_extract_string(r0, '$.s3.object.key') END AS object_key,
+         CASE WHEN ok THEN url_decode(replace(json_extract_string(r0, '$.s3.object.key'), '+', ' ')) END
+           AS decoded_key,
+         CASE WHEN ok THEN json_array_length(j, '$.Records')::INTEGER END AS record_count,
+         CASE WHEN ok THEN try_cast(json_extract_string(r0, '$.eventTime') AS TIMESTAMPTZ) END AS event_time,
+         CASE WHEN ok THEN try_cast(json_extract(r0, '$.s3.object.size') AS BIGINT) END AS notice_size,
+         CASE WHEN ok THEN json_extract_string(r0, '$.s3.object.eTag') END AS notice_etag
+  FROM v
+)
+"""
+
 # Bucket, key, decoded key, record count and event time of every delivery's first record.
 PARSE_NOTICES_SQL = """
 WITH d AS (SELECT DISTINCT ON (delivery_seq) * FROM notices ORDER BY delivery_seq),
@@ -167,6 +195,53 @@ def ignored_notice_records(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# Every (bucket, key) a usable notice names, and whether the listing holds exactly that key.
+CHECK_FILES_EXIST_SQL = "WITH " + PARSED_NOTICES_CTE + """
+SELECT DISTINCT p.bucket, p.object_key,
+       EXISTS (SELECT 1 FROM objects o WHERE o.bucket = p.bucket AND o.object_key = p.object_key) AS "exists"
+FROM p WHERE is_valid
+"""
+
+# Listed uploads that no usable notice names with the same bucket and key.
+UNNOTIFIED_UPLOADS_SQL = "WITH " + PARSED_NOTICES_CTE + """
+SELECT object_id, bucket, object_key, size_bytes, modified_at
+FROM objects o
+WHERE starts_with(object_key, 'user/')
+  AND NOT EXISTS (SELECT 1 FROM p WHERE p.is_valid AND p.bucket = o.bucket AND p.object_key = o.object_key)
+"""
+
+# Deliveries whose key as given is not listed while its URL-decoded form is.
+ENCODED_KEY_MISSES_SQL = "WITH " + PARSED_NOTICES_CTE + """
+SELECT delivery_seq, bucket, object_key, decoded_key
+FROM p
+WHERE is_valid
+  AND NOT EXISTS (SELECT 1 FROM objects o WHERE o.bucket = p.bucket AND o.object_key = p.object_key)
+  AND EXISTS (SELECT 1 FROM objects o WHERE o.bucket = p.bucket AND o.object_key = p.decoded_key)
+"""
+
+# Deliveries naming a listed object whose announced size or eTag differs from the listing.
+STALE_NOTICES_SQL = "WITH " + PARSED_NOTICES_CTE + """
+SELECT p.delivery_seq, p.bucket, p.object_key, p.notice_size, o.size_bytes AS listed_size,
+       p.notice_etag, o.etag AS listed_etag
+FROM p JOIN objects o ON o.bucket = p.bucket AND o.object_key = p.object_key
+WHERE p.is_valid
+  AND (p.notice_size IS DISTINCT FROM o.size_bytes OR p.notice_etag IS DISTINCT FROM o.etag)
+"""
+
+# Records after the first of multi-record notices, and whether each names a listed object.
+IGNORED_NOTICE_RECORDS_SQL = "WITH " + PARSED_NOTICES_CTE + """,
+e AS (
+  SELECT p.delivery_seq, i::INTEGER AS record_index,
+         json_extract_string(p.j, '$.Records[' || i || '].s3.bucket.name') AS bucket,
+         json_extract_string(p.j, '$.Records[' || i || '].s3.object.key') AS object_key
+  FROM p, range(1, 1000) t(i)
+  WHERE p.is_valid AND i < p.record_count
+)
+SELECT e.*, EXISTS (SELECT 1 FROM objects o WHERE o.bucket = e.bucket AND o.object_key = e.object_key) AS listed
+FROM e
+"""
+
+
 def check_files_exist(spark: SparkSession, path: str) -> DataFrame:
     """For every (bucket, key) a usable notice names: is it listed, by exact bucket and key."""
     ctx = Context.open(spark, path)

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import fnmatch
 import json
-import urllib.parse
 from dataclasses import dataclass, field
 
 import pyarrow.parquet as pq
@@ -240,3 +239,43 @@ class Model:
             for kv, row in m["rows"]:
                 out[(b, mk, kv)] = {c: row.get(c) for c in m["cols"]}
         return out
+
+    def single(self):
+        """Statistics of every listed upload merged alone into its listed master, for uploads
+        whose merge succeeds; keyed by object_id."""
+        out = {}
+        for o in self.objects:
+            k = o["object_key"]
+            r = self.route(k)
+            if r is None or not k.startswith("user/"):
+                continue
+            pk, mk = r["primary_key"], r["master_key"]
+            up = self.parse(o)
+            listed = self.by_key.get((o["bucket"], mk))
+            mp = self.parse(listed) if listed else None
+            if not up.ok or (mp is not None and not mp.ok):
+                continue
+            if pk not in up.header or (mp is not None and pk not in mp.header):
+                continue
+            m = dict(cols=mp.header if mp else [pk], rows=[(row.get(pk), row) for _, row in mp.rows] if mp else [],
+                     d=r["delimiter"], q=r["qualifier"])
+            s_rows = [(row.get(pk), row) for _, row in up.rows]
+            skeys = {kv for kv, _ in s_rows}
+            m_count = {}
+            for kv, _ in m["rows"]:
+                m_count[kv] = m_count.get(kv, 0) + 1
+            stacked = m["rows"] + s_rows
+            last = {}
+            for i, (kv, _) in enumerate(stacked):
+                last[kv] = i
+            new = dict(cols=m["cols"] + [c for c in up.header if c not in m["cols"]],
+                       rows=[stacked[i] for i in sorted(last.values())], d=m["d"], q=m["q"])
+            out[o["object_id"]] = dict(
+                stg_row_count=len(s_rows), stg_column_count=len(up.header), stg_file_size=o["size_bytes"],
+                stg_duplicates=len(s_rows) - len(skeys), stg_distinct_row_count=len(skeys),
+                mstr_prev_row_count=len(m["rows"]), mstr_prev_column_count=len(m["cols"]),
+                mstr_prev_file_size=listed["size_bytes"] if listed else 0, mstr_new_row_count=len(new["rows"]),
+                mstr_new_column_count=len(new["cols"]), mstr_new_file_size=self.size(new),
+                update_count=sum(m_count.get(kv, 0) for kv in skeys),
+                new_record_count=sum(1 for kv in skeys if kv not in m_count))
+        return out

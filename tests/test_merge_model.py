@@ -84,3 +84,14 @@ def test_master_as_of_matches_model(spark, store_path):
     got = {_key(r): dict(r["fields"])
            for r in merges.master_as_of(spark, store_path, instant.astimezone(dt.timezone.utc)).collect()}
     assert got == m.final_masters(masters)
+
+
+def test_single_upload_statistics_match_model(spark, store_path):
+    expected = Model(store_path).single()
+    rows = merges.merge_stats_single(spark, store_path).collect()
+    got = {r["object_id"]: {k: r[k] for k in next(iter(expected.values()))} for r in rows}
+    assert got == expected
+    ups = {r["object_id"]: r["update_count"] for r in merges.count_updates(spark, store_path).collect()}
+    ins = {r["object_id"]: r["new_record_count"] for r in merges.count_inserts(spark, store_path).collect()}
+    assert ups == {k: v["update_count"] for k, v in expected.items()}
+    assert ins == {k: v["new_record_count"] for k, v in expected.items()}
