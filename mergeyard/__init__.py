@@ -8,7 +8,7 @@ row per key wins, accepting new columns. It reports an outcome and merge statist
 delivery, in batch or continuously with Structured Streaming.
 
 Every job is a Spark plan over the store's tables (``feeds``, ``objects``, ``object_records`` and
-``notices``); table rows never pass through the driver.
+``notices``); table rows never pass through Spark's driver.
 """
 
 __version__ = "0.1.0"

@@ -1,7 +1,7 @@
 """Route object keys to feeds by the registry's glob patterns.
 
 The registry is configuration: a handful of feeds that does not grow with the data. It is read to
-the driver once (after a size check) and compiled into one ``CASE WHEN key RLIKE ...`` chain, so
+Spark's driver once (after a size check) and compiled into one ``CASE WHEN key RLIKE ...`` chain, so
 routing is a projection: no join and no shuffle. The first matching pattern by ascending priority
 wins; an unmatched key under ``user/`` gets a one-off default feed; other keys get none.
 """

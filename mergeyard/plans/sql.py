@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect, over views named like the tables) for jobs whose result SQL can
+"""Expected-result SQL (DuckDB dialect, over views named like the tables) for jobs whose result SQL can
 state directly; tests compare the Spark jobs with it."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Notice parsing and feed routing: the reference behaviour's cases and the dirty inputs."""
+"""Notice parsing and feed routing: documented routing cases and dirty notification bodies."""
 
 from __future__ import annotations
 
