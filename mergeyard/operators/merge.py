@@ -97,6 +97,9 @@ class MergeRun:
     catalog: Catalog
     files: DataFrame  # bucket, master_key, file_seq, object_id, delivery_seq, delimiter, qualifier, primary_key
     stack: DataFrame  # files x records: bucket, master_key, file_seq, object_id, record_no, key_value, values, ord
+    # When file 0 is a master state rather than a listed object: its columns and its byte size.
+    base_headers: DataFrame | None = None  # bucket, master_key, header
+    base_sizes: DataFrame | None = None  # bucket, master_key, base_size
 
     # -- columns ----------------------------------------------------------------------------
 
@@ -104,9 +107,15 @@ class MergeRun:
         """Header of every file of the run; an absent master's is its key column alone."""
         hdr = self.catalog.files.select("object_id", "header")
         f = self.files.join(hdr, "object_id", "left")
+        if self.base_headers is not None:
+            base = self.base_headers.select(*MASTER, F.col("header").alias("_bh"))
+            f = f.join(base, MASTER, "left").withColumn(
+                "header", F.when((F.col("file_seq") == 0) & F.col("_bh").isNotNull(), F.col("_bh"))
+                .otherwise(F.col("header"))).drop("_bh")
         return f.withColumn(
             "header",
-            F.when(F.col("object_id").isNull(), F.array(F.col("primary_key"))).otherwise(F.col("header")),
+            F.when(F.col("header").isNull() & (F.col("file_seq") == 0), F.array(F.col("primary_key")))
+            .otherwise(F.col("header")),
         )
 
     def column_firsts(self) -> DataFrame:
@@ -277,6 +286,9 @@ class MergeRun:
             .withColumn("m_size", F.first(F.when(F.col("file_seq") == 0, listed_size), ignorenulls=True).over(
                 Window.partitionBy(*MASTER)))
         )
+        if self.base_sizes is not None:
+            t = t.join(self.base_sizes, MASTER, "left").withColumn(
+                "m_size", F.coalesce(F.col("base_size"), F.col("m_size"))).drop("base_size")
         first = F.col("file_seq") == 1
         stats = t.where("file_seq > 0").select(
             *MASTER,

@@ -17,10 +17,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..operators import notices as nt
-from ..operators.merge import MASTER, STATUS_INVALID, STATUS_SUCCESS, STATUS_UNROUTED, upload_status
+from ..operators.merge import MASTER, STATUS_INVALID, STATUS_SUCCESS, STATUS_UNROUTED, MergeRun, upload_status
 from ..operators.routing import FEED_FIELDS, route_frame
 from ..operators.sessions import sessionize
 from ..plans.context import Context
+from ..plans.merges import STAT_COLUMNS, _names
 from ..session import fresh_dir
 from . import state_fns
 from .runner import VersionedTable, notice_stream, run_until_done
@@ -185,7 +186,7 @@ def stream_outcome_counts_hourly(spark: SparkSession, path: str, checkpoint: str
 _ROWS = ("bucket string, master_key string, key_value string, ord_ts timestamp, ord_seq bigint, ord bigint, "
          "object_id bigint, values array<string>")
 _COLS = "bucket string, master_key string, column_name string, ord_ts timestamp, ord_seq bigint, pos int"
-_MANIFEST = "bucket string, master_key string, version bigint"
+_MANIFEST = "bucket string, master_key string, version bigint, file_size bigint"
 _OUTCOMES = ("delivery_seq bigint, msg_id string, received_at timestamp, bucket string, object_key string, "
              "feed_name string, master_key string, status string")
 
@@ -216,13 +217,57 @@ class MasterVersions:
             allv = allv.unionByName(p)
         return allv.join(wanted, [*MASTER, "version"], "left_semi").drop("version")
 
-    def write(self, rows: DataFrame, touched: DataFrame, manifest: DataFrame, batch_id: int) -> None:
+    def write(self, rows: DataFrame, sizes: DataFrame, manifest: DataFrame, batch_id: int) -> None:
+        """Write the touched masters' rows as version ``batch_id``; ``sizes`` (bucket, master_key,
+        file_size) names the touched masters and their new byte size."""
         rows.write.mode("overwrite").partitionBy(*MASTER).parquet(f"{self.rows_root}/v={batch_id:019d}")
-        kept = manifest.join(touched, MASTER, "left_anti")
-        fresh = touched.select(*MASTER, F.lit(batch_id).cast("bigint").alias("version"))
+        kept = manifest.join(sizes, MASTER, "left_anti")
+        fresh = sizes.select(*MASTER, F.lit(batch_id).cast("bigint").alias("version"), "file_size")
         self.manifest.write(kept.unionByName(fresh), batch_id)
 
 
+_STATS = "delivery_seq bigint, bucket string, object_key string, master_key string, " + ", ".join(
+    f"{c} {'string' if c.endswith('_name') else 'bigint'}" for c in STAT_COLUMNS)
+
+
+def _batch_statistics(ctx: Context, ok: DataFrame, old_rows: DataFrame, start_rows: DataFrame,
+                      current_cols: DataFrame, fresh: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The fifteen statistics of a batch's Success deliveries, each against its master as the
+    earlier deliveries left it: file 0 is the master's state before the batch (its rows, column
+    order and byte size), files 1..n the batch's uploads in receipt order."""
+    cat = ctx.catalog
+    md = ctx.registry.master_dialect(F.col("master_key"))
+    w = Window.partitionBy(*MASTER).orderBy("received_at", "delivery_seq")
+    ups = ok.select(*MASTER, F.col("upload_id").alias("object_id"), "delivery_seq",
+                    F.row_number().over(w).alias("file_seq"))
+    masters = ok.select(*MASTER).distinct().select(
+        *MASTER, md["delimiter"].alias("delimiter"), md["qualifier"].alias("qualifier"),
+        md["primary_key"].alias("primary_key"))
+    zero = masters.select(*MASTER, F.lit(None).cast("bigint").alias("object_id"),
+                          F.lit(None).cast("bigint").alias("delivery_seq"), F.lit(0).alias("file_seq"),
+                          "delimiter", "qualifier", "primary_key")
+    files = zero.unionByName(ups.join(masters, MASTER))
+    base = old_rows.unionByName(start_rows).select(
+        *MASTER, F.lit(0).alias("file_seq"), "object_id", F.col("ord").cast("int").alias("record_no"),
+        "key_value", "values")
+    up_rows = ups.join(cat.parsed(), "object_id").select(
+        *MASTER, "file_seq", "object_id", "record_no", "key_value", "values")
+    stack = base.unionByName(up_rows).join(masters.select(*MASTER, "delimiter", "qualifier"), MASTER).withColumn(
+        "ord", F.col("file_seq").cast("bigint") * F.lit(1 << 31) + F.col("record_no").cast("bigint"))
+    known = current_cols.groupBy(*MASTER).agg(
+        F.sort_array(F.collect_list(F.struct("ord_ts", "ord_seq", "pos", "column_name"))).alias("c")
+    ).select(*MASTER, F.transform("c", lambda x: x["column_name"]).alias("header"))
+    listed_headers = fresh.select(*MASTER, F.coalesce("header", F.array("primary_key")).alias("header"))
+    base_headers = known.join(masters.select(*MASTER), MASTER, "left_semi").unionByName(listed_headers)
+    listed_sizes = fresh.join(cat.files.select("object_id", "size_bytes"), "object_id", "left").select(
+        *MASTER, F.coalesce("size_bytes", F.lit(0)).cast("bigint").alias("base_size"))
+    base_sizes = manifest.select(*MASTER, F.col("file_size").alias("base_size")).join(
+        masters.select(*MASTER), MASTER, "left_semi").unionByName(listed_sizes)
+    run = MergeRun(catalog=cat, files=files, stack=stack, base_headers=base_headers, base_sizes=base_sizes)
+    stats = _names(run.file_statistics())
+    return stats.select("delivery_seq", "bucket", "object_key", "master_key", *STAT_COLUMNS)
+
+
 def stream_merge_notices(spark: SparkSession, path: str, checkpoint: str | None = None, out: str | None = None,
                          max_files: int | None = None) -> DataFrame:
     """Keep every feed master current from the notification stream, last row winning per key.
@@ -241,6 +286,7 @@ def stream_merge_notices(spark: SparkSession, path: str, checkpoint: str | None
     masters_t = MasterVersions(spark, f"{out}/masters")
     cols_t = VersionedTable(spark, f"{out}/columns", _COLS)
     outcomes_t = VersionedTable(spark, f"{out}/outcomes", _OUTCOMES)
+    stats_t = VersionedTable(spark, f"{out}/statistics", _STATS)
     parsed = cat.parsed()
     listed = cat.files.select("object_id", "bucket", F.col("object_key").alias("master_key"), "header")
     headers = cat.files.select("object_id", "header")
@@ -281,8 +327,13 @@ def stream_merge_notices(spark: SparkSession, path: str, checkpoint: str | None
         all_cols = current_cols.unionByName(start_cols).unionByName(up_cols)
         new_cols = all_cols.groupBy(*MASTER, "column_name").agg(F.min(F.struct("ord_ts", "ord_seq", "pos")).alias("f"))
         new_cols = new_cols.select(*MASTER, "column_name", "f.ord_ts", "f.ord_seq", "f.pos")
-        masters_t.write(new_rows, touched, manifest, batch_id)
+        stats = _batch_statistics(ctx, ok, old_rows, start_rows, current_cols, fresh, manifest)
+        stats = stats.persist()
+        stats_t.write(stats, batch_id)
+        sizes = stats.groupBy(*MASTER).agg(F.max_by("mstr_new_file_size", "delivery_seq").alias("file_size"))
+        masters_t.write(new_rows, sizes, manifest, batch_id)
         cols_t.write(new_cols, batch_id)
+        stats.unpersist()
 
     run_until_done(_distinct_stream(spark, path, max_files), checkpoint, batch_fn=merge_batch)
     manifest = masters_t.manifest.latest()
@@ -293,3 +344,13 @@ def stream_merge_notices(spark: SparkSession, path: str, checkpoint: str | None
     j = rows.join(headers.withColumnRenamed("header", "_h"), "object_id").join(cols, MASTER)
     vals = F.transform("columns", lambda c: F.get(F.col("values"), F.array_position(F.col("_h"), c).cast("int") - 1))
     return j.select(*MASTER, "key_value", F.map_from_arrays("columns", vals).alias("fields"))
+
+
+def merge_stream_outcomes(spark: SparkSession, out: str) -> DataFrame:
+    """The outcome of every delivery the merge stream writing to ``out`` has processed."""
+    return VersionedTable(spark, f"{out}/outcomes", _OUTCOMES).read_all().drop("_v")
+
+
+def merge_stream_statistics(spark: SparkSession, out: str) -> DataFrame:
+    """The fifteen statistics of every Success the merge stream writing to ``out`` has applied."""
+    return VersionedTable(spark, f"{out}/statistics", _STATS).read_all().drop("_v")

@@ -68,6 +68,11 @@ def test_stream_merge_equals_batch_across_batches_and_restart(spark, split_store
         _add_part(split_store, d, i)
     got = _masters(jobs.stream_merge_notices(spark, d, checkpoint=ckpt, out=out, max_files=1))
     assert got == expected
+    stats = {r["delivery_seq"]: r.asDict() for r in jobs.merge_stream_statistics(spark, out).collect()}
+    batch_stats = {r["delivery_seq"]: r.asDict() for r in merges.merge_statistics_per_file(spark, split_store).collect()}
+    assert stats == batch_stats
+    outcomes = {r["delivery_seq"]: r["status"] for r in jobs.merge_stream_outcomes(spark, out).collect()}
+    assert outcomes == {r["delivery_seq"]: r["status"] for r in merges.merge_outcomes(spark, split_store).collect()}
 
 
 def test_stream_route_notices_once_per_delivery(spark, split_store):
