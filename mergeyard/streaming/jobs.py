@@ -114,6 +114,8 @@ def stream_idle_sessions(spark: SparkSession, path: str, checkpoint: str | None
     closed = VersionedTable(spark, f"{out}/closed", _SESSION_OUT)
 
     def sessionize_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():  # a batch run only to advance the watermark
+            return
         parsed = nt.with_parsed_body(batch)
         fields = nt.notice_fields(F.col("_r0"), F.col("_n.Records"))
         rows = parsed.where(fields["is_valid"]).select(
@@ -165,6 +167,8 @@ def stream_outcome_counts_hourly(spark: SparkSession, path: str, checkpoint: str
     late_us = int(lateness.total_seconds() * 1_000_000)
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():  # a batch run only to advance the watermark
+            return
         st = _statuses(batch, ctx)
         counts = st.groupBy(F.window("received_at", "1 hour").start.alias("window_start"), "status").agg(
             F.count(F.lit(1)).alias("deliveries"), F.max("received_at").alias("max_seen"))
@@ -231,7 +235,8 @@ _STATS = "delivery_seq bigint, bucket string, object_key string, master_key stri
 
 
 def _batch_statistics(ctx: Context, ok: DataFrame, old_rows: DataFrame, start_rows: DataFrame,
-                      current_cols: DataFrame, fresh: DataFrame, manifest: DataFrame) -> DataFrame:
+                      current_cols: DataFrame, fresh: DataFrame, manifest: DataFrame,
+                      parsed: DataFrame) -> DataFrame:
     """The fifteen statistics of a batch's Success deliveries, each against its master as the
     earlier deliveries left it: file 0 is the master's state before the batch (its rows, column
     order and byte size), files 1..n the batch's uploads in receipt order."""
@@ -250,7 +255,7 @@ def _batch_statistics(ctx: Context, ok: DataFrame, old_rows: DataFrame, start_ro
     base = old_rows.unionByName(start_rows).select(
         *MASTER, F.lit(0).alias("file_seq"), "object_id", F.col("ord").cast("int").alias("record_no"),
         "key_value", "values")
-    up_rows = ups.join(cat.parsed(), "object_id").select(
+    up_rows = ups.join(parsed, "object_id").select(
         *MASTER, "file_seq", "object_id", "record_no", "key_value", "values")
     stack = base.unionByName(up_rows).join(masters.select(*MASTER, "delimiter", "qualifier"), MASTER).withColumn(
         "ord", F.col("file_seq").cast("bigint") * F.lit(1 << 31) + F.col("record_no").cast("bigint"))
@@ -293,7 +298,9 @@ def stream_merge_notices(spark: SparkSession, path: str, checkpoint: str | None
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        st = _statuses(batch, ctx)
+        if batch.isEmpty():  # a batch run only to advance the watermark
+            return
+        st = _statuses(batch, ctx).persist()
         outcomes_t.write(st.select(*[c.split(" ")[0] for c in _OUTCOMES.split(", ")]), batch_id)
         ok = st.where(F.col("status") == STATUS_SUCCESS).select(
             *MASTER, "upload_id", "delivery_seq", "received_at", "primary_key")
@@ -304,14 +311,19 @@ def stream_merge_notices(spark: SparkSession, path: str, checkpoint: str | None
         # Masters seen for the first time start from their listing (absent: the key column alone).
         md = ctx.registry.master_dialect(F.col("master_key"))
         fresh = fresh.withColumn("primary_key", md["primary_key"]).join(listed, MASTER, "left")
-        start_rows = fresh.where(F.col("object_id").isNotNull()).join(parsed, "object_id").select(
+        # The records this batch reads (its uploads and the listings of first-touched masters),
+        # parsed once and reused by the merge and the statistics.
+        ids = fresh.where(F.col("object_id").isNotNull()).select("object_id").unionByName(
+            ok.select(F.col("upload_id").alias("object_id"))).distinct()
+        needed = parsed.join(ids, "object_id", "left_semi").persist()
+        start_rows = fresh.where(F.col("object_id").isNotNull()).join(needed, "object_id").select(
             *MASTER, "key_value", epoch.alias("ord_ts"), F.lit(0).cast("bigint").alias("ord_seq"),
             F.col("record_no").cast("bigint").alias("ord"), "object_id", "values")
         start_cols = fresh.select(
             *MASTER, F.posexplode(F.coalesce("header", F.array("primary_key"))).alias("pos", "column_name"),
         ).select(*MASTER, "column_name", epoch.alias("ord_ts"), F.lit(0).cast("bigint").alias("ord_seq"),
                  F.col("pos").cast("int"))
-        up_rows = ok.join(parsed.withColumnRenamed("object_id", "upload_id"), "upload_id").select(
+        up_rows = ok.join(needed.withColumnRenamed("object_id", "upload_id"), "upload_id").select(
             *MASTER, "key_value", F.col("received_at").alias("ord_ts"), F.col("delivery_seq").alias("ord_seq"),
             F.col("record_no").cast("bigint").alias("ord"), F.col("upload_id").alias("object_id"), "values")
         up_cols = ok.join(headers.withColumnRenamed("object_id", "upload_id"), "upload_id").select(
@@ -327,13 +339,14 @@ def stream_merge_notices(spark: SparkSession, path: str, checkpoint: str | None
         all_cols = current_cols.unionByName(start_cols).unionByName(up_cols)
         new_cols = all_cols.groupBy(*MASTER, "column_name").agg(F.min(F.struct("ord_ts", "ord_seq", "pos")).alias("f"))
         new_cols = new_cols.select(*MASTER, "column_name", "f.ord_ts", "f.ord_seq", "f.pos")
-        stats = _batch_statistics(ctx, ok, old_rows, start_rows, current_cols, fresh, manifest)
+        stats = _batch_statistics(ctx, ok, old_rows, start_rows, current_cols, fresh, manifest, needed)
         stats = stats.persist()
         stats_t.write(stats, batch_id)
         sizes = stats.groupBy(*MASTER).agg(F.max_by("mstr_new_file_size", "delivery_seq").alias("file_size"))
         masters_t.write(new_rows, sizes, manifest, batch_id)
         cols_t.write(new_cols, batch_id)
-        stats.unpersist()
+        for cached in (stats, needed, st):
+            cached.unpersist()
 
     run_until_done(_distinct_stream(spark, path, max_files), checkpoint, batch_fn=merge_batch)
     manifest = masters_t.manifest.latest()
