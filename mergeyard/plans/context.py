@@ -21,7 +21,27 @@ from ..operators.merge import (
 from ..operators.notices import parse_notices
 from ..operators.routing import Registry, route_frame
 from ..session import materialize
-from ..sources.store import Store, load_store
+from ..sources.store import TABLES, Store, load_store
+
+
+# Derived tables of a store snapshot, shared by the jobs of one session: (session, path,
+# fingerprint) -> Context. A changed table changes the fingerprint, so nothing stale is reused.
+_OPEN: dict[tuple, Context] = {}
+
+
+def _fingerprint(spark: SparkSession, path: str) -> tuple:
+    jvm = spark._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in TABLES:
+        p = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{name}.parquet")
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            parts.append((name, None))
+            continue
+        summary = fs.getContentSummary(p)
+        parts.append((name, summary.getLength(), summary.getFileCount(), fs.getFileStatus(p).getModificationTime()))
+    return tuple(parts)
 
 
 @dataclass
@@ -32,7 +52,13 @@ class Context:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Context:
-        return cls(spark=spark, store=load_store(spark, path))
+        """The context of the store at ``path``; jobs of one session over an unchanged store share
+        its registry, catalog and outcomes instead of rebuilding them."""
+        key = (spark.sparkContext.applicationId, id(spark), path.rstrip("/"), _fingerprint(spark, path))
+        ctx = _OPEN.get(key)
+        if ctx is None:
+            ctx = _OPEN[key] = cls(spark=spark, store=load_store(spark, path))
+        return ctx
 
     @cached_property
     def registry(self) -> Registry:
@@ -69,6 +95,9 @@ class Context:
     def announced_run(self, ignore_masters: bool = False, until=None, infer_key_types: bool = False) -> MergeRun:
         """The run of every Success delivery in receipt order (received_at, then delivery_seq),
         optionally only those received at or before ``until``."""
+        key = ("run", ignore_masters, str(until), infer_key_types)
+        if key in self._cache:
+            return self._cache[key]
         out = self.outcomes(ignore_masters=ignore_masters).where(F.col("status") == STATUS_SUCCESS)
         if until is not None:
             out = out.where(F.col("received_at") <= F.lit(until).cast("timestamp"))
@@ -76,4 +105,6 @@ class Context:
             "bucket", "master_key", "upload_id", "delivery_seq",
             F.col("received_at").alias("order_a"), F.col("delivery_seq").alias("order_b"),
         )
-        return build_run(self.catalog, applied, ignore_masters=ignore_masters, infer_key_types=infer_key_types)
+        run = build_run(self.catalog, applied, ignore_masters=ignore_masters, infer_key_types=infer_key_types)
+        self._cache[key] = run
+        return run
