@@ -367,3 +367,18 @@ def merge_stream_outcomes(spark: SparkSession, out: str) -> DataFrame:
 def merge_stream_statistics(spark: SparkSession, out: str) -> DataFrame:
     """The fifteen statistics of every Success the merge stream writing to ``out`` has applied."""
     return VersionedTable(spark, f"{out}/statistics", _STATS).read_all().drop("_v")
+
+
+def stream_merge_outcome_log(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Run the merge stream over the queue and return the outcome it recorded for every delivery."""
+    checkpoint, out = _dirs(spark, "stream_merge_outcome_log", None, None)
+    stream_merge_notices(spark, path, checkpoint=checkpoint, out=out, max_files=max_files)
+    return merge_stream_outcomes(spark, out)
+
+
+def stream_merge_statistics(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Run the merge stream over the queue and return the fifteen statistics it recorded for
+    every successful merge, each against the master as the earlier deliveries left it."""
+    checkpoint, out = _dirs(spark, "stream_merge_statistics", None, None)
+    stream_merge_notices(spark, path, checkpoint=checkpoint, out=out, max_files=max_files)
+    return merge_stream_statistics(spark, out)
