@@ -518,3 +518,22 @@ def dedupe_keep_last(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
     """
     w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
     return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
+def upsert_frames(master: DataFrame, staging: DataFrame, key: str, master_order: str | None = None,
+                  staging_order: str | None = None) -> DataFrame:
+    """Upsert two DataFrames on ``key``: staging rows replace master rows with the same key
+    (whole rows: columns staging lacks become null), new keys are added, the rest stay; within
+    each side the row with the greatest order column wins, and null keys are one value.
+
+    Columns are aligned by name (the master's first, then staging's new ones); a column of one
+    side only is null on the other. Without an order column a side must have unique keys.
+    """
+    src, order = "_upsert_side", "_upsert_order"
+    m = master.withColumn(src, F.lit(0)).withColumn(order, F.col(master_order) if master_order else F.lit(0))
+    s = staging.withColumn(src, F.lit(1)).withColumn(order, F.col(staging_order) if staging_order else F.lit(0))
+    stacked = m.unionByName(s, allowMissingColumns=True)
+    w = Window.partitionBy(key).orderBy(F.col(src).desc(), F.col(order).desc())
+    out = stacked.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", src, order)
+    drop = [c for c in (master_order, staging_order) if c and c in out.columns]
+    return out.drop(*drop)
