@@ -148,8 +148,35 @@ class Model:
         return dict(bucket=b, object_key=str(k), record_count=len(j["Records"]), first=r0, records=j["Records"])
 
     # -- the sequential merge ------------------------------------------------------------------
+    def _record_history(self, seq, b, mk, old_rows, old_cols, upp, pk):
+        """Per key of the upload: insert or update, changed values, null overwrites, new columns."""
+        before = {}
+        for kv, row in old_rows:
+            before[kv] = row
+        last = {}
+        for _, row in upp.rows:
+            last[row.get(pk)] = row
+        new_cols = old_cols + [c for c in upp.header if c not in old_cols]
+        for pos, c in enumerate(new_cols, start=1):
+            if c not in old_cols:
+                self.history["columns"][(b, mk, c)] = (seq, pos)
+        for kv, row in last.items():
+            if kv not in before:
+                self.history["keys"][(b, mk, kv, seq)] = ("insert", True)
+                continue
+            old = before[kv]
+            diffs = [(c, old.get(c), row.get(c)) for c in new_cols if old.get(c) != row.get(c)]
+            self.history["keys"][(b, mk, kv, seq)] = ("update", bool(diffs))
+            for c, o, n in diffs:
+                self.history["values"][(b, mk, kv, seq, c)] = (o, n)
+            for c in new_cols:
+                if old.get(c) is not None and row.get(c) is None:
+                    cause = "null in upload" if c in upp.header else "column missing from upload"
+                    self.history["nulls"][(b, mk, kv, seq, c)] = (old.get(c), cause)
+
     def run(self, ignore_masters=False, until=None):
         """Apply deliveries in receipt order; returns (outcomes, stats, masters)."""
+        self.history = {"keys": {}, "values": {}, "nulls": {}, "columns": {}}
         masters = {}
         outcomes, stats = {}, []
         for n in self.notices:
@@ -194,6 +221,7 @@ class Model:
             if st != "Success":
                 continue
             old_rows, old_cols = m["rows"], m["cols"]
+            self._record_history(seq, b, mk, old_rows, old_cols, upp, pk)
             prev_size = (self.size(m) if m["merged"] else (m["listed"]["size_bytes"] if m["listed"] else 0))
             s_rows = [(row.get(pk), row) for _, row in upp.rows]
             skeys = {kv for kv, _ in s_rows}

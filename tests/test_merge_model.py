@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from mergeyard.plans import merges
+from mergeyard.plans import history, merges
 
 from .model import Model
 
@@ -95,3 +95,20 @@ def test_single_upload_statistics_match_model(spark, store_path):
     ins = {r["object_id"]: r["new_record_count"] for r in merges.count_inserts(spark, store_path).collect()}
     assert ups == {k: v["update_count"] for k, v in expected.items()}
     assert ins == {k: v["new_record_count"] for k, v in expected.items()}
+
+
+def test_history_jobs_match_model(spark, store_path, model_run):
+    m = model_run[0]
+    h = m.history
+    got = {(r["bucket"], r["master_key"], r["key_value"], r["delivery_seq"]): (r["change_type"], r["changed"])
+           for r in history.key_change_log(spark, store_path).collect()}
+    assert got == h["keys"]
+    got = {(r["bucket"], r["master_key"], r["key_value"], r["delivery_seq"], r["column_name"]):
+           (r["old_value"], r["new_value"]) for r in history.column_value_changes(spark, store_path).collect()}
+    assert got == h["values"]
+    got = {(r["bucket"], r["master_key"], r["key_value"], r["delivery_seq"], r["column_name"]):
+           (r["old_value"], r["cause"]) for r in history.null_overwrites(spark, store_path).collect()}
+    assert got == h["nulls"]
+    got = {(r["bucket"], r["master_key"], r["column_name"]): (r["delivery_seq"], r["position"])
+           for r in history.schema_evolution_log(spark, store_path).collect()}
+    assert got == h["columns"]
