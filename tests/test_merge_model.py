@@ -112,3 +112,47 @@ def test_history_jobs_match_model(spark, store_path, model_run):
     got = {(r["bucket"], r["master_key"], r["column_name"]): (r["delivery_seq"], r["position"])
            for r in history.schema_evolution_log(spark, store_path).collect()}
     assert got == h["columns"]
+
+
+def _successes(m, outcomes):
+    """Success deliveries in receipt order: (delivery_seq, bucket, key, master_key, key set)."""
+    out = []
+    for n in m.notices:
+        st, b, k, _, mk = outcomes[n["delivery_seq"]]
+        if st == "Success":
+            r = m.route(k)
+            up = m.parse(m.by_key[(b, k)])
+            out.append((n["delivery_seq"], b, k, mk, {row.get(r["primary_key"]) for _, row in up.rows}, up.header))
+    return out
+
+
+def test_reverted_keys_and_first_loads_match_model(spark, store_path, model_run):
+    m, outcomes, _, masters = model_run
+    succ = _successes(m, outcomes)
+    expected = {}
+    for i, (seq, b, k, mk, keys, _) in enumerate(succ):
+        prev = [j for j in range(i) if succ[j][1] == b and succ[j][2] == k]
+        if not prev:
+            continue
+        p = prev[-1]
+        between = set()
+        for j in range(p + 1, i):
+            if succ[j][1] == b and succ[j][3] == mk:
+                between |= succ[j][4]
+        expected[seq] = (succ[p][0], len(keys & between))
+    got = {r["delivery_seq"]: (r["previous_delivery_seq"], r["reverted_keys"])
+           for r in history.reverted_keys(spark, store_path).collect()}
+    assert got == expected
+
+    firsts = {}
+    for seq, b, k, mk, keys, header in succ:
+        if (b, mk) not in firsts and m.by_key.get((b, mk)) is None:
+            pk = m.route(k)["primary_key"]
+            firsts[(b, mk)] = (seq, k, len(keys), [pk] + [c for c in header if c != pk])
+    got = {(r["bucket"], r["master_key"]): (r["delivery_seq"], r["object_key"], r["row_count"], list(r["columns"]))
+           for r in history.first_loads(spark, store_path).collect()}
+    assert got == firsts
+
+    schemas = {key: st["cols"] for key, st in masters.items() if st["merged"]}
+    got = {(r["bucket"], r["master_key"]): list(r["columns"]) for r in history.master_schemas(spark, store_path).collect()}
+    assert {k: v for k, v in got.items() if k in schemas} == schemas
