@@ -134,16 +134,27 @@ def idle_sessions(spark: SparkSession, path: str, gap: dt.timedelta = IDLE_LIMIT
     )
 
 
-def late_notices(spark: SparkSession, path: str) -> DataFrame:
-    """Deliveries received after a newer write to the same master was already announced."""
+def late_notices(spark: SparkSession, path: str, bucket: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """Deliveries received after a newer write to the same master was already announced.
+
+    The greatest earlier event time per master is a running maximum in receipt order, built in
+    two levels so that no task holds all of one master's deliveries: within each time bucket of
+    receipt, and across buckets through a small per-bucket table.
+    """
     ctx = Context.open(spark, path)
     routed = route_frame(_usable(ctx).where(F.col("event_time").isNotNull()), ctx.registry).where(
         F.col("feed_name").isNotNull()
     )
-    w = Window.partitionBy("bucket", "master_key").orderBy("received_at", "delivery_seq").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    prior = routed.withColumn("prior_event_time", F.max("event_time").over(w))
+    span = int(bucket.total_seconds() * 1_000_000)
+    rows = routed.withColumn("_b", F.floor(F.unix_micros("received_at") / F.lit(span)))
+    inside = Window.partitionBy("bucket", "master_key", "_b").orderBy("received_at", "delivery_seq").rowsBetween(
+        Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_prior_in", F.max("event_time").over(inside))
+    per_bucket = rows.groupBy("bucket", "master_key", "_b").agg(F.max("event_time").alias("_bmax"))
+    across = Window.partitionBy("bucket", "master_key").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.withColumn("_prior_out", F.max("_bmax").over(across)).drop("_bmax")
+    prior = rows.join(per_bucket, ["bucket", "master_key", "_b"]).withColumn(
+        "prior_event_time", F.greatest("_prior_in", "_prior_out"))
     late = prior.where(F.col("prior_event_time") > F.col("event_time"))
     lag = F.unix_micros("prior_event_time") - F.unix_micros("event_time")
     return late.select(
@@ -152,6 +163,16 @@ def late_notices(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# Deliveries naming a listed object whose announced size or eTag differs from the listing.
+STALE_NOTICES_SQL = "WITH " + PARSED_NOTICES_CTE + """
+SELECT p.delivery_seq, p.bucket, p.object_key, p.notice_size, o.size_bytes AS listed_size,
+       p.notice_etag, o.etag AS listed_etag
+FROM p JOIN objects o ON o.bucket = p.bucket AND o.object_key = p.object_key
+WHERE p.is_valid
+  AND (p.notice_size IS DISTINCT FROM o.size_bytes OR p.notice_etag IS DISTINCT FROM o.etag)
+"""
+
+
 def stale_notices(spark: SparkSession, path: str) -> DataFrame:
     """Deliveries whose announced size or checksum no longer matches the listed object."""
     ctx = Context.open(spark, path)
@@ -165,6 +186,16 @@ def stale_notices(spark: SparkSession, path: str) -> DataFrame:
                         "listed_etag")
 
 
+# Deliveries whose key as given is not listed while its URL-decoded form is.
+ENCODED_KEY_MISSES_SQL = "WITH " + PARSED_NOTICES_CTE + """
+SELECT delivery_seq, bucket, object_key, decoded_key
+FROM p
+WHERE is_valid
+  AND NOT EXISTS (SELECT 1 FROM objects o WHERE o.bucket = p.bucket AND o.object_key = p.object_key)
+  AND EXISTS (SELECT 1 FROM objects o WHERE o.bucket = p.bucket AND o.object_key = p.decoded_key)
+"""
+
+
 def encoded_key_misses(spark: SparkSession, path: str) -> DataFrame:
     """Deliveries reported missing only because the notice URL-encodes its key."""
     ctx = Context.open(spark, path)
@@ -177,6 +208,20 @@ def encoded_key_misses(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# Records after the first of multi-record notices, and whether each names a listed object.
+IGNORED_NOTICE_RECORDS_SQL = "WITH " + PARSED_NOTICES_CTE + """,
+e AS (
+  SELECT p.delivery_seq, i::INTEGER AS record_index,
+         json_extract_string(p.j, '$.Records[' || i || '].s3.bucket.name') AS bucket,
+         json_extract_string(p.j, '$.Records[' || i || '].s3.object.key') AS object_key
+  FROM p, range(1, 1000) t(i)
+  WHERE p.is_valid AND i < p.record_count
+)
+SELECT e.*, EXISTS (SELECT 1 FROM objects o WHERE o.bucket = e.bucket AND o.object_key = e.object_key) AS listed
+FROM e
+"""
+
+
 def ignored_notice_records(spark: SparkSession, path: str) -> DataFrame:
     """Records after the first in multi-record notices, which merges ignore, and whether their
     objects are listed."""
@@ -202,46 +247,6 @@ SELECT DISTINCT p.bucket, p.object_key,
 FROM p WHERE is_valid
 """
 
-# Listed uploads that no usable notice names with the same bucket and key.
-UNNOTIFIED_UPLOADS_SQL = "WITH " + PARSED_NOTICES_CTE + """
-SELECT object_id, bucket, object_key, size_bytes, modified_at
-FROM objects o
-WHERE starts_with(object_key, 'user/')
-  AND NOT EXISTS (SELECT 1 FROM p WHERE p.is_valid AND p.bucket = o.bucket AND p.object_key = o.object_key)
-"""
-
-# Deliveries whose key as given is not listed while its URL-decoded form is.
-ENCODED_KEY_MISSES_SQL = "WITH " + PARSED_NOTICES_CTE + """
-SELECT delivery_seq, bucket, object_key, decoded_key
-FROM p
-WHERE is_valid
-  AND NOT EXISTS (SELECT 1 FROM objects o WHERE o.bucket = p.bucket AND o.object_key = p.object_key)
-  AND EXISTS (SELECT 1 FROM objects o WHERE o.bucket = p.bucket AND o.object_key = p.decoded_key)
-"""
-
-# Deliveries naming a listed object whose announced size or eTag differs from the listing.
-STALE_NOTICES_SQL = "WITH " + PARSED_NOTICES_CTE + """
-SELECT p.delivery_seq, p.bucket, p.object_key, p.notice_size, o.size_bytes AS listed_size,
-       p.notice_etag, o.etag AS listed_etag
-FROM p JOIN objects o ON o.bucket = p.bucket AND o.object_key = p.object_key
-WHERE p.is_valid
-  AND (p.notice_size IS DISTINCT FROM o.size_bytes OR p.notice_etag IS DISTINCT FROM o.etag)
-"""
-
-# Records after the first of multi-record notices, and whether each names a listed object.
-IGNORED_NOTICE_RECORDS_SQL = "WITH " + PARSED_NOTICES_CTE + """,
-e AS (
-  SELECT p.delivery_seq, i::INTEGER AS record_index,
-         json_extract_string(p.j, '$.Records[' || i || '].s3.bucket.name') AS bucket,
-         json_extract_string(p.j, '$.Records[' || i || '].s3.object.key') AS object_key
-  FROM p, range(1, 1000) t(i)
-  WHERE p.is_valid AND i < p.record_count
-)
-SELECT e.*, EXISTS (SELECT 1 FROM objects o WHERE o.bucket = e.bucket AND o.object_key = e.object_key) AS listed
-FROM e
-"""
-
-
 def check_files_exist(spark: SparkSession, path: str) -> DataFrame:
     """For every (bucket, key) a usable notice names: is it listed, by exact bucket and key."""
     ctx = Context.open(spark, path)
@@ -293,6 +298,15 @@ def check_uploads(spark: SparkSession, path: str) -> DataFrame:
     return j.select("delivery_seq", "bucket", "object_key", status.alias("status"))
 
 
+# Listed uploads that no usable notice names with the same bucket and key.
+UNNOTIFIED_UPLOADS_SQL = "WITH " + PARSED_NOTICES_CTE + """
+SELECT object_id, bucket, object_key, size_bytes, modified_at
+FROM objects o
+WHERE starts_with(object_key, 'user/')
+  AND NOT EXISTS (SELECT 1 FROM p WHERE p.is_valid AND p.bucket = o.bucket AND p.object_key = o.object_key)
+"""
+
+
 def unnotified_uploads(spark: SparkSession, path: str) -> DataFrame:
     """Listed uploads that no usable notice names, so they were never merged."""
     ctx = Context.open(spark, path)
