@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from ..functions.delimited import encode_field, encode_record, encoded_bytes, line_bytes
 from ..session import materialize
 from .catalog import Catalog
+from .running import running
 from .routing import UPLOAD_PREFIX
 
 MASTER = ["bucket", "master_key"]
@@ -266,26 +267,25 @@ class MergeRun:
             .fillna(0, ["stg_row_count", "stg_distinct_row_count", "new_record_count", "update_count", "delta_v",
                         "n_new", "hb_new", "rows0", "keys0", "v0"])
         )
-        w = Window.partitionBy(*MASTER).orderBy("file_seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        # Running totals and previous values per master along file_seq, in buckets of 4,096 files.
+        blocks = F.floor(F.col("file_seq") / F.lit(4096))
         dl = F.octet_length("delimiter")
+        t = t.withColumn("_nr", F.when(F.col("file_seq") > 0, F.col("new_record_count")).otherwise(0)).withColumn(
+            "_dv", F.when(F.col("file_seq") > 0, F.col("delta_v")).otherwise(0))
+        t = running(t, MASTER, ["file_seq"], blocks, sums=["n_new", "hb_new", "_nr", "_dv"])
         t = (
-            t.withColumn("C", F.sum("n_new").over(w))
-            .withColumn("HN", F.sum("hb_new").over(w))
-            .withColumn("N", F.col("keys0") + F.sum(F.when(F.col("file_seq") > 0, F.col("new_record_count"))
-                                                     .otherwise(0)).over(w))
-            .withColumn("V", F.col("v0") + F.sum(F.when(F.col("file_seq") > 0, F.col("delta_v")).otherwise(0)).over(w))
+            t.withColumn("C", F.col("n_new_run"))
+            .withColumn("HN", F.col("hb_new_run"))
+            .withColumn("N", F.col("keys0") + F.col("_nr_run"))
+            .withColumn("V", F.col("v0") + F.col("_dv_run"))
         )
         size = (F.col("HN") + (F.col("C") - 1) * dl + 1) + F.col("V") + F.col("N") * ((F.col("C") - 1) * dl + 1)
         t = t.withColumn("S", size.cast("bigint"))
-        wp = Window.partitionBy(*MASTER).orderBy("file_seq")
+        t = running(t, MASTER, ["file_seq"], blocks, lags=["N", "S", "C"]).withColumnRenamed(
+            "N_prev", "prev_N").withColumnRenamed("S_prev", "prev_S").withColumnRenamed("C_prev", "prev_C")
         listed_size = F.coalesce(F.col("f_size"), F.lit(0))
-        t = (
-            t.withColumn("prev_N", F.lag("N").over(wp))
-            .withColumn("prev_S", F.lag("S").over(wp))
-            .withColumn("prev_C", F.lag("C").over(wp))
-            .withColumn("m_size", F.first(F.when(F.col("file_seq") == 0, listed_size), ignorenulls=True).over(
-                Window.partitionBy(*MASTER)))
-        )
+        m_sizes = t.where(F.col("file_seq") == 0).select(*MASTER, listed_size.alias("m_size"))
+        t = t.join(m_sizes, MASTER, "left")
         if self.base_sizes is not None:
             t = t.join(self.base_sizes, MASTER, "left").withColumn(
                 "m_size", F.coalesce(F.col("base_size"), F.col("m_size"))).drop("base_size")
@@ -395,12 +395,14 @@ def build_run(catalog: Catalog, applied: DataFrame, ignore_masters: bool = False
     Only uploads whose outcome is Success belong in ``applied``. With ``infer_key_types``, keys
     compare as integers in files whose key column is integral."""
     registry = catalog.registry
-    w = Window.partitionBy(*MASTER).orderBy("order_a", "order_b")
-    ups = applied.select(
+    # Files are numbered per master in apply order, in hourly buckets of the first order column,
+    # so a master with a great many deliveries is not numbered in one task.
+    hour = F.floor(F.unix_micros(F.col("order_a").cast("timestamp")) / F.lit(3_600_000_000))
+    ups = running(applied, MASTER, ["order_a", "order_b"], hour, count="file_seq").select(
         *MASTER,
         F.col("upload_id").alias("object_id"),
         F.col("delivery_seq").cast("bigint").alias("delivery_seq"),
-        F.row_number().over(w).alias("file_seq"),
+        "file_seq",
     )
     masters = applied.select(*MASTER).distinct()
     md = registry.master_dialect(F.col("master_key"))
