@@ -279,10 +279,17 @@ class MergeRun:
             .withColumn("N", F.col("keys0") + F.col("_nr_run"))
             .withColumn("V", F.col("v0") + F.col("_dv_run"))
         )
-        size = (F.col("HN") + (F.col("C") - 1) * dl + 1) + F.col("V") + F.col("N") * ((F.col("C") - 1) * dl + 1)
-        t = t.withColumn("S", size.cast("bigint"))
-        t = running(t, MASTER, ["file_seq"], blocks, lags=["N", "S", "C"]).withColumnRenamed(
-            "N_prev", "prev_N").withColumnRenamed("S_prev", "prev_S").withColumnRenamed("C_prev", "prev_C")
+        def size(hn: Column, c: Column, v: Column, n: Column) -> Column:
+            return ((hn + (c - 1) * dl + 1) + v + n * ((c - 1) * dl + 1)).cast("bigint")
+
+        t = t.withColumn("S", size(F.col("HN"), F.col("C"), F.col("V"), F.col("N")))
+        # The state before a file is its running totals minus the file's own contribution.
+        t = (
+            t.withColumn("prev_C", F.col("C") - F.col("n_new"))
+            .withColumn("prev_N", F.col("N") - F.col("_nr"))
+            .withColumn("prev_S", size(F.col("HN") - F.col("hb_new"), F.col("prev_C"), F.col("V") - F.col("_dv"),
+                                       F.col("prev_N")))
+        )
         listed_size = F.coalesce(F.col("f_size"), F.lit(0))
         m_sizes = t.where(F.col("file_seq") == 0).select(*MASTER, listed_size.alias("m_size"))
         t = t.join(m_sizes, MASTER, "left")
