@@ -157,13 +157,27 @@ def table_shapes(spark: SparkSession, path: str) -> DataFrame:
                     F.col("column_count").cast("bigint").alias("column_count"))
 
 
-def quarantine_malformed_records(spark: SparkSession, path: str) -> DataFrame:
+def quarantine_malformed_records(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Records whose field count differs from their header's: ``long`` ones make the object
-    unparseable, ``short`` ones are padded with nulls."""
+    unparseable (its merges end in ``Error``), ``short`` ones are padded with nulls.
+
+    With ``out``, the records are also set aside there as parquet, partitioned by bucket, with
+    their object, position and raw text, and the written table is returned.
+    """
     cat = Context.open(spark, path).catalog
     f = cat.files.where(F.col("header").isNotNull()).select("object_id", "bucket", "object_key", "column_count")
     r = cat.records.where(F.col("record_no") > 0).select("object_id", "record_no", F.size("raw").alias("n"))
     j = r.join(f, "object_id").where(F.col("n") != F.col("column_count"))
+    if out is not None:
+        raw = cat.records.select("object_id", "record_no").join(
+            _record_texts(spark, path), ["object_id", "record_no"])
+        aside = j.join(raw, ["object_id", "record_no"]).select(
+            "object_id", "bucket", "object_key", "record_no", "record_text",
+            F.col("n").cast("bigint").alias("field_count"), F.col("column_count").cast("bigint").alias("header_count"))
+        aside.write.mode("overwrite").partitionBy("bucket").parquet(out)
+        return spark.read.parquet(out).withColumn(
+            "problem", F.when(F.col("field_count") > F.col("header_count"), F.lit("long")).otherwise(F.lit("short"))
+        ).select("object_id", "bucket", "object_key", "record_no", "field_count", "header_count", "problem")
     return j.select(
         "object_id", "bucket", "object_key", "record_no",
         F.col("n").cast("bigint").alias("field_count"),
@@ -172,6 +186,11 @@ def quarantine_malformed_records(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _record_texts(spark: SparkSession, path: str) -> DataFrame:
+    """The raw text of every record: object_id, record_no, record_text."""
+    return Context.open(spark, path).store.records.select("object_id", "record_no", "record_text")
+
+
 def require_key_column(spark: SparkSession, path: str) -> DataFrame:
     """Listed uploads whose header or master lacks the feed's key column (exact name)."""
     cat = Context.open(spark, path).catalog

@@ -6,7 +6,7 @@ import os
 import tempfile
 
 from mergeyard.operators.routing import Registry
-from mergeyard.plans import merges
+from mergeyard.plans import merges, store_jobs
 from mergeyard.sources.files import publish_masters, read_published_masters, store_from_files
 from mergeyard.sources.store import load_store
 
@@ -54,3 +54,14 @@ def test_published_masters_read_back(spark, data_dir):
     back = read_published_masters(spark, root, Registry.from_table(load_store(spark, path).feeds))
     key = lambda r: (r["bucket"], r["master_key"], r["record_no"])
     assert {key(r): r["record_text"] for r in back.collect()} == {key(r): r["record_text"] for r in text.collect()}
+
+
+def test_quarantined_records_are_set_aside(spark, data_dir):
+    path = f"{data_dir}/odd"
+    out = tempfile.mkdtemp(prefix="quarantine-") + "/aside"
+    kept = {(r["object_id"], r["record_no"]): r["problem"] for r in
+            store_jobs.quarantine_malformed_records(spark, path).collect()}
+    written = {(r["object_id"], r["record_no"]): r["problem"] for r in
+               store_jobs.quarantine_malformed_records(spark, path, out=out).collect()}
+    assert written == kept
+    assert spark.read.parquet(out).where("record_text IS NULL").count() == 0
