@@ -19,7 +19,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ..operators import notices as nt
 from ..operators.merge import MASTER, STATUS_INVALID, STATUS_SUCCESS, STATUS_UNROUTED, MergeRun, upload_status
 from ..operators.routing import FEED_FIELDS, route_frame
+from ..functions.delimited import encode_record
+from ..operators.running import running
 from ..operators.sessions import sessionize
+from ..sources.files import publish_masters
 from ..plans.context import Context
 from ..plans.merges import STAT_COLUMNS, _names
 from ..session import fresh_dir
@@ -273,6 +276,44 @@ def _batch_statistics(ctx: Context, ok: DataFrame, old_rows: DataFrame, start_ro
     return stats.select("delivery_seq", "bucket", "object_key", "master_key", *STAT_COLUMNS)
 
 
+def _master_records(ctx: Context, rows: DataFrame, cols: DataFrame) -> DataFrame:
+    """Masters as written records in their feed's dialect: header first, then rows in merge order
+    (position ascending), numbered in hourly buckets of position rather than per master."""
+    md = ctx.registry.master_dialect(F.col("master_key"))
+    columns = cols.groupBy(*MASTER).agg(
+        F.sort_array(F.collect_list(F.struct("ord_ts", "ord_seq", "pos", "column_name"))).alias("c")
+    ).select(*MASTER, F.transform("c", lambda x: x["column_name"]).alias("columns"),
+             md["delimiter"].alias("d"), md["qualifier"].alias("q"))
+    headers = ctx.catalog.files.select("object_id", F.col("header").alias("_h"))
+    hour = F.floor(F.unix_micros("ord_ts") / F.lit(3_600_000_000))
+    numbered = running(rows, MASTER, ["ord_ts", "ord_seq", "ord"], hour, count="record_no")
+    body = numbered.join(headers, "object_id").join(columns, MASTER).select(
+        *MASTER, F.col("record_no").cast("bigint"),
+        encode_record(F.transform("columns", lambda c: F.get(F.col("values"),
+                                                             F.array_position(F.col("_h"), c).cast("int") - 1)),
+                      F.col("d"), F.col("q")).alias("record_text"))
+    head = columns.select(*MASTER, F.lit(0).cast("bigint").alias("record_no"),
+                          encode_record(F.col("columns"), F.col("d"), F.col("q")).alias("record_text"))
+    return head.unionByName(body)
+
+
+def merge_stream_text(spark: SparkSession, out: str, registry) -> DataFrame:
+    """The current text of every master the merge stream writing to ``out`` has changed:
+    bucket, master_key, record_no, record_text (each master from its newest version)."""
+    from ..sources.files import read_version_records
+
+    manifest = VersionedTable(spark, f"{out}/masters/manifest", _MANIFEST).latest()
+    parts = [read_version_records(spark, f"{out}/text/v={v:019d}", registry).withColumn("version", F.lit(v))
+             for v in [r["version"] for r in manifest.select("version").distinct().collect()]]
+    if not parts:
+        return spark.createDataFrame([], "bucket string, master_key string, record_no bigint, record_text string")
+    allv = parts[0]
+    for p in parts[1:]:
+        allv = allv.unionByName(p)
+    return allv.join(manifest.select(*MASTER, F.col("version").cast("int").alias("version")),
+                     [*MASTER, "version"], "left_semi").drop("version")
+
+
 def stream_merge_notices(spark: SparkSession, path: str, checkpoint: str | None = None, out: str | None = None,
                          max_files: int | None = None) -> DataFrame:
     """Keep every feed master current from the notification stream, last row winning per key.
@@ -345,6 +386,8 @@ def stream_merge_notices(spark: SparkSession, path: str, checkpoint: str | None
         sizes = stats.groupBy(*MASTER).agg(F.max_by("mstr_new_file_size", "delivery_seq").alias("file_size"))
         masters_t.write(new_rows, sizes, manifest, batch_id)
         cols_t.write(new_cols, batch_id)
+        publish_masters(_master_records(ctx, new_rows, new_cols.join(touched, MASTER, "left_semi")),
+                        f"{out}/text", batch_id)
         for cached in (stats, needed, st):
             cached.unpersist()
 

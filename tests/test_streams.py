@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mergeyard.operators.notices import parse_notices
+from mergeyard.operators.routing import Registry
 from mergeyard.operators.sessions import sessions
 from mergeyard.plans import merges, queue
 from mergeyard.streaming import jobs
@@ -71,6 +72,12 @@ def test_stream_merge_equals_batch_across_batches_and_restart(spark, split_store
     stats = {r["delivery_seq"]: r.asDict() for r in jobs.merge_stream_statistics(spark, out).collect()}
     batch_stats = {r["delivery_seq"]: r.asDict() for r in merges.merge_statistics_per_file(spark, split_store).collect()}
     assert stats == batch_stats
+    registry = Registry.from_table(spark.read.parquet(f"{split_store}/feeds.parquet"))
+    text = {(r["bucket"], r["master_key"], r["record_no"]): r["record_text"]
+            for r in jobs.merge_stream_text(spark, out, registry).collect()}
+    batch_text = {(r["bucket"], r["master_key"], r["record_no"]): r["record_text"]
+                  for r in merges.write_master_text(spark, split_store).collect()}
+    assert text == batch_text
     outcomes = {r["delivery_seq"]: r["status"] for r in jobs.merge_stream_outcomes(spark, out).collect()}
     assert outcomes == {r["delivery_seq"]: r["status"] for r in merges.merge_outcomes(spark, split_store).collect()}
 
