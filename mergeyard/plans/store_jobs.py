@@ -208,18 +208,18 @@ def require_key_column(spark: SparkSession, path: str) -> DataFrame:
 
 
 def infer_column_types(spark: SparkSession, path: str) -> DataFrame:
-    """A type for every column of every parseable object, judged over its non-null values:
+    """A type for every column of every parseable object, decided over its non-null values:
     BIGINT, else DOUBLE, else BOOLEAN, else STRING."""
     cat = Context.open(spark, path).catalog
     cells = cat.parsed().select("object_id", F.posexplode("values").alias("pos", "v")).where(F.col("v").isNotNull())
-    judged = cells.groupBy("object_id", "pos").agg(
+    tallies = cells.groupBy("object_id", "pos").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("v").rlike(INTEGER_RX) & F.col("v").try_cast("bigint").isNotNull()).alias("n_int"),
         F.count_if(F.col("v").rlike(DECIMAL_RX)).alias("n_dec"),
         F.count_if(F.col("v").isin(BOOLEAN_TEXTS)).alias("n_bool"),
     )
     cols = cat.files.where("parseable").select("object_id", F.posexplode("header").alias("pos", "column_name"))
-    j = cols.join(judged, ["object_id", "pos"], "left").fillna(0, ["n", "n_int", "n_dec", "n_bool"])
+    j = cols.join(tallies, ["object_id", "pos"], "left").fillna(0, ["n", "n_int", "n_dec", "n_bool"])
     t = (
         F.when(F.col("n") == 0, F.lit("STRING"))
         .when(F.col("n_int") == F.col("n"), F.lit("BIGINT"))
