@@ -156,3 +156,17 @@ def test_reverted_keys_and_first_loads_match_model(spark, store_path, model_run)
     schemas = {key: st["cols"] for key, st in masters.items() if st["merged"]}
     got = {(r["bucket"], r["master_key"]): list(r["columns"]) for r in history.master_schemas(spark, store_path).collect()}
     assert {k: v for k, v in got.items() if k in schemas} == schemas
+
+
+def test_format_merge_report_matches_model(spark, store_path, model_run):
+    _, _, stats, _ = model_run
+    names = ["stg_file_name", "mstr_file_name", "stg_row_count", "stg_column_count", "stg_file_size",
+             "stg_duplicates", "stg_distinct_row_count", "mstr_prev_row_count", "mstr_prev_column_count",
+             "mstr_prev_file_size", "mstr_new_row_count", "mstr_new_column_count", "mstr_new_file_size",
+             "update_count", "new_record_count"]
+    expected = {}
+    for s in stats:
+        lines = [f"{n}: {s[n]}" + (" " if i == 0 else "") for i, n in enumerate(names)]
+        expected[s["delivery_seq"]] = "".join(line + "\n" for line in lines)
+    got = {r["delivery_seq"]: r["report"] for r in merges.format_merge_report(spark, store_path).collect()}
+    assert got == expected
