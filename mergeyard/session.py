@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,34 +37,21 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "merge
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables: ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to storage every executor can reach. Only a local-mode session
-    without the setting gets a fresh folder of its own, since there all tasks share one machine.
+    On a cluster this must name storage every executor can reach. A local session without the
+    setting gets a fresh folder of its own, since there all tasks share one machine.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    if not (spark.sparkContext.master or "").startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="mergeyard-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="mergeyard-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the work root for one run of a job."""
-    root = work_root(spark)
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(root)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    n = 0
-    while True:
-        candidate = f"{root}/{name}-{os.getpid()}-{n}"
-        if not fs.exists(spark._jvm.org.apache.hadoop.fs.Path(candidate)):
-            return candidate
-        n += 1
+    """A path under the work root that no other run, thread or application uses."""
+    return f"{work_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
