@@ -7,11 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import fresh_dir, materialize
 from .byte_pairs import digest_round_trip
+from .close_vectors import near_duplicate_vectors
+from .html_text import with_page_text
 from .language import learn_languages, with_language
 from .mixing import mixed_counts
+from .multi_index import nearest
 from .quality import learn_quality, quality_features, scored
 from .simhash import near_duplicate_groups
+from .web_archive import read_archives, write_archives
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -53,3 +58,34 @@ def document_quality(spark: SparkSession, path: str) -> DataFrame:
     """How likely every document is of good quality, by its text and by its metadata, and both together."""
     features = quality_features(_table(spark, path, "documents"), _table(spark, path, "labels").select("doc_id", "quality"))
     return scored(features, learn_quality(features))
+
+
+def page_layout_text(spark: SparkSession, path: str) -> DataFrame:
+    """The visible text of every web page, laid out in blocks, lists and columns."""
+    return with_page_text(_table(spark, path, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one, searched among all."""
+    vectors = _table(spark, path, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 50 = 0"), count=5)
+
+
+def duplicate_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """Links and groups of vectors of one label with a cosine of 0.98 or more."""
+    return near_duplicate_vectors(_table(spark, path, "embeddings"), threshold=0.98)
+
+
+def archived_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Write all pages to web archives, read the archives back, and describe every record's payload."""
+    folder = fresh_dir(spark, "archives")
+    write_archives(_table(spark, path, "pages"), folder)
+    records = read_archives(spark, folder).select(
+        "type", "refers_to", "id", F.split("id", ":")[2].cast("bigint").alias("page_id"), F.octet_length("payload").cast("bigint").alias("payload_bytes"),
+        F.when(F.col("type") == "response", F.sha1("payload")).otherwise(F.substring_index("digest", ":", -1)).alias("payload_digest"))
+    records = materialize(records, "archive-records")
+    # A revisit's payload is that of the response it refers to.
+    sizes = records.where("type = 'response'").groupBy(F.col("id").alias("refers_to")).agg(F.max("payload_bytes").alias("full_bytes"))
+    return records.join(sizes, "refers_to", "left").select(
+        "page_id", F.coalesce("payload_bytes", "full_bytes").alias("payload_bytes"), "payload_digest", F.col("type").alias("record_type"),
+        F.split("refers_to", ":")[2].cast("bigint").alias("refers_to"))

@@ -173,3 +173,21 @@ def scored(features: DataFrame, model: QualityModel, key: str = "doc_id") -> Dat
     both = F.lit(bias) + clipped("c") * content + clipped("m") * metadata
     rows = features.select(key, odds("content", model.content).alias("c"), odds("metadata", model.metadata).alias("m"))
     return rows.select(key, sigmoid(F.col("c")).alias("content_score"), sigmoid(F.col("m")).alias("metadata_score"), sigmoid(both).alias("score"))
+
+
+def with_quality(df: DataFrame, model: QualityModel, name: str = "quality_score") -> DataFrame:
+    """Add the combined score to every row of ``df`` (text, source, lang) in one pass, keeping its columns."""
+    kept = [c for c in df.columns if c.lower() != name.lower()]
+    rows = df.select(F.col("text").cast("binary").alias("_text"), F.col("source").cast("string").alias("_source"), F.col("lang").cast("string").alias("_lang"),
+                     F.struct(*[F.col(f"`{c}`") for c in kept]).alias("_row"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                texts = [t.as_py() or b"" for t in batch.column("_text")]
+                about = zip(texts, batch.column("_source").to_pylist(), batch.column("_lang").to_pylist(), strict=True)
+                views = np.array([content_view(t) for t in texts]), np.array([metadata_view(*x) for x in about])
+                scores = _probability(_view_odds(*views, [model.content, model.metadata]) @ model.combined)
+                yield pa.RecordBatch.from_arrays([batch.column("_row"), pa.array(scores)], ["_row", "_score"])
+
+    return rows.mapInArrow(run, f"_row {rows.schema['_row'].dataType.simpleString()}, _score double").select("_row.*", F.col("_score").alias(name))

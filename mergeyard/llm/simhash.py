@@ -127,8 +127,13 @@ def near_duplicate_groups(df: DataFrame, shingle: int = 3, distance: int = 3, ke
 
 
 def drop_near_duplicates(df: DataFrame, shingle: int = 3, distance: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Keep one row of each near-duplicate group: the one with the group's smallest ``key``. Rows with
-    a null key stay, since nothing tells which of them is meant; of rows that repeat that key, all stay."""
-    groups = near_duplicate_groups(df, shingle, distance, key, text)
-    others = groups.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_other")).distinct()
-    return df.join(others, df[key] == F.col("_other"), "left_anti")
+    """Keep one row of each near-duplicate group: the one with the group's smallest ``key``; of rows that
+    repeat that key, one stays. Rows with a null key stay, since nothing tells them apart."""
+    groups = materialize(near_duplicate_groups(df, shingle, distance, key, text).select(F.col(key).alias("_key"), "component_id"), "near-duplicates")
+    others = groups.where("_key != component_id").select("_key").distinct()
+    left = df.join(others, df[key] == F.col("_key"), "left_anti")
+    again = materialize(groups.where("_key = component_id").groupBy("_key").count().where("count > 1").select("_key"), "repeated-keys")
+    if again.isEmpty():
+        return left
+    match = F.col(key) == F.col("_key")
+    return left.join(again, match, "left_anti").unionByName(left.join(again, match, "left_semi").dropDuplicates([key]))

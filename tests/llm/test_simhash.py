@@ -85,6 +85,8 @@ def test_empty_tables_null_keys_and_repeated_rows(spark):
     kept = simhash.drop_near_duplicates(df)
     assert kept.columns == df.columns
     assert sorted((r.doc_id for r in kept.collect()), key=str) == [2, None, None]
+    again = df.unionByName(df)
+    assert sorted((r.doc_id for r in simhash.drop_near_duplicates(again).collect()), key=str) == [2, None, None, None, None]
 
 
 def test_components_of_chains_and_stars(spark):
