@@ -7,13 +7,29 @@ character matches itself, case-sensitively. A ``[`` without a closing ``]`` is a
 
 from __future__ import annotations
 
-_CLASS_SPECIAL = set("\\[]&^")
+_CLASS_SPECIAL = set("\\[]&^-")
 
 
 def _escape(ch: str) -> str:
     return ch if ch.isalnum() or ch == "_" else "\\" + ch if ord(ch) < 128 else ch
 
 
+def _class_members(body: str) -> str:
+    """The characters and ranges of a set, escaped for a Java character class. A range whose ends are
+    in the wrong order holds nothing."""
+    quote = lambda c: "\\" + c if c in _CLASS_SPECIAL else c
+    out, i = [], 0
+    while i < len(body):
+        if body[i + 1:i + 2] == "-" and i + 2 < len(body):
+            if body[i] <= body[i + 2]:
+                out.append(f"{quote(body[i])}-{quote(body[i + 2])}")
+            i += 3
+        else:
+            out.append(quote(body[i]))
+            i += 1
+    return "".join(out)
+
+
 def glob_to_regex(pattern: str) -> str:
     """Translate a glob into an anchored Java regex matching the whole key."""
     out = []
@@ -41,23 +57,12 @@ def glob_to_regex(pattern: str) -> str:
             negate = body.startswith("!")
             if negate:
                 body = body[1:]
-            parts = []
-            for c in body:
-                if c == "-":
-                    parts.append("-")
-                elif c in _CLASS_SPECIAL:
-                    parts.append("\\" + c)
-                else:
-                    parts.append(c)
-            out.append("[" + ("^" if negate else "") + "".join(parts) + "]")
+            members = _class_members(body)
+            if members:
+                out.append("[" + ("^" if negate else "") + members + "]")
+            else:  # only reversed ranges: no character is in the set
+                out.append("." if negate else "(?!)")
         else:
             out.append(_escape(ch))
     return "(?s)\\A" + "".join(out) + "\\z"
 
-
-def literal_prefix(pattern: str) -> str:
-    """The text every key matching ``pattern`` starts with (up to the first wildcard)."""
-    for i, ch in enumerate(pattern):
-        if ch in "*?[":
-            return pattern[:i]
-    return pattern

@@ -101,6 +101,7 @@ class MergeRun:
     # When file 0 is a master state rather than a listed object: its columns and its byte size.
     base_headers: DataFrame | None = None  # bucket, master_key, header
     base_sizes: DataFrame | None = None  # bucket, master_key, base_size
+    settled: DataFrame | None = None  # the surviving rows, once they are stored
 
     # -- columns ----------------------------------------------------------------------------
 
@@ -139,6 +140,8 @@ class MergeRun:
 
     def final_rows(self) -> DataFrame:
         """Surviving row per master and key value: the last by (file_seq, record_no)."""
+        if self.settled is not None:
+            return self.settled
         w = Window.partitionBy(*MASTER, "key_value").orderBy(F.col("ord").desc())
         return self.stack.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
@@ -387,7 +390,7 @@ def integer_keys(parsed: DataFrame) -> DataFrame:
     is an optional sign and digits within 64 bits), so that ``007`` and ``7`` are one key; keys of
     other files stay text."""
     as_int = F.col("key_value").try_cast("bigint")
-    is_int = F.col("key_value").rlike(r"^[+-]?[0-9]+$") & as_int.isNotNull()
+    is_int = F.col("key_value").rlike(r"\A[+-]?[0-9]+\z") & as_int.isNotNull()
     per_file = parsed.groupBy("object_id").agg(
         (F.count_if(F.col("key_value").isNotNull() & ~is_int) == 0).alias("_int_keys"))
     return parsed.join(per_file, "object_id").withColumn(
@@ -397,7 +400,7 @@ def integer_keys(parsed: DataFrame) -> DataFrame:
 
 def build_run(catalog: Catalog, applied: DataFrame, ignore_masters: bool = False,
               infer_key_types: bool = False) -> MergeRun:
-    """Build the run for ``applied`` uploads: bucket, master_key, upload_id, delivery_seq and the
+    """Build the run for ``applied`` uploads: bucket, master_key, primary_key, upload_id, delivery_seq and the
     ordering columns ``order_a``, ``order_b`` (uploads apply in that order within a master).
     Only uploads whose outcome is Success belong in ``applied``. With ``infer_key_types``, keys
     compare as integers in files whose key column is integral."""
@@ -411,23 +414,28 @@ def build_run(catalog: Catalog, applied: DataFrame, ignore_masters: bool = False
         F.col("delivery_seq").cast("bigint").alias("delivery_seq"),
         "file_seq",
     )
-    masters = applied.select(*MASTER).distinct()
+    # A master's key column is that of the feed its first upload came through.
+    masters = applied.groupBy(*MASTER).agg(F.min_by("primary_key", F.struct("order_a", "order_b")).alias("primary_key"))
     md = registry.master_dialect(F.col("master_key"))
-    masters = masters.select(*MASTER, md["delimiter"].alias("delimiter"), md["qualifier"].alias("qualifier"),
-                             md["primary_key"].alias("primary_key"))
-    listed = catalog.files.select("bucket", F.col("object_key").alias("master_key"), F.col("object_id"))
+    masters = masters.select(*MASTER, md["delimiter"].alias("delimiter"), md["qualifier"].alias("qualifier"), "primary_key")
+    listed = catalog.files.select("bucket", F.col("object_key").alias("master_key"), F.col("object_id"),
+                                  F.col("header").alias("listed_header"), F.col("key_position").alias("listed_position"))
     if ignore_masters:
         listed = listed.where(F.lit(False))
+    position = F.array_position("listed_header", F.col("primary_key")).cast("int")
     zero = masters.join(listed, MASTER, "left").select(
         *MASTER, "object_id", F.lit(None).cast("bigint").alias("delivery_seq"), F.lit(0).alias("file_seq"),
         "delimiter", "qualifier", "primary_key",
+        F.when((position > 0) & ~position.eqNullSafe(F.col("listed_position")), position).alias("other_key"),
     )
-    files = materialize(zero.unionByName(ups.join(masters, MASTER)))
+    files = materialize(zero.unionByName(ups.join(masters, MASTER), allowMissingColumns=True))
     parsed = catalog.parsed()
     if infer_key_types:
         parsed = integer_keys(parsed)
     stack = files.where(F.col("object_id").isNotNull()).join(parsed, "object_id").select(
-        *MASTER, "file_seq", "object_id", "record_no", "key_value", "values", "delimiter", "qualifier",
+        *MASTER, "file_seq", "object_id", "record_no",
+        F.when(F.col("other_key").isNotNull(), F.get("values", F.col("other_key") - 1)).otherwise(F.col("key_value")).alias("key_value"),
+        "values", "delimiter", "qualifier",
         pack_order(F.col("file_seq"), F.col("record_no")).alias("ord"),
     )
     return MergeRun(catalog=catalog, files=files, stack=stack)
@@ -519,16 +527,6 @@ def single_statistics(catalog: Catalog, uploads: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_keep_last(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """Keep, per ``keys`` (null equal to null), the row with the greatest ``order``.
-
-    Planned as a rank-1 window: Spark inserts a partial group limit before the shuffle, so a hot
-    key ships one row per map task, not all of its rows.
-    """
-    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
-    return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
 def upsert_frames(master: DataFrame, staging: DataFrame, key: str, master_order: str | None = None,
                   staging_order: str | None = None) -> DataFrame:
     """Upsert two DataFrames on ``key``: staging rows replace master rows with the same key

@@ -1,9 +1,9 @@
 """Queue deliveries: collapse stored copies, parse notification bodies against a declared schema.
 
-A body is usable when it is a JSON object whose ``Records`` is a non-empty array and whose first
-element holds ``s3.bucket.name`` and ``s3.object.key``. Anything else (null, empty, plain text,
-``{}``, an empty or non-array ``Records``, test events) is kept as a row marked invalid; parsing
-never fails a job.
+A body is usable when it is one JSON object whose ``Records`` is a non-empty array and whose first
+element holds ``s3.bucket.name`` as a string and ``s3.object.key`` as a string or number; later
+elements may be anything. Every other body (null, empty, plain text, JSON with text after it, ``{}``, an empty or
+non-array ``Records``, test events) is kept as a row marked invalid; parsing never fails a job.
 """
 
 from __future__ import annotations
@@ -34,8 +34,6 @@ _RECORD = T.StructType([
     ])),
 ])
 
-NOTIFICATION_SCHEMA = T.StructType([T.StructField("Records", T.ArrayType(_RECORD))])
-
 NOTICE_COLUMNS = ("delivery_seq", "msg_id", "received_at", "receive_count", "body")
 
 
@@ -46,14 +44,29 @@ def distinct_deliveries(notices: DataFrame) -> DataFrame:
 
 def iso_instant(text: Column) -> Column:
     """ISO-8601 text as a timestamp, read as UTC when it carries no offset; null if malformed."""
-    zoned = F.when(text.rlike(r"(Z|[+-]\d\d(:?\d\d)?)$"), text).otherwise(F.concat(text, F.lit("Z")))
+    zoned = F.when(text.rlike(r"(Z|[+-]\d\d(:?\d\d)?)\z"), text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d"), zoned.try_cast("timestamp"))
 
 
 def with_parsed_body(df: DataFrame, body: str = "body") -> DataFrame:
-    """Append ``_n`` (the parsed body) and ``_r0`` (its first record)."""
-    parsed = F.from_json(F.col(body), NOTIFICATION_SCHEMA, {"mode": "PERMISSIVE"})
-    return df.withColumn("_n", parsed).withColumn("_r0", F.get(F.col("_n.Records"), 0))
+    """Append ``_n`` (the parsed body) and ``_r0`` (its first record, null unless it names a bucket and a
+    key of the right types)."""
+    text = F.col(body)
+    # In brackets, text after the JSON value makes the whole unreadable or longer than one element.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    elements = F.try_variant_get(F.try_parse_json(F.when(alone, text)), "$.Records", "array<variant>")
+    records = F.transform(elements, lambda r: F.from_json(F.to_json(r), _RECORD))
+    kind = lambda path: F.schema_of_variant(F.try_variant_get(F.get("_raw", F.lit(0)), path, "variant"))
+    named = (kind("$.s3.bucket.name") == "STRING") & kind("$.s3.object.key").rlike(r"\A(STRING|BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    return (df.withColumn("_raw", elements).withColumn("_n", F.struct(records.alias("Records")))
+            .withColumn("_r0", F.when(named, F.get(F.col("_n.Records"), 0))).drop("_raw"))
+
+
+def decoded(key: Column) -> Column:
+    """A URL-encoded key as text; null if its bytes are not UTF-8."""
+    text = F.try_url_decode(key)
+    broken = text.contains("\ufffd") & ~key.contains("\ufffd") & ~F.upper(key).contains("%EF%BF%BD")
+    return F.when(~broken, text)
 
 
 def notice_fields(first: Column, records: Column) -> dict[str, Column]:
@@ -67,7 +80,7 @@ def notice_fields(first: Column, records: Column) -> dict[str, Column]:
         "is_valid": F.coalesce(valid, F.lit(False)),
         "bucket": F.when(valid, first["s3"]["bucket"]["name"]),
         "object_key": F.when(valid, key),
-        "decoded_key": F.when(valid, F.try_url_decode(key)),
+        "decoded_key": F.when(valid, decoded(key)),
         "record_count": F.when(valid, F.size(records)).cast("int"),
         "event_time": F.when(valid, iso_instant(first["eventTime"])),
         "notice_size": F.when(valid, first["s3"]["object"]["size"]),

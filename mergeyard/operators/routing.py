@@ -1,7 +1,7 @@
 """Route object keys to feeds by the registry's glob patterns.
 
 The registry is configuration: a handful of feeds that does not grow with the data. It is read to
-Spark's driver once (after a size check) and compiled into one ``CASE WHEN key RLIKE ...`` chain, so
+Spark's driver once and compiled into one ``CASE WHEN key RLIKE ...`` chain, so
 routing is a projection: no join and no shuffle. The first matching pattern by ascending priority
 wins; an unmatched key under ``user/`` gets a one-off default feed; other keys get none.
 """
@@ -20,10 +20,6 @@ UPLOAD_PREFIX = "user/"
 MASTER_PREFIX = "mstr/"
 DEFAULT_PRIMARY_KEY = "Id"
 
-# A registry larger than this is not a configuration table; routing it inline would build an
-# expression too large to compile well.
-MAX_REGISTRY_FEEDS = 2000
-
 FEED_FIELDS = ("feed_name", "master_key", "primary_key", "delimiter", "qualifier")
 
 
@@ -53,9 +49,7 @@ class Registry:
 
     @classmethod
     def from_table(cls, feeds: DataFrame) -> Registry:
-        rows = feeds.limit(MAX_REGISTRY_FEEDS + 1).collect()
-        if len(rows) > MAX_REGISTRY_FEEDS:
-            raise ValueError(f"feed registry holds more than {MAX_REGISTRY_FEEDS} feeds")
+        rows = feeds.collect()
         return cls([
             Feed(int(r["priority"]), r["feed_name"], r["file_pattern"], r["master_key"], r["primary_key"],
                  r["delimiter"], r["qualifier"])
@@ -76,30 +70,6 @@ class Registry:
             expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
         return expr if expr is not None else F.lit(None).cast("int")
 
-    def _feed_struct(self, idx: Column) -> Column:
-        def pick(attr: str) -> Column:
-            values = F.array(*[F.lit(getattr(f, attr)) for f in self.feeds])
-            return F.get(values, idx)
-
-        if not self.feeds:
-            return F.lit(None).cast(
-                "struct<feed_name:string,master_key:string,primary_key:string,delimiter:string,qualifier:string>"
-            )
-        return F.struct(*[pick(a).alias(a) for a in FEED_FIELDS])
-
-    def route(self, key: Column) -> Column:
-        """Struct of the chosen feed plus ``is_default``; every field null (and ``is_default``
-        false) when the key has no feed."""
-        idx = self.registered_index(key)
-        registered = self._feed_struct(idx)
-        default = default_feed(key)
-        is_default = idx.isNull() & key.startswith(UPLOAD_PREFIX)
-        chosen = {a: F.when(idx.isNotNull(), registered[a]).otherwise(default[a]) for a in FEED_FIELDS}
-        return F.struct(
-            *[chosen[a].alias(a) for a in FEED_FIELDS],
-            F.coalesce(is_default, F.lit(False)).alias("is_default"),
-        )
-
     def matching_feeds(self, key: Column) -> Column:
         """Names of every registered feed whose pattern covers the key, by ascending priority."""
         hits = [F.when(key.rlike(f.regex), F.lit(f.feed_name)) for f in self.feeds]
@@ -144,7 +114,7 @@ def route_frame(df: DataFrame, registry: Registry, key_col: str = "object_key")
     """Append the routing columns of ``FEED_FIELDS`` and ``is_default`` to ``df``.
 
     The pattern chain runs once per row into a feed index, which then joins the registry as a
-    broadcast table (its size is bounded by ``MAX_REGISTRY_FEEDS``). The join also keeps later
+    broadcast table: the driver holds it already. The join also keeps later
     predicates on the feed columns from copying the pattern chain into their own code.
     """
     key = F.col(key_col)

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.catalog import Catalog, build_catalog
+from ..operators.catalog import Catalog, build_catalog, routed_objects
 from ..operators.merge import (
     STATUS_INVALID,
     STATUS_SUCCESS,
@@ -64,6 +64,11 @@ class Context:
     def registry(self) -> Registry:
         return Registry.from_table(self.store.feeds)
 
+    @cached_property
+    def listing(self) -> DataFrame:
+        """Listed objects with their feed: the part of the catalog that needs no text."""
+        return routed_objects(self.store, self.registry)
+
     @cached_property
     def catalog(self) -> Catalog:
         return build_catalog(self.store, self.registry)
@@ -102,7 +107,7 @@ class Context:
         if until is not None:
             out = out.where(F.col("received_at") <= F.lit(until).cast("timestamp"))
         applied = out.select(
-            "bucket", "master_key", "upload_id", "delivery_seq",
+            "bucket", "master_key", "primary_key", "upload_id", "delivery_seq",
             F.col("received_at").alias("order_a"), F.col("delivery_seq").alias("order_b"),
         )
         run = build_run(self.catalog, applied, ignore_masters=ignore_masters, infer_key_types=infer_key_types)

@@ -6,11 +6,15 @@ DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.merge import MASTER, STATUS_SUCCESS, build_run, single_statistics, upload_status
-from ..operators.routing import strip_prefix
+from ..operators.merge import MASTER, STATUS_SUCCESS, MergeRun, build_run, single_statistics, upload_status
+from ..operators.routing import route_frame, strip_prefix
+from ..session import fresh_dir, materialize
+from ..sources.files import publish_masters
 from .context import Context
 
 STAT_COLUMNS = [
@@ -26,10 +30,18 @@ def _names(df: DataFrame) -> DataFrame:
     )
 
 
-def merge_uploads_in_order(spark: SparkSession, path: str) -> DataFrame:
-    """Apply every announced upload in receipt order to its feed's master and return the final
-    masters: one row per key value, ``fields`` mapping every master column to its text."""
-    return Context.open(spark, path).announced_run().final_masters()
+def _published(spark: SparkSession, run: MergeRun, out: str | None) -> MergeRun:
+    """Write the run's masters as delimited text in their feed's dialect, as a new version under ``out``
+    (a fresh work folder if none is given). The surviving rows are stored once for this and for the result."""
+    run.settled = run.settled or materialize(run.final_rows(), "master-rows")
+    publish_masters(run.master_text(), out or fresh_dir(spark, "masters"), time.time_ns())
+    return run
+
+
+def merge_uploads_in_order(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Apply every announced upload in receipt order to its feed's master, write every changed master,
+    and return the final masters: one row per key value, ``fields`` mapping every master column to its text."""
+    return _published(spark, Context.open(spark, path).announced_run(), out).final_masters()
 
 
 def merge_with_inferred_types(spark: SparkSession, path: str) -> DataFrame:
@@ -79,7 +91,7 @@ def master_as_of(spark: SparkSession, path: str, instant=None) -> DataFrame:
     return ctx.announced_run(until=instant).final_masters()
 
 
-def backfill_masters_from_listing(spark: SparkSession, path: str) -> DataFrame:
+def backfill_masters_from_listing(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Merge every listed upload once, in order of its last write (then object_id), into its
     master, ignoring notifications."""
     ctx = Context.open(spark, path)
@@ -89,16 +101,16 @@ def backfill_masters_from_listing(spark: SparkSession, path: str) -> DataFrame:
     )
     decided = upload_status(ctx.catalog, uploads).where(F.col("status") == STATUS_SUCCESS)
     applied = decided.select(
-        "bucket", "master_key", "upload_id", F.lit(None).cast("bigint").alias("delivery_seq"),
+        "bucket", "master_key", "primary_key", "upload_id", F.lit(None).cast("bigint").alias("delivery_seq"),
         F.col("modified_at").alias("order_a"), F.col("upload_id").alias("order_b"),
     )
-    return build_run(ctx.catalog, applied).final_masters()
+    return _published(spark, build_run(ctx.catalog, applied), out).final_masters()
 
 
-def write_master_text(spark: SparkSession, path: str) -> DataFrame:
-    """Every changed master as the delimited text written for it: header first, then rows in
-    merge order, in the feed's dialect."""
-    return Context.open(spark, path).announced_run().master_text()
+def write_master_text(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Write every changed master in its feed's dialect and return the text: header first, then rows in
+    merge order."""
+    return _published(spark, Context.open(spark, path).announced_run(), out).master_text()
 
 
 def _listed_success(ctx: Context) -> DataFrame:
@@ -129,42 +141,54 @@ def count_inserts(spark: SparkSession, path: str) -> DataFrame:
     return stats.select("object_id", "bucket", "object_key", "master_key", "new_record_count")
 
 
-def merge_single_upload(spark: SparkSession, path: str) -> DataFrame:
-    """Outcome and statistics of merging each announced upload alone into its listed master.
+def _one_upload(spark: SparkSession, ctx: Context, bucket: str | None, object_key: str | None) -> DataFrame:
+    """Outcome of merging one upload alone into its listed master (no row if its key has no feed). Without a
+    bucket and key, the first announced upload in receipt order whose merge succeeds is taken."""
+    if bucket is None or object_key is None:
+        first = (ctx.outcomes().where(F.col("status") == STATUS_SUCCESS).orderBy("received_at", "delivery_seq")
+                 .select("bucket", "object_key").first())
+        bucket, object_key = first or (None, None)
+    asked = spark.createDataFrame([(bucket, object_key)], "bucket string, object_key string").where("bucket IS NOT NULL")
+    routed = route_frame(asked, ctx.registry)
+    # A key outside the uploads' folder has no feed unless a pattern covers it.
+    return upload_status(ctx.catalog, routed.where("feed_name IS NOT NULL"))
+
+
+def _one_run(ctx: Context, decided: DataFrame) -> MergeRun:
+    applied = decided.where(F.col("status") == STATUS_SUCCESS).select(
+        "bucket", "master_key", "primary_key", "upload_id", F.lit(None).cast("bigint").alias("delivery_seq"),
+        F.timestamp_seconds(F.lit(0)).alias("order_a"), F.lit(0).alias("order_b"))
+    return build_run(ctx.catalog, applied)
+
+
+def merge_single_upload(spark: SparkSession, path: str, bucket: str | None = None, object_key: str | None = None,
+                        out: str | None = None) -> DataFrame:
+    """Merge one upload, announced or not, into its listed master; return outcome and statistics.
 
-    Keys without a feed give no row; statistics are null unless the outcome is Success.
+    On ``Success`` the new master is written as a new version under ``out``; on every other outcome nothing
+    is written and the statistics are null. Without a bucket and key, the first announced upload whose merge succeeds is taken.
     """
     ctx = Context.open(spark, path)
-    targets = ctx.routed_notices().where("is_valid AND feed_name IS NOT NULL").select(
-        "bucket", "object_key", "feed_name", "master_key", "primary_key"
-    ).dropDuplicates(["bucket", "object_key"])
-    decided = upload_status(ctx.catalog, targets)
+    decided = materialize(_one_upload(spark, ctx, bucket, object_key), "one-upload")
     ok = decided.where(F.col("status") == STATUS_SUCCESS)
+    if not ok.isEmpty():
+        _published(spark, _one_run(ctx, decided), out)
     stats = single_statistics(ctx.catalog, ok).drop("object_id", "master_key")
-    out = _names(decided.join(stats, ["bucket", "object_key"], "left"))
+    named = _names(decided.join(stats, ["bucket", "object_key"], "left"))
     names = [F.when(F.col("status") == STATUS_SUCCESS, F.col(c)).alias(c) for c in ("stg_file_name",
                                                                                      "mstr_file_name")]
-    return out.select("bucket", "object_key", "feed_name", "master_key", "status", *names, *STAT_COLUMNS[2:])
+    return named.select("bucket", "object_key", "feed_name", "master_key", "status", *names, *STAT_COLUMNS[2:])
 
 
 def upsert_master(spark: SparkSession, path: str, bucket: str | None = None, object_key: str | None = None
                   ) -> DataFrame:
-    """Upsert one listed upload into its listed master and return the new master.
+    """Upsert one listed upload, announced or not, into its listed master and return the new master.
 
-    Without a bucket and key, the first announced upload (in receipt order) whose merge succeeds
-    is used.
+    Without a bucket and key, the first announced upload whose merge succeeds is taken. An upload whose
+    merge would not succeed gives no rows.
     """
     ctx = Context.open(spark, path)
-    out = ctx.outcomes().where(F.col("status") == STATUS_SUCCESS)
-    if bucket is None or object_key is None:
-        first = out.orderBy("received_at", "delivery_seq").select("bucket", "object_key").first()
-        if first is None:
-            return ctx.announced_run().final_masters().limit(0)
-        bucket, object_key = first["bucket"], first["object_key"]
-    one = out.where((F.col("bucket") == bucket) & (F.col("object_key") == object_key)).limit(1)
-    applied = one.select("bucket", "master_key", "upload_id", "delivery_seq",
-                         F.col("received_at").alias("order_a"), F.col("delivery_seq").alias("order_b"))
-    return build_run(ctx.catalog, applied).final_masters()
+    return _one_run(ctx, _one_upload(spark, ctx, bucket, object_key)).final_masters()
 
 
 def union_by_name(spark: SparkSession, path: str) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.routing import FEED_FIELDS, MASTER_PREFIX, UPLOAD_PREFIX, default_feed, route_frame, strip_prefix
+from ..session import fresh_dir
 from .context import Context
 
 BOOLEAN_TEXTS = ["True", "False", "TRUE", "FALSE", "true", "false"]
-INTEGER_RX = r"^[+-]?[0-9]+$"
-DECIMAL_RX = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_RX = r"\A[+-]?[0-9]+\z"
+DECIMAL_RX = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _keys(ctx: Context) -> DataFrame:
@@ -53,7 +54,7 @@ def pattern_overlaps(spark: SparkSession, path: str) -> DataFrame:
 def display_names(spark: SparkSession, path: str) -> DataFrame:
     """The short upload and master names shown in merge statistics."""
     ctx = Context.open(spark, path)
-    o = ctx.catalog.objects.where(F.col("feed_name").isNotNull())
+    o = ctx.listing.where(F.col("feed_name").isNotNull())
     return o.select(
         "object_id",
         strip_prefix(F.col("object_key"), UPLOAD_PREFIX).alias("stg_file_name"),
@@ -91,7 +92,7 @@ def storage_usage(spark: SparkSession, path: str) -> DataFrame:
 def masters_without_uploads(spark: SparkSession, path: str) -> DataFrame:
     """Listed masters that no listed upload and no announced key routes to."""
     ctx = Context.open(spark, path)
-    from_listing = ctx.catalog.objects.where(F.col("feed_name").isNotNull()).select("bucket", "master_key")
+    from_listing = ctx.listing.where(F.col("feed_name").isNotNull()).select("bucket", "master_key")
     from_queue = ctx.routed_notices().where("is_valid AND feed_name IS NOT NULL").select("bucket", "master_key")
     targets = from_listing.unionByName(from_queue)
     masters = ctx.store.objects.where(F.col("object_key").startswith(MASTER_PREFIX)).select(
@@ -161,34 +162,21 @@ def quarantine_malformed_records(spark: SparkSession, path: str, out: str | None
     """Records whose field count differs from their header's: ``long`` ones make the object
     unparseable (its merges end in ``Error``), ``short`` ones are padded with nulls.
 
-    With ``out``, the records are also set aside there as parquet, partitioned by bucket, with
-    their object, position and raw text, and the written table is returned.
+    The records are set aside as parquet, with their object, position and raw text, in the new folder
+    ``out`` (a fresh work folder if none is given).
     """
-    cat = Context.open(spark, path).catalog
+    ctx = Context.open(spark, path)
+    cat = ctx.catalog
     f = cat.files.where(F.col("header").isNotNull()).select("object_id", "bucket", "object_key", "column_count")
     r = cat.records.where(F.col("record_no") > 0).select("object_id", "record_no", F.size("raw").alias("n"))
-    j = r.join(f, "object_id").where(F.col("n") != F.col("column_count"))
-    if out is not None:
-        raw = cat.records.select("object_id", "record_no").join(
-            _record_texts(spark, path), ["object_id", "record_no"])
-        aside = j.join(raw, ["object_id", "record_no"]).select(
-            "object_id", "bucket", "object_key", "record_no", "record_text",
-            F.col("n").cast("bigint").alias("field_count"), F.col("column_count").cast("bigint").alias("header_count"))
-        aside.write.mode("overwrite").partitionBy("bucket").parquet(out)
-        return spark.read.parquet(out).withColumn(
-            "problem", F.when(F.col("field_count") > F.col("header_count"), F.lit("long")).otherwise(F.lit("short"))
-        ).select("object_id", "bucket", "object_key", "record_no", "field_count", "header_count", "problem")
-    return j.select(
-        "object_id", "bucket", "object_key", "record_no",
-        F.col("n").cast("bigint").alias("field_count"),
-        F.col("column_count").cast("bigint").alias("header_count"),
+    odd = r.join(f, "object_id").where(F.col("n") != F.col("column_count"))
+    out = out or fresh_dir(spark, "quarantine")
+    odd.join(ctx.store.records.select("object_id", "record_no", "record_text"), ["object_id", "record_no"]).select(
+        "object_id", "bucket", "object_key", "record_no", "record_text",
+        F.col("n").cast("bigint").alias("field_count"), F.col("column_count").cast("bigint").alias("header_count"),
         F.when(F.col("n") > F.col("column_count"), F.lit("long")).otherwise(F.lit("short")).alias("problem"),
-    )
-
-
-def _record_texts(spark: SparkSession, path: str) -> DataFrame:
-    """The raw text of every record: object_id, record_no, record_text."""
-    return Context.open(spark, path).store.records.select("object_id", "record_no", "record_text")
+    ).write.parquet(out)
+    return spark.read.parquet(out).drop("record_text")
 
 
 def require_key_column(spark: SparkSession, path: str) -> DataFrame:
@@ -320,7 +308,7 @@ def padded_key_collisions(spark: SparkSession, path: str) -> DataFrame:
         "object_id", "bucket", F.when(F.col("is_master"), F.col("object_key")).otherwise(F.col("master_key")).alias(
             "mk")
     )
-    keys = ctx.catalog.parsed().select("object_id", "key_value").where(F.col("key_value").rlike("^[0-9]+$"))
+    keys = ctx.catalog.parsed().select("object_id", "key_value").where(F.col("key_value").rlike(r"\A[0-9]+\z"))
     per = keys.join(f, "object_id").select("bucket", F.col("mk").alias("master_key"), "key_value").distinct()
     per = per.withColumn("number", F.col("key_value").try_cast("bigint")).where(F.col("number").isNotNull())
     grouped = per.groupBy("bucket", "master_key", "number").agg(F.sort_array(F.collect_list("key_value")).alias(

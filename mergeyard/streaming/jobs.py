@@ -10,11 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..operators import notices as nt
 from ..operators.merge import MASTER, STATUS_INVALID, STATUS_SUCCESS, STATUS_UNROUTED, MergeRun, upload_status
@@ -22,15 +19,12 @@ from ..operators.routing import FEED_FIELDS, route_frame
 from ..functions.delimited import encode_record
 from ..operators.running import running
 from ..operators.sessions import sessionize
-from ..sources.files import publish_masters
+from ..sources.files import publish_masters, read_version_records
 from ..plans.context import Context
 from ..plans.merges import STAT_COLUMNS, _names
 from ..session import fresh_dir
-from . import state_fns
 from .runner import VersionedTable, notice_stream, run_until_done
 
-cloudpickle.register_pickle_by_value(state_fns)
-
 IDLE_GAP = dt.timedelta(minutes=15)
 
 
@@ -42,10 +36,9 @@ def _dirs(spark: SparkSession, name: str, checkpoint: str | None, out: str | Non
 
 
 def _distinct_stream(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
-    """The notice stream with stored copies of a delivery dropped (they are identical rows, so
-    the state needed is bounded by a watermark on received_at)."""
-    s = notice_stream(spark, path, max_files=max_files).withWatermark("received_at", "24 hours")
-    return s.dropDuplicates(["delivery_seq", "received_at"])
+    """The notice stream with every delivery once. The stream's state remembers each ``delivery_seq``
+    for good, so deliveries that arrive late or out of order are neither lost nor repeated."""
+    return notice_stream(spark, path, max_files=max_files).dropDuplicates(["delivery_seq"])
 
 
 def _parse_and_route(stream: DataFrame, ctx: Context) -> DataFrame:
@@ -63,8 +56,7 @@ def stream_route_notices(spark: SparkSession, path: str, checkpoint: str | None
                          max_files: int | None = None) -> DataFrame:
     """Parse and route every delivery once, however often it is stored or replayed.
 
-    Copies of a delivery are identical rows, so deduplication on (delivery_seq, received_at)
-    under a watermark on received_at drops them while keeping the state bounded.
+    Deliveries may arrive in any order, however late.
     """
     checkpoint, out = _dirs(spark, "stream_route_notices", checkpoint, out)
     ctx = Context.open(spark, path)
@@ -76,28 +68,26 @@ def stream_route_notices(spark: SparkSession, path: str, checkpoint: str | None
 
 # -- one delivery per message --------------------------------------------------------------------
 
-_DEDUPE_OUT = T.StructType([
-    T.StructField("msg_id", T.StringType()),
-    T.StructField("delivery_seq", T.LongType()),
-    T.StructField("received_at", T.TimestampType()),
-    T.StructField("body", T.StringType()),
-])
-_DEDUPE_STATE = T.StructType([T.StructField("first_ms", T.LongType())])
+_PASSED = "msg_id string, delivery_seq bigint, received_at timestamp, body string"
 
 
 def stream_dedupe_deliveries(spark: SparkSession, path: str, checkpoint: str | None = None,
                              out: str | None = None, max_files: int | None = None) -> DataFrame:
     """Pass each queue message on once: its first delivery by received_at, then delivery_seq.
 
-    A stateful operator keyed by msg_id remembers passed messages for 24 hours of event time.
+    The messages passed on so far are themselves the record of what not to pass again.
     """
     checkpoint, out = _dirs(spark, "stream_dedupe_deliveries", checkpoint, out)
-    s = notice_stream(spark, path, max_files=max_files).withWatermark("received_at", "24 hours")
-    passed = s.groupBy("msg_id").applyInPandasWithState(
-        state_fns.first_delivery, _DEDUPE_OUT, _DEDUPE_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    run_until_done(passed, checkpoint, sink=out)
-    return spark.read.parquet(out)
+    passed = VersionedTable(spark, out, _PASSED)
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        first = batch.groupBy("msg_id").agg(F.min(F.struct("received_at", "delivery_seq", "body")).alias("d"))
+        known = passed.read_all().where(F.col("_v") < batch_id).select(F.col("msg_id").alias("known"))
+        new = first.join(known, F.col("msg_id").eqNullSafe(F.col("known")), "left_anti")
+        passed.write(new.select("msg_id", "d.delivery_seq", "d.received_at", "d.body"), batch_id)
+
+    run_until_done(notice_stream(spark, path, max_files=max_files), checkpoint, batch_fn=pass_on)
+    return passed.read_all().drop("_v")
 
 
 # -- sessions per bucket -------------------------------------------------------------------------
@@ -144,7 +134,7 @@ def stream_idle_sessions(spark: SparkSession, path: str, checkpoint: str | None
 
 # -- hourly outcome counts -----------------------------------------------------------------------
 
-_COUNT_STATE = "window_start timestamp, status string, deliveries bigint, max_seen timestamp"
+_COUNT_STATE = "window_start timestamp, status string, deliveries bigint"
 
 
 def _statuses(batch: DataFrame, ctx: Context) -> DataFrame:
@@ -162,30 +152,34 @@ def stream_outcome_counts_hourly(spark: SparkSession, path: str, checkpoint: str
                                  out: str | None = None, max_files: int | None = None,
                                  lateness: dt.timedelta = dt.timedelta(minutes=15)) -> DataFrame:
     """Deliveries per UTC hour and merge outcome. A window is written once, when received_at has
-    passed its end by ``lateness`` (or the stream ends); until then its counts are state."""
+    passed its end by ``lateness`` (or the stream ends); until then its counts are state, and after
+    that later deliveries for it change nothing."""
     checkpoint, out = _dirs(spark, "stream_outcome_counts_hourly", checkpoint, out)
     ctx = Context.open(spark, path)
     state = VersionedTable(spark, f"{checkpoint}/open_windows", _COUNT_STATE)
     final = VersionedTable(spark, f"{out}/final", "window_start timestamp, status string, deliveries bigint")
+    clock = VersionedTable(spark, f"{checkpoint}/clock", "seen timestamp")  # the greatest received_at so far
     late_us = int(lateness.total_seconds() * 1_000_000)
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():  # a batch run only to advance the watermark
             return
+        closed = lambda seen: F.coalesce(F.unix_micros("window_start") + 3_600_000_000 + late_us <= F.unix_micros(seen), F.lit(False))
+        before = clock.read_before(batch_id).agg(F.max("seen").alias("before"))
+        seen = before.select(F.col("before").alias("seen")).union(batch.select("received_at")).agg(F.max("seen").alias("seen"))
         st = _statuses(batch, ctx)
         counts = st.groupBy(F.window("received_at", "1 hour").start.alias("window_start"), "status").agg(
-            F.count(F.lit(1)).alias("deliveries"), F.max("received_at").alias("max_seen"))
+            F.count(F.lit(1)).alias("deliveries")).crossJoin(before).where(~closed("before")).drop("before")
         prior = state.read_before(batch_id)
         merged = prior.unionByName(counts).groupBy("window_start", "status").agg(
-            F.sum("deliveries").alias("deliveries"), F.max("max_seen").alias("max_seen"))
-        wm = merged.agg(F.max("max_seen")).first()[0]
-        tagged = merged.withColumn("_wm", F.lit(wm).cast("timestamp"))
-        is_final = F.unix_micros("window_start") + 3_600_000_000 + late_us <= F.unix_micros("_wm")
-        final.write(tagged.where(is_final).select("window_start", "status", "deliveries"), batch_id)
-        state.write(tagged.where(~is_final).select("window_start", "status", "deliveries", "max_seen"), batch_id)
+            F.sum("deliveries").alias("deliveries")).crossJoin(seen).persist()  # one row: the clock
+        final.write(merged.where(closed("seen")).drop("seen"), batch_id)
+        state.write(merged.where(~closed("seen")).drop("seen"), batch_id)
+        clock.write(seen, batch_id)
+        merged.unpersist()
 
     run_until_done(_distinct_stream(spark, path, max_files), checkpoint, batch_fn=count_batch)
-    return final.read_all().drop("_v").unionByName(state.latest().drop("max_seen"))
+    return final.read_all().drop("_v").unionByName(state.latest())
 
 
 # -- the merge as a stream -----------------------------------------------------------------------
@@ -214,14 +208,9 @@ class MasterVersions:
         versions = [r["version"] for r in wanted.select("version").distinct().collect()]
         if not versions:
             return self.spark.createDataFrame([], _ROWS)
-        parts = [
-            self.spark.read.option("basePath", f"{self.rows_root}/v={v:019d}").parquet(
-                f"{self.rows_root}/v={v:019d}").withColumn("version", F.lit(v).cast("bigint"))
-            for v in versions
-        ]
-        allv = parts[0]
-        for p in parts[1:]:
-            allv = allv.unionByName(p)
+        # The declared schema keeps buckets and keys text: a bucket named 007 is not the number 7.
+        allv = self.spark.read.schema(f"{_ROWS}, v string").option("basePath", self.rows_root).parquet(
+            *[f"{self.rows_root}/v={v:019d}" for v in versions]).withColumn("version", F.col("v").cast("bigint")).drop("v")
         return allv.join(wanted, [*MASTER, "version"], "left_semi").drop("version")
 
     def write(self, rows: DataFrame, sizes: DataFrame, manifest: DataFrame, batch_id: int) -> None:
@@ -237,6 +226,11 @@ _STATS = "delivery_seq bigint, bucket string, object_key string, master_key stri
     f"{c} {'string' if c.endswith('_name') else 'bigint'}" for c in STAT_COLUMNS)
 
 
+def _first_keys(ok: DataFrame) -> DataFrame:
+    """The masters of successful deliveries, with the key column of the feed the first one came through."""
+    return ok.groupBy(*MASTER).agg(F.min_by("primary_key", F.struct("received_at", "delivery_seq")).alias("primary_key"))
+
+
 def _batch_statistics(ctx: Context, ok: DataFrame, old_rows: DataFrame, start_rows: DataFrame,
                       current_cols: DataFrame, fresh: DataFrame, manifest: DataFrame,
                       parsed: DataFrame) -> DataFrame:
@@ -248,9 +242,8 @@ def _batch_statistics(ctx: Context, ok: DataFrame, old_rows: DataFrame, start_ro
     w = Window.partitionBy(*MASTER).orderBy("received_at", "delivery_seq")
     ups = ok.select(*MASTER, F.col("upload_id").alias("object_id"), "delivery_seq",
                     F.row_number().over(w).alias("file_seq"))
-    masters = ok.select(*MASTER).distinct().select(
-        *MASTER, md["delimiter"].alias("delimiter"), md["qualifier"].alias("qualifier"),
-        md["primary_key"].alias("primary_key"))
+    masters = _first_keys(ok).select(
+        *MASTER, md["delimiter"].alias("delimiter"), md["qualifier"].alias("qualifier"), "primary_key")
     zero = masters.select(*MASTER, F.lit(None).cast("bigint").alias("object_id"),
                           F.lit(None).cast("bigint").alias("delivery_seq"), F.lit(0).alias("file_seq"),
                           "delimiter", "qualifier", "primary_key")
@@ -300,18 +293,8 @@ def _master_records(ctx: Context, rows: DataFrame, cols: DataFrame) -> DataFrame
 def merge_stream_text(spark: SparkSession, out: str, registry) -> DataFrame:
     """The current text of every master the merge stream writing to ``out`` has changed:
     bucket, master_key, record_no, record_text (each master from its newest version)."""
-    from ..sources.files import read_version_records
-
     manifest = VersionedTable(spark, f"{out}/masters/manifest", _MANIFEST).latest()
-    parts = [read_version_records(spark, f"{out}/text/v={v:019d}", registry).withColumn("version", F.lit(v))
-             for v in [r["version"] for r in manifest.select("version").distinct().collect()]]
-    if not parts:
-        return spark.createDataFrame([], "bucket string, master_key string, record_no bigint, record_text string")
-    allv = parts[0]
-    for p in parts[1:]:
-        allv = allv.unionByName(p)
-    return allv.join(manifest.select(*MASTER, F.col("version").cast("int").alias("version")),
-                     [*MASTER, "version"], "left_semi").drop("version")
+    return read_version_records(spark, f"{out}/text", manifest.select(*MASTER, "version"), registry)
 
 
 def stream_merge_notices(spark: SparkSession, path: str, checkpoint: str | None = None, out: str | None = None,
@@ -350,8 +333,7 @@ def stream_merge_notices(spark: SparkSession, path: str, checkpoint: str | None
         current_cols = cols_t.read_before(batch_id)
         fresh = touched.join(manifest, MASTER, "left_anti")
         # Masters seen for the first time start from their listing (absent: the key column alone).
-        md = ctx.registry.master_dialect(F.col("master_key"))
-        fresh = fresh.withColumn("primary_key", md["primary_key"]).join(listed, MASTER, "left")
+        fresh = fresh.join(_first_keys(ok), MASTER).join(listed, MASTER, "left")
         # The records this batch reads (its uploads and the listings of first-touched masters),
         # parsed once and reused by the merge and the statistics.
         ids = fresh.where(F.col("object_id").isNotNull()).select("object_id").unionByName(
@@ -384,10 +366,11 @@ def stream_merge_notices(spark: SparkSession, path: str, checkpoint: str | None
         stats = stats.persist()
         stats_t.write(stats, batch_id)
         sizes = stats.groupBy(*MASTER).agg(F.max_by("mstr_new_file_size", "delivery_seq").alias("file_size"))
-        masters_t.write(new_rows, sizes, manifest, batch_id)
-        cols_t.write(new_cols, batch_id)
+        # The manifest names a version last, when its text and columns are complete.
         publish_masters(_master_records(ctx, new_rows, new_cols.join(touched, MASTER, "left_semi")),
                         f"{out}/text", batch_id)
+        cols_t.write(new_cols, batch_id)
+        masters_t.write(new_rows, sizes, manifest, batch_id)
         for cached in (stats, needed, st):
             cached.unpersist()
 

@@ -1,84 +1,107 @@
-"""Notice parsing and feed routing: documented routing cases and dirty notification bodies."""
+"""Notice parsing and feed routing. Feeds, keys and bodies are made up for these tests."""
 
 from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from mergeyard.operators.notices import parse_notices
 from mergeyard.operators.routing import Feed, Registry, route_frame
 
 FEEDS = [
-    Feed(0, "Email CSV", "user/userEmailFile*.csv", "mstr/userEmailFile.csv", "Email", ",", '"'),
-    Feed(1, "Identifier CSV", "user/randomDataFile*.csv", "mstr/randomDataFile.csv", "Id", ",", '"'),
-    Feed(2, "Any email", "user/user*", "mstr/anyUser.csv", "Id", "|", "'"),
+    Feed(10, "Orders of a year", "user/orders-20[0-9][0-9].txt", "mstr/orders.txt", "OrderNo", "|", "'"),
+    Feed(20, "Orders", "user/orders*", "mstr/all-orders.txt", "OrderNo", ";", '"'),
+    Feed(30, "One letter, not a digit", "user/team-[!0-9]/?.csv", "mstr/teams.csv", "Team", ",", '"'),
+    Feed(40, "Reversed range", "user/shop-[z-a].csv", "mstr/none.csv", "Shop", ",", '"'),
+    Feed(50, "Anywhere", "drop/*.csv", "mstr/drop.csv", "Key", ",", '"'),
 ]
+ROUTES = {
+    "user/orders-2024.txt": "Orders of a year",  # two patterns match; the lower priority wins
+    "user/orders-20x4.txt": "Orders",
+    "user/orders/2024/may": "Orders",  # '*' crosses '/'
+    "user/team-b/x.csv": "One letter, not a digit",
+    "user/team-4/x.csv": "team-4/x.csv",  # no pattern matches: a feed of its own
+    "user/shop-m.csv": "shop-m.csv",  # a range in the wrong order holds no character
+    "drop/a/b.csv": "Anywhere",
+    "drop/a.CSV": None,
+    "User/orders-2024.txt": None,
+    "": None,
+    None: None,
+}
+
+
+def test_routes(spark):
+    df = spark.createDataFrame([(k,) for k in ROUTES], "object_key string")
+    rows = {r["object_key"]: r for r in route_frame(df, Registry(FEEDS[::-1])).collect()}
+    assert {k: r["feed_name"] for k, r in rows.items()} == ROUTES
+    assert [k for k, r in rows.items() if r["is_default"]] == ["user/team-4/x.csv", "user/shop-m.csv"]
+    own = rows["user/team-4/x.csv"]
+    assert (own["master_key"], own["primary_key"], own["delimiter"], own["qualifier"]) == ("mstr/team-4/x.csv", "Id", ",", '"')
+    year = rows["user/orders-2024.txt"]
+    assert (year["master_key"], year["primary_key"], year["delimiter"], year["qualifier"]) == ("mstr/orders.txt", "OrderNo", "|", "'")
+
+
+def test_a_large_registry_routes_too(spark):
+    feeds = [Feed(n, f"feed {n}", f"user/{n}-*", f"mstr/{n}", "Id", ",", '"') for n in range(2100)]
+    df = spark.createDataFrame([("user/2099-x",), ("user/7-x",)], "object_key string")
+    assert {r["feed_name"] for r in route_frame(df, Registry(feeds)).collect()} == {"feed 2099", "feed 7"}
+
+
+def event(bucket="b", key="k", time="2025-11-05T07:08:09Z"):
+    return {"eventTime": time, "s3": {"bucket": {"name": bucket}, "object": {"key": key, "size": 5, "eTag": "e"}}}
+
+
+def body(*events):
+    return json.dumps({"Records": list(events)})
+
+
+# Bodies, and what is read from them: bucket, key, decoded key and number of records; None for unusable ones.
+BODIES = [
+    (body(event()), ("b", "k", "k", 1)),
+    (body(event(key="caf%C3%A9+%2B1"), event()), ("b", "caf%C3%A9+%2B1", "café +1", 2)),
+    (body(event(key=90210)), ("b", "90210", "90210", 1)),
+    (body(event(), "not an event"), ("b", "k", "k", 2)),
+    (body(event(key="%FF")), ("b", "%FF", None, 1)),
+    (body(event(key="%EF%BF%BD")), ("b", "%EF%BF%BD", "�", 1)),
+    (body(event(bucket=12)), None),
+    (body(event(key=True)), None),
+    (body(event(key={"a": 1})), None),
+    (body("not an event", event()), None),
+    (body(event()) + " and more", None),
+    (body(event()) + "," + body(event()), None),
+    (body(event()).replace('"', "'"), None),
+    (body(), None),
+    ('{"Records": "soon"}', None),
+    ('{"Records": {"s3": {}}}', None),
+    ("[1, 2]", None),
+    ("{}", None),
+    ("hello", None),
+    ("", None),
+    (None, None),
+]
+
+
+@pytest.fixture(scope="module")
+def parsed(spark):
+    rows = [(n, f"m{n}", 1, text) for n, (text, _) in enumerate(BODIES)]
+    df = spark.createDataFrame(rows + rows[:3], "delivery_seq bigint, msg_id string, receive_count int, body string")
+    found = parse_notices(df.withColumn("received_at", F.timestamp_seconds(F.lit(0)))).collect()
+    assert len(found) == len(BODIES)  # stored copies count once
+    return {r["delivery_seq"]: r for r in found}
+
+
+@pytest.mark.parametrize("n", range(len(BODIES)))
+def test_bodies(parsed, n):
+    row, expected = parsed[n], BODIES[n][1]
+    assert row["is_valid"] is (expected is not None)
+    assert (row["bucket"], row["object_key"], row["decoded_key"], row["record_count"]) == (expected or (None,) * 4)
 
 
-def _route(spark, keys):
-    df = spark.createDataFrame([(k,) for k in keys], "object_key string")
-    rows = route_frame(df, Registry(FEEDS)).collect()
-    return {r["object_key"]: r for r in rows}
-
-
-def test_routing_first_match_by_priority(spark):
-    got = _route(spark, ["user/userEmailFile.csv", "user/userEmailFile_2024.csv", "user/userEmailFile/x.csv",
-                         "user/userThing.txt", "user/randomDataFile7.csv"])
-    assert got["user/userEmailFile.csv"]["feed_name"] == "Email CSV"
-    assert got["user/userEmailFile_2024.csv"]["feed_name"] == "Email CSV"
-    assert got["user/userEmailFile/x.csv"]["feed_name"] == "Email CSV"  # '*' crosses '/'
-    assert got["user/userThing.txt"]["feed_name"] == "Any email"
-    assert got["user/userThing.txt"]["delimiter"] == "|"
-    assert got["user/randomDataFile7.csv"]["primary_key"] == "Id"
-    assert not any(r["is_default"] for r in got.values())
-
-
-def test_default_feed_and_no_feed(spark):
-    got = _route(spark, ["user/unit_test.csv", "user/superuser/x.csv", "other/x.csv", "", "User/x.csv"])
-    d = got["user/unit_test.csv"]
-    assert (d["feed_name"], d["master_key"], d["primary_key"], d["delimiter"], d["qualifier"], d["is_default"]) == (
-        "unit_test.csv", "mstr/unit_test.csv", "Id", ",", '"', True)
-    assert got["user/superuser/x.csv"]["master_key"] == "mstr/superuser/x.csv"
-    for k in ["other/x.csv", "", "User/x.csv"]:
-        assert got[k]["feed_name"] is None and got[k]["is_default"] is False
-
-
-def test_null_key_has_no_feed(spark):
-    df = spark.createDataFrame([(None,)], "object_key string")
-    r = route_frame(df, Registry(FEEDS)).first()
-    assert r["feed_name"] is None and r["is_default"] is False
-
-
-def _body(bucket="b", key="k", extra=0, time="2026-03-02T01:24:31.833Z"):
-    rec = {"eventTime": time, "s3": {"bucket": {"name": bucket}, "object": {"key": key, "size": 5, "eTag": "e"}}}
-    return json.dumps({"Records": [rec] * (1 + extra)})
-
-
-def test_parse_notices_valid_and_invalid(spark):
-    bodies = {
-        1: _body(),
-        2: None,
-        3: "",
-        4: "not json at all",  # plain text made up for the test
-        5: "{}",
-        6: '{"Records": []}',
-        7: '{"Records": "pending"}',
-        8: _body(key=442041),
-        9: _body(key="user/regionS%C3%BCd+1.csv", extra=1),
-        10: json.dumps({"Service": "S3", "Event": "s3:TestEvent"}),
-        11: _body(time="garbage"),
-    }
-    rows = [(seq, f"m{seq}", "2026-03-02 01:24:35", 1, b) for seq, b in bodies.items()]
-    rows.append((1, "m1", "2026-03-02 01:24:35", 1, bodies[1]))  # a stored copy of delivery 1
-    df = spark.createDataFrame(rows, "delivery_seq bigint, msg_id string, received_at string, receive_count int, "
-                                     "body string").withColumn("received_at", F.col("received_at").cast("timestamp"))
-    got = {r["delivery_seq"]: r for r in parse_notices(df).collect()}
-    assert len(got) == len(bodies)
-    assert got[1]["is_valid"] and got[1]["bucket"] == "b" and got[1]["object_key"] == "k"
-    assert got[1]["record_count"] == 1 and got[1]["event_time"] is not None
-    for seq in (2, 3, 4, 5, 6, 7, 10):
-        assert got[seq]["is_valid"] is False and got[seq]["bucket"] is None, seq
-    assert got[8]["object_key"] == "442041"
-    assert got[9]["decoded_key"] == "user/regionSüd 1.csv" and got[9]["record_count"] == 2
-    assert got[11]["is_valid"] and got[11]["event_time"] is None
+def test_event_times(spark):
+    times = {"2025-11-05T07:08:09Z": "07:08:09", "2025-11-05T07:08:09": "07:08:09", "2025-11-05T07:08:09+02:00": "05:08:09", "soon": None}
+    rows = [(n, body(event(time=t))) for n, t in enumerate(times)]
+    df = spark.createDataFrame(rows, "delivery_seq bigint, body string").selectExpr("*", "'m' AS msg_id", "current_timestamp() AS received_at", "1 AS receive_count")
+    found = parse_notices(df).orderBy("delivery_seq").select(F.date_format("event_time", "HH:mm:ss")).collect()
+    assert [r[0] for r in found] == list(times.values())
