@@ -25,7 +25,7 @@ def test_batch_plans_have_no_python(spark, data_dir, job):
 
 
 def test_upsert_limits_each_key_before_the_shuffle(spark, data_dir):
-    plan = _plan(merges.merge_uploads_in_order(spark, f"{data_dir}/sf0.001"))
+    plan = _plan(merges.rebuild_master_from_uploads(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in plan
 
 
