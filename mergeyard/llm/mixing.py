@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .small_tables import sent_if_small
 
 NEWTON_STEPS = 60
 CLOSE_ENOUGH = 1e-9
@@ -152,7 +153,9 @@ def mixed_counts(df: DataFrame, weights: Sequence[float] = (5, 2, 1), most_copie
 def mix_documents(df: DataFrame, weights: Sequence[float] = (5, 2, 1), most_copies: int = 3, key: str = "doc_id",
                   text: str = "text", source: str = "source") -> DataFrame:
     """``df`` as the mix takes it: each row as often as :func:`mixed_counts` says, left out at 0."""
-    counts = mixed_counts(df, weights, most_copies, key, text, source).where("copies > 0")
-    times = counts.select("mark", "copies").distinct().withColumnsRenamed({"mark": "_mark", "copies": "_copies"})
+    counts = mixed_counts(df, weights, most_copies, key, text, source).where("copies != 1")
+    times = materialize(counts.select(F.col("mark").alias("_mark"), F.col("copies").alias("_copies")).distinct(), "changed-copies")
     marked = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_row"), F.xxhash64(f"`{key}`", f"`{text}`").alias("_mark"))
-    return marked.join(times, "_mark").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select("_row.*")
+    copies = F.coalesce("_copies", F.lit(1))
+    counted = marked.join(sent_if_small(times), "_mark", "left").select("_row", copies.alias("_copies")).where("_copies > 0")
+    return counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select("_row.*")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from .components import connected_components
+from .small_tables import sent_if_small
 
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 1 << 16
@@ -130,8 +131,8 @@ def drop_near_duplicates(df: DataFrame, shingle: int = 3, distance: int = 3, key
     """Keep one row of each near-duplicate group: the one with the group's smallest ``key``; of rows that
     repeat that key, one stays. Rows with a null key stay, since nothing tells them apart."""
     groups = materialize(near_duplicate_groups(df, shingle, distance, key, text).select(F.col(key).alias("_key"), "component_id"), "near-duplicates")
-    others = groups.where("_key != component_id").select("_key").distinct()
-    left = df.join(others, df[key] == F.col("_key"), "left_anti")
+    others = materialize(groups.where("_key != component_id").select("_key").distinct(), "other-keys")
+    left = df.join(sent_if_small(others), df[key] == F.col("_key"), "left_anti")
     again = materialize(groups.where("_key = component_id").groupBy("_key").count().where("count > 1").select("_key"), "repeated-keys")
     if again.isEmpty():
         return left
