@@ -21,10 +21,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .text_batches import pieces
+
 # The split pattern of byte-level vocabularies, as published with them.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED_CHUNKS = 500_000
-ROWS_AT_ONCE = 2_000
+REMEMBERED_CHUNKS = 200_000
+BYTES_AT_ONCE = 3 << 20
 
 
 def _byte_letters() -> dict[str, int]:
@@ -242,8 +244,7 @@ def _per_batch(df, vocabulary, text, added, work) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = BytePairs(shared.value)
         for whole in batches:
-            for start in range(0, whole.num_rows, ROWS_AT_ONCE):
-                batch = whole.slice(start, ROWS_AT_ONCE)
+            for batch in pieces(whole, "_text", BYTES_AT_ONCE):
                 made = work(codec, batch.column("_text").to_pylist())
                 yield pa.RecordBatch.from_arrays([batch.column("_row"), *made], ["_row", *[n for n, _ in added]])
 

@@ -17,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .text_batches import pieces
+
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 5
 # Scores are as sure as those of a text of at most this many words, so that they tell texts apart.
 SURE_AFTER = 12
-ROWS_AT_ONCE = 500
-REMEMBERED_WORDS = 600_000
+BYTES_AT_ONCE = 2 << 20
+REMEMBERED_WORDS = 250_000
 
 
 def _grams(word: str, length: int) -> list[str]:
@@ -144,8 +146,7 @@ def with_language(df: DataFrame, model: LanguageModel, text: str = "text", name:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = LanguageModel(*shared.value)
         for whole in batches:
-            for start in range(0, whole.num_rows, ROWS_AT_ONCE):
-                batch = whole.slice(start, ROWS_AT_ONCE)
+            for batch in pieces(whole, "_text", BYTES_AT_ONCE):
                 languages, scores = local.predict(batch.column("_text").to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("_row"), pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["_row", "_lang", "_score"])
