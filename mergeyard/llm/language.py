@@ -62,7 +62,7 @@ class LanguageModel:
         places, values = [], []
         for length in range(LONGEST_GRAM + 1):
             names = dict.fromkeys(name for by_length in used for name in by_length[length])
-            found = np.array([[by_length[length][name] for by_length in used] for name in names], np.float64).reshape(-1, len(languages))
+            found = np.array([[by_length[length][name] for by_length in used] for name in names], np.float64).reshape(len(names), len(languages))
             start = sum(map(len, places))
             places.append({name: start + n for n, name in enumerate(names)})
             values.append(np.log((found + 0.5) / (found.sum(axis=0) + 1.0)).astype(np.float32))
