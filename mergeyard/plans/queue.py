@@ -214,8 +214,7 @@ e AS (
   SELECT p.delivery_seq, i::INTEGER AS record_index,
          json_extract_string(p.j, '$.Records[' || i || '].s3.bucket.name') AS bucket,
          json_extract_string(p.j, '$.Records[' || i || '].s3.object.key') AS object_key
-  FROM p, range(1, 1000) t(i)
-  WHERE p.is_valid AND i < p.record_count
+  FROM (SELECT *, unnest(range(1, record_count)) AS i FROM p WHERE is_valid) p
 )
 SELECT e.*, EXISTS (SELECT 1 FROM objects o WHERE o.bucket = e.bucket AND o.object_key = e.object_key) AS listed
 FROM e

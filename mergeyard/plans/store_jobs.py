@@ -98,7 +98,7 @@ def masters_without_uploads(spark: SparkSession, path: str) -> DataFrame:
     masters = ctx.store.objects.where(F.col("object_key").startswith(MASTER_PREFIX)).select(
         "object_id", "bucket", F.col("object_key").alias("master_key"), "size_bytes"
     )
-    return masters.join(targets, ["bucket", "master_key"], "left_anti")
+    return masters.join(targets, ["bucket", "master_key"], "left_anti").select("object_id", "bucket", "master_key", "size_bytes")
 
 
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
