@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN = frozenset("head script style title template noscript datalist iframe object audio video canvas svg math".split())
+# What may stand in a head; anything else ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 BLOCK = APART | frozenset("address article aside body dd details dialog div dt fieldset figcaption footer form header hr html legend li main nav "
                           "option optgroup search section summary tr td th caption center".split())
@@ -75,6 +77,8 @@ class Layout(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body" and "head" in self.open:
             self.close_to(self.open.index("head"))
+        elif self.open and self.open[-1] == "head" and tag not in IN_HEAD:
+            self.close_to(len(self.open) - 1)
         if tag in IMPLIED:
             closed, stops = IMPLIED[tag]
             for n in range(len(self.open) - 1, -1, -1):
@@ -159,6 +163,8 @@ class Layout(HTMLParser):
             self.flows[-1].add(mark + (text if deep else text.replace("\n", "\n" + " " * len(mark))))
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1] == "head" and SPACE.sub("", data):
+            self.close_to(len(self.open) - 1)
         if self.unseen:
             return
         flow = self.flows[-1]
