@@ -25,7 +25,8 @@ BLOCK = APART | frozenset("address article aside body dd details dialog div dt f
 IMPLIED = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
            "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"}),
            **dict.fromkeys(("tbody", "thead", "tfoot"), ({"tbody", "thead", "tfoot"}, {"table"}))}
-HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+STYLE_COMMENT = re.compile(r"/\*.*?\*/", re.S)
+HIDDEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 DEEPEST_INDENT = 12
 WIDEST_COLUMN = 60
@@ -102,7 +103,7 @@ class Layout(HTMLParser):
             return
         about = dict(attrs)
         self.open.append(tag)
-        if tag in UNSEEN or "hidden" in about or HIDDEN_STYLE.search(about.get("style") or ""):
+        if tag in UNSEEN or "hidden" in about or HIDDEN_STYLE.search(STYLE_COMMENT.sub("", about.get("style") or "")):
             self.unseen = len(self.open)
             return
         self.part(tag)

@@ -10,6 +10,8 @@ PAGES = {
                "<div style='color:red; display : none'>no</div><template>no</template>y<!-- no -->", "xy"),
     "head without end": ("<html><head><title>t</title><meta name=a>\n<noscript><p>no</noscript><p>Hello<p>you", "Hello\n\nyou"),
     "text ends the head": ("<head><style>p{}</style> Hello <title>t</title><b>you</b>", "Hello you"),
+    "styles": ("<b style='color:red;backface-visibility: hidden'>a</b><b style='--display:none'>b</b><b style='/* c */ display:none'>no</b>"
+               "<b style='top:0; VISIBILITY:hidden'>no</b>", "ab"),
     "lists": ("<ul><li>a<li>b<ol start=3><li>c<li>d</ol></ul>z", "- a\n- b\n  3. c\n  4. d\n\nz"),
     "table": ("<table><tr><th>n<th>name<tr><td>10<td>x<td>y</table>", "n   name\n10  x     y"),
     "spans": ("<table><tr><td colspan=2>wide<td>c<tr><td>1<td>2<td>3</table>", "wide     c\n1     2  3"),
