@@ -1,7 +1,7 @@
 """The visible text of HTML pages, laid out: blocks apart, lists with markers, table cells in columns.
 
 The builder keeps the stack of open elements, closes those whose end tags are implied, skips what a
-browser would not show, and lets every list item and table cell collect its own text first.
+browser would not show, keeps the labels of drawings and the signs of formulas, and lets every list item and table cell collect its own text first.
 """
 
 from __future__ import annotations
@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = frozenset("head script style title template noscript datalist iframe object audio video canvas svg math".split())
+UNSEEN = frozenset("head script style title template noscript datalist iframe object audio video canvas".split())
+# Parts of drawings and formulas that are not shown, and those that hold HTML again.
+UNDRAWN = frozenset("annotation annotation-xml clippath defs desc marker mask metadata mphantom pattern symbol".split())
+HOLDS_HTML = frozenset("foreignobject desc title annotation-xml mi mo mn ms mtext".split())
+# HTML elements that end a drawing or formula they open in.
+ENDS_DRAWING = frozenset("b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre "
+                         "ruby s small span strong strike sub sup table tt u ul var".split())
 # What may stand in a head; anything else ends it.
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
@@ -64,6 +70,7 @@ class Layout(HTMLParser):
         self.open: list[str] = []
         self.flows = [Flow()]
         self.unseen = 0  # height of the stack at which something unseen was opened
+        self.drawings = 0  # open drawings and formulas
         self.lists: list[int | None] = []  # the last number of each open list; None: bullets
         self.tables: list[list[list[str]]] = []
 
@@ -75,11 +82,23 @@ class Layout(HTMLParser):
         end = super().parse_comment(i, report)
         return len(self.rawdata) if end < 0 and self.ended else end  # an open comment hides the rest
 
+    def drawing(self) -> int | None:
+        """The place in the stack of the drawing or formula that is being read; none within HTML it holds."""
+        found = None
+        for n in range(len(self.open) - 1 if self.drawings else -1, -1, -1):
+            if self.open[n] in HOLDS_HTML:
+                break
+            if self.open[n] in ("svg", "math"):
+                found = n
+        return found
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body" and "head" in self.open:
             self.close_to(self.open.index("head"))
         elif self.open and self.open[-1] == "head" and tag not in IN_HEAD:
             self.close_to(len(self.open) - 1)
+        if tag in ENDS_DRAWING and (start := self.drawing()) is not None:
+            self.close_to(start)
         if tag in IMPLIED:
             closed, stops = IMPLIED[tag]
             for n in range(len(self.open) - 1, -1, -1):
@@ -103,9 +122,10 @@ class Layout(HTMLParser):
             return
         about = dict(attrs)
         self.open.append(tag)
-        if tag in UNSEEN or "hidden" in about or HIDDEN_STYLE.search(STYLE_COMMENT.sub("", about.get("style") or "")):
+        if tag in UNSEEN or tag in UNDRAWN and self.drawings or "hidden" in about or HIDDEN_STYLE.search(STYLE_COMMENT.sub("", about.get("style") or "")):
             self.unseen = len(self.open)
             return
+        self.drawings += tag in ("svg", "math")
         self.part(tag)
         if tag in ("ul", "ol"):
             self.lists.append(None if tag == "ul" else number(about.get("start"), 1) - 1)
@@ -146,9 +166,15 @@ class Layout(HTMLParser):
                 self.part("table")
                 self.flows[-1].add(text)
             self.part(tag)
+            self.drawings -= tag in ("svg", "math")
 
     def part(self, tag: str) -> None:
-        """Ask for a new line or an empty line around a block."""
+        """Ask for a new line or an empty line around a block, a label or a table row of a formula, and for a
+        space around the other signs of a formula."""
+        if self.drawings and tag in ("text", "foreignobject", "mtr"):
+            self.flows[-1].lines = max(self.flows[-1].lines, 1)
+        elif self.drawings and tag in ("mi", "mo", "mn", "ms", "mtext"):
+            self.flows[-1].space = True
         if tag in BLOCK:
             nested = tag in ("ul", "ol") and len(self.lists) > 0 and "li" in self.open
             self.flows[-1].lines = max(self.flows[-1].lines, 2 if tag in APART and not nested else 1)
@@ -168,6 +194,8 @@ class Layout(HTMLParser):
             self.close_to(len(self.open) - 1)
         if self.unseen:
             return
+        if (start := self.drawing()) is not None and self.open[start] == "svg" and "text" not in self.open[start:]:
+            return  # drawings show only the text of labels
         flow = self.flows[-1]
         if "pre" in self.open or "textarea" in self.open:
             if text := data.replace("\r\n", "\n").strip("\n"):

@@ -12,6 +12,11 @@ PAGES = {
     "text ends the head": ("<head><style>p{}</style> Hello <title>t</title><b>you</b>", "Hello you"),
     "styles": ("<b style='color:red;backface-visibility: hidden'>a</b><b style='--display:none'>b</b><b style='/* c */ display:none'>no</b>"
                "<b style='top:0; VISIBILITY:hidden'>no</b>", "ab"),
+    "formula": ("so <math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow>"
+                "<annotation>no</annotation></semantics></math>, <desc>yes</desc>", "so x = 1 2 , yes"),
+    "drawing": ("a<svg><title>no</title><defs><text>no</text></defs>no<g><path d=''/><text>Jan <tspan>1</tspan></text><text>Feb</text></g></svg>b",
+                "a\nJan 1\nFeb\nb"),
+    "open drawing": ("<svg><defs><path><p>a<svg><foreignObject><div>b</div></foreignObject></svg>c", "a\nb\nc"),
     "lists": ("<ul><li>a<li>b<ol start=3><li>c<li>d</ol></ul>z", "- a\n- b\n  3. c\n  4. d\n\nz"),
     "table": ("<table><tr><th>n<th>name<tr><td>10<td>x<td>y</table>", "n   name\n10  x     y"),
     "spans": ("<table><tr><td colspan=2>wide<td>c<tr><td>1<td>2<td>3</table>", "wide     c\n1     2  3"),
