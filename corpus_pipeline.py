@@ -8,6 +8,7 @@ Every stage takes the documents that the one before it kept. All but the last re
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mergeyard.llm.byte_pairs import encode_texts
 from mergeyard.llm.jobs import vocabulary_path
@@ -23,8 +24,15 @@ LEAST_QUALITY_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter and those whose language is unclear."""
-    found = with_language(docs, learn_languages(docs), name="_found", score="_sure")
+    """Drop documents without any letter and those whose language is unclear.
+
+    Languages are learned from the documents whose ``lang`` is given and not ``und``. Where there are none, no
+    language can be told, and every document with a letter stays.
+    """
+    model = learn_languages(docs.where("lang != 'und'"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = with_language(docs, model, name="_found", score="_sure")
     return found.where(f"_found != 'und' AND _sure >= {LEAST_LANGUAGE_SCORE}").select(*docs.columns)
 
 
