@@ -22,6 +22,8 @@ WORTH_A_REVISIT = 1_000
 SEGMENT_BYTES = 1 << 18
 CHUNK_BYTES = 1 << 13
 RECORDS_PER_ARCHIVE = 1_000
+# Archives zipped record by record are read in pieces of this size, so that no record copies all that follow it.
+UNZIP_BYTES = 1 << 14
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = ("id string, type string, url string, digest string, refers_to string, segment int, origin string, total bigint, block binary")
 
@@ -81,11 +83,15 @@ def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00
 def parse_archive(data: bytes) -> Iterator[dict[str, object]]:
     """The records of one archive, plain or gzipped as a whole or record by record."""
     if data[:2] == b"\x1f\x8b":
-        parts = []
-        while data:
+        parts, at = [], 0
+        while at < len(data):
             unzip = zlib.decompressobj(31)
-            parts.append(unzip.decompress(data))
-            data = unzip.unused_data.lstrip(b"\0")
+            while at < len(data) and not unzip.eof:
+                piece = data[at:at + UNZIP_BYTES]
+                parts.append(unzip.decompress(piece))
+                at += len(piece) - len(unzip.unused_data)
+            while data[at:at + 1] == b"\0":
+                at += 1
         data = b"".join(parts)
     at = 0
     while (start := data.find(b"WARC/", at)) >= 0:
@@ -118,10 +124,18 @@ def payload_of(block: bytes) -> bytes | None:
         at += 2
 
 
+def record_payload(kind: str | None, block: bytes | None) -> bytes | None:
+    """The body of an HTTP response, nothing for a revisit, and the whole block of any other record."""
+    if block is None or kind == "revisit":
+        return None
+    return payload_of(block) if kind == "response" and block.startswith(b"HTTP/") else block
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per record in the archives under ``path``: ``id, type, url, digest, refers_to, payload``.
 
-    Segmented records come back whole. Their payload is null if a segment is missing or the lengths do not
+    All files in the folder and the folders below it are read, but none whose name starts with ``_`` or ``.``. The payload
+    of an HTTP response is its body, that of other records their whole block. Segmented records come back whole. Their payload is null if a segment is missing or the lengths do not
     add up, as it is where chunked framing is broken, and for revisits. A segmented record that occurs several times under
     one identifier comes back as often. An archive is read by one task, so archives should stay below some hundred megabytes.
     """
@@ -132,7 +146,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 rows, held = [], 0
                 for record in parse_archive(content.as_py()):
                     if record["segment"] is None:
-                        record["block"] = payload_of(record["block"]) if record["type"] == "response" else None
+                        record["block"] = record_payload(record["type"], record["block"])
                     rows.append(record)
                     held += len(record["block"] or b"")
                     if held > 1 << 24:
@@ -142,13 +156,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bodies = [None if b is None else payload_of(b) for b in batch.column("block").to_pylist()]
+            bodies = list(map(record_payload, batch.column("type").to_pylist(), batch.column("block").to_pylist()))
             yield batch.set_column(batch.schema.get_field_index("block"), "block", pa.array(bodies, pa.binary()))
 
     text, number = pa.string(), pa.int32()
     layout = pa.schema([("id", text), ("type", text), ("url", text), ("digest", text), ("refers_to", text), ("segment", number), ("origin", text),
                         ("total", pa.int64()), ("block", pa.binary())])
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("content")
     records = files.mapInArrow(parse, RECORDS)
     single = records.where("segment IS NULL").select("id", "type", "url", "digest", "refers_to", F.col("block").alias("payload"))
     first = lambda field: F.max(F.when(F.col("segment") == 1, F.col(field))).alias(field)

@@ -40,6 +40,21 @@ def test_incomplete_records_have_no_payload(spark, tmp_path, monkeypatch):
     assert [r.payload for r in read_archives(spark, str(folder)).collect()] == [b"a" * 500]
 
 
+def test_archives_of_any_name_and_records_of_any_type(spark, tmp_path):
+    note = b"a: b\r\n\r\nc"
+    record = lambda kind, block, **more: web_archive._record({"WARC-Type": kind, "WARC-Record-ID": f"<{kind}>", **more}, block) + b"\r\n\r\n"
+    records = [record(kind, note) for kind in ("warcinfo", "resource", "metadata")] + [
+        record("response", b"HTTP/1.1 200 OK\r\n\r\nbody"), record("revisit", b"HTTP/1.1 200 OK\r\n\r\n"),
+        record("conversion", note[:6], **{"WARC-Segment-Number": 1}),
+        record("continuation", note[6:], **{"WARC-Segment-Number": 2, "WARC-Segment-Origin-ID": "<conversion>", "WARC-Segment-Total-Length": len(note)})]
+    (tmp_path / "2000").mkdir()
+    (tmp_path / "2000" / "CC-MAIN-1.warc.gz").write_bytes(b"".join(map(gzip.compress, records[:3])) + b"\0\0")
+    (tmp_path / "crawl.warc").write_bytes(b"".join(records[3:]))
+    (tmp_path / "_SUCCESS").write_bytes(b"")
+    assert {r.id: r.payload for r in read_archives(spark, str(tmp_path)).collect()} == {
+        "warcinfo": note, "resource": note, "metadata": note, "conversion": note, "response": b"body", "revisit": None}
+
+
 def test_framing():
     head = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: gzip, Chunked\r\n\r\n"
     assert payload_of(head + b"3;x=y\r\nabc\r\nA\r\n0123456789\r\n0\r\n\r\n") == b"abc0123456789"
