@@ -15,6 +15,15 @@ from ..session import materialize
 SCHEMA = "properties map<string, struct<type: string, enum: array<string>>>, required array<string>, additionalProperties boolean"
 
 
+# The calls under one identifier, in order of turn, each with the results given from its turn until the next one's.
+# Results without a turn go to the first call. Results without a call make one row that is not ``made``.
+USES = """inline(transform(coalesce(uses, array(null)), (c, n) -> named_struct(
+    'number', n, 'made', c IS NOT NULL, 'turn', c.turn, 'tool', c.tool, 'arguments', c.arguments, 'after', c.after, 'shared', size(uses) > 1,
+    'unclear', size(uses) > 1 AND exists(answers, r -> r.turn IS NULL),
+    'replies', filter(answers, r -> CASE WHEN r.turn IS NULL THEN n = 0 ELSE (n = 0 OR coalesce(c.turn <= r.turn, true))
+        AND (n + 1 >= coalesce(size(uses), 1) OR NOT coalesce(get(uses, n + 1).turn <= r.turn, true)) END))))"""
+
+
 def _problems() -> Column:
     """What is wrong with the arguments ``args`` (variant) under the parameter schema ``s``, as a list."""
     return F.expr("""
@@ -64,15 +73,29 @@ def call_depths(calls: DataFrame) -> DataFrame:
         "chat", "id", F.when(loop, F.col("own")).otherwise(F.col("at")).alias("at"), F.when(loop, 0).otherwise(F.col("depth")).alias("depth"), loop.alias("loop"))
 
 
+def _with_keys(made: DataFrame) -> DataFrame:
+    """Add ``key``, which no two calls of a chat share, and ``up``, the key of the call that ``after`` names: of several
+    under that identifier the latest one so far."""
+    key = lambda number, name: F.concat(number.cast("string"), F.lit(":"), F.col(name))
+    shared = made.where("shared")
+    if shared.isEmpty():
+        return made.withColumns({"key": key(F.col("number"), "id"), "up": key(F.lit(0), "after")})
+    turns = shared.groupBy("chat", F.col("id").alias("after")).agg(F.collect_list(F.struct("turn", "number")).alias("turns"))
+    latest = F.expr("""coalesce(array_max(transform(filter(turns, u -> coalesce(u.turn <= turn, true)
+        AND (NOT after <=> id OR u.number < number)), u -> u.number)), 0)""")
+    return made.join(turns, ["chat", "after"], "left").withColumns({"key": key(F.col("number"), "id"), "up": key(latest, "after")}).drop("turns")
+
+
 def chat_messages(messages: DataFrame, calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
     """One row per message, tool call and tool result: ``chat, at, depth, call_id, part, json, problems``.
 
     Inputs: ``messages`` (chat, turn, role, text), ``calls`` (chat, turn, id, tool, arguments, after), ``results``
-    (chat, id, content) and ``tools`` (tool, schema: the JSON schema of its arguments). Sorted by ``chat, at, depth, call_id, part``
+    (chat, id, content, and turn if known) and ``tools`` (tool, schema: the JSON schema of its arguments). Sorted by ``chat, at, depth, call_id, part``
     a chat reads in order: within a turn first the message (part 0), then calls (1), each followed by its result (2).
 
-    Calls and results that repeat an identifier count once: the earliest call, the smallest result text. Calls without a result,
-    results without a call, calls in a loop and arguments that break the schema stay, with ``problems`` naming the fault; arguments that are not
+    Calls and results that are equal in all fields count once. Different calls may share an identifier: a result belongs to the
+    latest of them up to its turn. Results without a turn then follow the first call, and ``problems`` says so. Calls without a result or
+    with several, results without a call, calls in a loop and arguments that break the schema stay, with ``problems`` naming the fault; arguments that are not
     JSON are written as a string. Null texts are written as empty, null roles as ``user``. Calls and results
     without an identifier link with nothing.
     """
@@ -82,28 +105,32 @@ def chat_messages(messages: DataFrame, calls: DataFrame, results: DataFrame, too
                            F.to_json(F.struct(text("text"), F.coalesce("role", F.lit("user")).alias("role"))).alias("json"), none.alias("problems"))
 
     fields = F.struct("turn", "tool", "arguments", "after")
-    nameless = calls.where("id IS NULL").select("chat", "id", fields.alias("call"))
-    once = calls.where("id IS NOT NULL").groupBy("chat", "id").agg(F.min(fields).alias("call")).unionByName(nameless)
+    turn = F.col("turn") if "turn" in results.columns else F.lit(None)
+    reply = F.struct(turn.cast("bigint").alias("turn"), text("content"))
+    each = lambda rows, value, name: rows.where("id IS NOT NULL").groupBy("chat", "id").agg(F.array_sort(F.array_distinct(F.collect_set(value))).alias(name))
+    linked = each(calls, fields, "uses").join(each(results, reply, "answers"), ["chat", "id"], "full")
+    nameless = calls.where("id IS NULL").select("chat", "id", F.array(fields).alias("uses"), F.lit(None).alias("answers")).unionByName(
+        results.where("id IS NULL").select("chat", "id", F.lit(None).alias("uses"), F.array(reply).alias("answers")))
+    found = materialize(linked.unionByName(nameless).selectExpr("chat", "id", USES), "calls")
+    made = _with_keys(found.where("made"))
     known = tools.groupBy("tool").agg(F.min("schema").alias("schema")).withColumn("tool_known", F.lit(True))
-    made = materialize(once.select("chat", "id", "call.*"), "calls")
-    answers = results.where("id IS NOT NULL").groupBy("chat", "id").agg(F.min(F.coalesce("content", F.lit(""))).alias("content"))
-    placed = call_depths(made.where("id IS NOT NULL").withColumnRenamed("turn", "at"))
-    checked = (made.join(placed, ["chat", "id"], "left").join(known, "tool", "left").join(answers, ["chat", "id"], "left")
+    placed = call_depths(made.where("id IS NOT NULL").select("chat", F.col("key").alias("id"), F.col("turn").alias("at"), F.col("up").alias("after")))
+    checked = (made.join(placed.withColumnRenamed("id", "key"), ["chat", "key"], "left").join(known, "tool", "left")
                .withColumn("args", F.try_parse_json("arguments")).withColumn("given", F.expr("try_variant_get(args, '$', 'map<string, variant>')"))
                .withColumn("s", F.from_json("schema", SCHEMA)))
-    faults = F.concat(_problems(), F.when(F.col("content").isNull(), F.array(F.lit("no result"))).otherwise(none),
+    faults = F.concat(_problems(), F.when(F.coalesce(F.size("replies"), F.lit(0)) < 1, F.array(F.lit("no result")))
+                      .when(F.size("replies") > 1, F.array(F.lit("several results"))).otherwise(none),
+                      F.when(F.col("unclear"), F.array(F.lit("identifier used again"))).otherwise(none),
                       F.when(F.col("loop"), F.array(F.lit("builds on itself"))).otherwise(none))
     as_text = F.expr("variant_get(parse_json(to_json(named_struct('text', arguments))), '$.text', 'variant')")
     arguments = F.coalesce("args", as_text)
     call_json = F.to_json(F.struct(F.struct(arguments.alias("arguments"), "id", F.col("tool").alias("name")).alias("call"), F.lit("assistant").alias("role")))
     place = [F.coalesce("at", "turn").alias("at"), F.coalesce("depth", F.lit(0)).alias("depth"), F.col("id").alias("call_id")]
-    result_json = lambda: F.to_json(F.struct(F.col("content"), F.lit("tool").alias("role"), F.col("id").alias("tool_call_id")))
-    linked = checked.select("chat", *place, F.explode(F.array(
-        F.struct(F.lit(1).alias("part"), call_json.alias("json"), faults.alias("problems")),
-        F.struct(F.lit(2).alias("part"), F.when(F.col("content").isNotNull(), result_json()).alias("json"), none.alias("problems")))).alias("m")
-    ).select("chat", "at", "depth", "call_id", "m.*").where("json IS NOT NULL")
-    strays = results.where("id IS NULL").select("chat", "id", F.coalesce("content", F.lit("")).alias("content")).unionByName(
-        answers.join(made.select("chat", "id"), ["chat", "id"], "left_anti"))
-    lost = strays.select("chat", F.lit(None).cast("bigint").alias("at"), F.lit(0).alias("depth"), F.col("id").alias("call_id"), F.lit(2).alias("part"),
-                         result_json().alias("json"), F.array(F.lit("no call")).alias("problems"))
-    return said.unionByName(linked).unionByName(lost)
+    replies = lambda problems: F.transform(F.coalesce("replies", F.array()), lambda r: F.struct(
+        F.lit(2).alias("part"), F.to_json(F.struct(r["content"].alias("content"), F.lit("tool").alias("role"), F.col("id").alias("tool_call_id"))).alias("json"),
+        problems.alias("problems")))
+    call = F.array(F.struct(F.lit(1).alias("part"), call_json.alias("json"), faults.alias("problems")))
+    answered = checked.select("chat", *place, F.explode(F.concat(call, replies(none))).alias("m")).select("chat", "at", "depth", "call_id", "m.*")
+    lost = found.where("NOT made").select("chat", F.lit(None).cast("bigint").alias("at"), F.lit(0).alias("depth"), F.col("id").alias("call_id"),
+                                          F.inline(replies(F.array(F.lit("no call")))))
+    return said.unionByName(answered).unionByName(lost)

@@ -53,5 +53,18 @@ def test_repeated_missing_and_empty(spark):
     calls = [(1, 2, "a", "free", "{}", None), (1, 1, "a", "free", "{}", None), (1, 1, None, "other", "{}", None)]
     rows = run(spark, calls=calls, results=[(1, "a", "r"), (1, "a", "r"), (1, None, None), (1, "q", "s")])
     assert [(r["at"], r.call_id, r.part, r.problems) for r in rows] == [
-        (1, None, 1, ["unknown tool", "no result"]), (1, "a", 1, []), (1, "a", 2, []), (None, None, 2, ["no call"]), (None, "q", 2, ["no call"])]
+        (1, None, 1, ["unknown tool", "no result"]), (1, "a", 1, ["identifier used again"]), (1, "a", 2, []),
+        (2, "a", 1, ["no result", "identifier used again"]), (None, None, 2, ["no call"]), (None, "q", 2, ["no call"])]
     assert run(spark) == []
+
+
+def test_identifiers_used_again_in_later_turns(spark):
+    calls = [(1, n, "call_0", "free", f'{{"n":{n}}}', "call_0" if n == 5 else None) for n in (1, 3, 3, 5)]
+    rows = run(spark, calls=calls, results=[(1, "call_0", "x"), (1, "call_0", "y")])
+    assert [(r["at"], r.part) for r in rows] == [(1, 1), (1, 2), (1, 2), (3, 1), (5, 1)]
+    assert [r.problems for r in rows if r.part == 1] == [["several results", "identifier used again"]] + [["no result", "identifier used again"]] * 2
+    given = spark.createDataFrame([(1, "call_0", f"r{n}", n) for n in (5, 1, 4)], RESULTS + ", turn bigint")
+    tools = spark.createDataFrame([("free", None)], TOOLS)
+    found = chat_messages(spark.createDataFrame([], MESSAGES), spark.createDataFrame(calls, CALLS), given, tools).orderBy("at", "depth", "part").collect()
+    assert [json.loads(r.json).get("content") for r in found] == [None, "r1", None, "r4", None, "r5"]
+    assert [r.depth for r in found] == [0, 0, 0, 0, 1, 1] and not any(r.problems for r in found)
