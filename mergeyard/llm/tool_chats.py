@@ -11,8 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .argument_schemas import argument_faults
 
-SCHEMA = "properties map<string, struct<type: string, enum: array<string>>>, required array<string>, additionalProperties boolean"
+# Flat schemas, which most tools have, are checked in place. A schema that says more than this is checked level by level.
+SCHEMA = ("type string, description string, properties map<string, struct<type: string, description: string, enum: array<string>>>, "
+          "required array<string>, additionalProperties boolean")
+FLAT = f"to_json(try_parse_json(to_json(from_json(schema, '{SCHEMA}')))) = to_json(try_parse_json(schema)) AND coalesce(from_json(schema, '{SCHEMA}').type, 'object') = 'object'"
 
 
 # The calls under one identifier, in order of turn, each with the results given from its turn until the next one's.
@@ -29,6 +33,7 @@ def _problems() -> Column:
     return F.expr("""
         CASE WHEN tool_known IS NULL THEN array('unknown tool')
              WHEN args IS NULL OR given IS NULL THEN array('arguments are not a JSON object')
+             WHEN deep THEN coalesce(faults, array())
              WHEN s IS NULL THEN array()
              ELSE array_sort(concat(
                 transform(filter(array_distinct(coalesce(s.required, array())), k -> NOT map_contains_key(given, k)), k -> concat('missing: ', k)),
@@ -113,7 +118,14 @@ def chat_messages(messages: DataFrame, calls: DataFrame, results: DataFrame, too
         results.where("id IS NULL").select("chat", "id", F.lit(None).alias("uses"), F.array(reply).alias("answers")))
     found = materialize(linked.unionByName(nameless).selectExpr("chat", "id", USES), "calls")
     made = _with_keys(found.where("made"))
-    known = tools.groupBy("tool").agg(F.min("schema").alias("schema")).withColumn("tool_known", F.lit(True))
+    known = tools.groupBy("tool").agg(F.min("schema").alias("schema")).withColumns(
+        {"tool_known": F.lit(True), "deep": F.expr(f"try_parse_json(schema) IS NOT NULL AND NOT coalesce({FLAT}, false)")})
+    deep = known.where("deep").select("tool", "schema")
+    if deep.isEmpty():
+        made = made.withColumn("faults", none)
+    else:
+        objects = made.join(deep, "tool").where("try_variant_get(try_parse_json(arguments), '$', 'map<string, variant>') IS NOT NULL")
+        made = made.join(argument_faults(objects.select("tool", "arguments", "schema")), ["tool", "arguments"], "left")
     placed = call_depths(made.where("id IS NOT NULL").select("chat", F.col("key").alias("id"), F.col("turn").alias("at"), F.col("up").alias("after")))
     checked = (made.join(placed.withColumnRenamed("id", "key"), ["chat", "key"], "left").join(known, "tool", "left")
                .withColumn("args", F.try_parse_json("arguments")).withColumn("given", F.expr("try_variant_get(args, '$', 'map<string, variant>')"))

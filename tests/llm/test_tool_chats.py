@@ -68,3 +68,18 @@ def test_identifiers_used_again_in_later_turns(spark):
     found = chat_messages(spark.createDataFrame([], MESSAGES), spark.createDataFrame(calls, CALLS), given, tools).orderBy("at", "depth", "part").collect()
     assert [json.loads(r.json).get("content") for r in found] == [None, "r1", None, "r4", None, "r5"]
     assert [r.depth for r in found] == [0, 0, 0, 0, 1, 1] and not any(r.problems for r in found)
+
+
+def test_nested_arguments_are_checked(spark):
+    place = {"type": "object", "properties": {"city": {"type": "string", "minLength": 2}, "at": {"type": "array", "items": {"type": "number", "maximum": 90}}},
+             "required": ["city"], "additionalProperties": False}
+    schema = {"type": "object", "properties": {"to": place, "n": {"type": ["integer", "null"], "enum": [1, 2, None]}, "code": {"pattern": "^a"}}}
+    given = {"a": ('{"to":{"city":"Ulm","at":[1,2.5]},"n":null}', []), "b": ('{"n":3}', ["not allowed: n"]),
+             "c": ('{"to":{"at":[1,"x",91],"z":1},"n":"1"}',
+                   ["breaks maximum: to.at[2]", "missing: to.city", "not a parameter: to.z", "not allowed: n", "wrong type: n", "wrong type: to.at[1]"]),
+             "d": ('{"to":{"city":"U"},"code":"b"}', ["breaks minLength: to.city", "not checked: pattern of code"]),
+             "e": ("[1]", ["arguments are not a JSON object"])}
+    frame = lambda rows, columns: spark.createDataFrame(rows, columns)
+    rows = chat_messages(frame([], MESSAGES), frame([(1, 0, i, "go", text, None) for i, (text, _) in given.items()], CALLS),
+                         frame([(1, i, "r") for i in given], RESULTS), frame([("go", json.dumps(schema))], TOOLS)).where("part = 1").collect()
+    assert {r.call_id: r.problems for r in rows} == {i: p for i, (_, p) in given.items()}
