@@ -12,6 +12,7 @@ from .byte_pairs import digest_round_trip
 from .close_vectors import near_duplicate_vectors
 from .html_text import with_page_text
 from .language import learn_languages, with_language
+from .license_scan import scan_licenses
 from .mixing import mixed_counts
 from .multi_index import nearest
 from .quality import learn_quality, quality_features, scored
@@ -60,6 +61,13 @@ def document_quality(spark: SparkSession, path: str) -> DataFrame:
     return scored(features, learn_quality(features))
 
 
+def license_labels(spark: SparkSession, path: str) -> DataFrame:
+    """The licenses that every document names or quotes, and where it names them."""
+    found = scan_licenses(_table(spark, path, "documents"))
+    return found.select("doc_id", "n_words", F.col("n_places").alias("n_base"), "first_word", "last_word",
+                        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
+
+
 def page_layout_text(spark: SparkSession, path: str) -> DataFrame:
     """The visible text of every web page, laid out in blocks, lists and columns."""
     return with_page_text(_table(spark, path, "pages"))
