@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .ranking import numbered
 
 WIDTH = 8
 DIGEST_BYTES = 32
@@ -62,8 +63,8 @@ def build_manifest(leaves: DataFrame) -> Manifest | None:
     """
     stored = materialize(leaves.select("key", "group", F.unhex("leaf").alias("leaf"), F.unhex("found").alias("found"),
                                        F.monotonically_increasing_id().alias("tie")), "leaves")
-    ranked = _numbered(stored, ["group"], ["key", "leaf", "tie"])
-    groups = materialize(_numbered(ranked.groupBy("group").agg(F.count("*").alias("size")), [], ["group"])
+    ranked = numbered(stored, ["group"], ["key", "leaf", "tie"])
+    groups = materialize(numbered(ranked.groupBy("group").agg(F.count("*").alias("size")), [], ["group"])
                          .select(F.col("group").alias("name"), "size", F.col("at").alias("tree")), "groups")
     trees, largest = groups.agg(F.count("*"), F.max("size")).first()
     if not trees:
@@ -120,22 +121,6 @@ def _linked(level: int, trees: int) -> list[Column]:
             (F.when(more, run).otherwise(tree) % WIDTH).cast("int").alias("place"), F.col("size")]
 
 
-def _numbered(rows: DataFrame, by: list[str], order: list[str]) -> DataFrame:
-    """Add ``at``, each row's place from 0 within its ``by``. Rows are sorted over all tasks, so no task needs to hold
-    a whole group; only one count per task and group is summed up in order."""
-    sort = [F.col(c).asc_nulls_first() for c in [*by, *order]]
-    cut = rows.repartitionByRange(*sort).sortWithinPartitions(*sort)
-    cut = materialize(cut.select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("line")), "sorted")
-    parts = cut.groupBy("part", *by).agg(F.min("line").alias("from"), F.count("*").alias("lines"))
-    before = Window.partitionBy(*by).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = materialize(parts.select(F.col("part").alias("_part"), *[F.col(c).alias(f"_{c}") for c in by],
-                                      (F.coalesce(F.sum("lines").over(before), F.lit(0)) - F.col("from")).alias("shift")), "starts")
-    match = F.col("part") == F.col("_part")
-    for c in by:
-        match &= F.col(c).eqNullSafe(F.col(f"_{c}"))
-    return cut.join(starts, match).select(*rows.columns, (F.col("line") + F.col("shift")).alias("at"))
-
-
 def _of(number: Column | str) -> Column:
     """The run that a place belongs to."""
     return F.floor((F.col(number) if isinstance(number, str) else number) / WIDTH)
