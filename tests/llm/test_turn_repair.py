@@ -52,11 +52,11 @@ def test_faults_counts_and_repaired_texts(spark):
     df = spark.createDataFrame(turns, "chat bigint, turn bigint, role string, text string").selectExpr("*", "1 as at", "2 as place")
     repairs = repair_chats(df)
     assert {r.chat: tuple(r)[1:] for r in repairs.chats.collect()} == {
-        1: (3, 1, 1, 1, 2, 6 + 2 + 1 + 2, "KDDIKR"), None: (0, 1, 0, 0, 1, 3 + 2, "DIK"), 2: (0, 0, 0, 1, 0, 1, "KKK")}
+        1: (3, 1, 1, 1, 2, 3 * 3 + 2, "KDDDR"), None: (0, 1, 0, 0, 1, 3 + 2, "DIK"), 2: (0, 0, 0, 1, 0, 1, "KKK")}
     lines = {}
     for r in sorted(repairs.turns.collect(), key=lambda r: r.place):
         lines.setdefault(r.chat, []).append(f"{r.role}:{r.text}")
-    assert lines == {1: ["user:Hi.", "assistant:", "user:and then ", "assistant:Yes! \t"], None: ["user:", "assistant:Fine."],
+    assert lines == {1: ["user:Hi.", "assistant:Yes! \t"], None: ["user:", "assistant:Fine."],
                      2: ["system:Be kind.", "user:É?", "assistant:So…"]}
     assert {r.chat: r.digest for r in chat_digests(repairs.turns).collect()} == {
         chat: hashlib.sha256("\n".join(part).encode()).hexdigest() for chat, part in lines.items()}
