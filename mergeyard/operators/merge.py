@@ -11,12 +11,16 @@ listed master alone, so the whole sequence reduces to set operations:
 * its columns are the listed header followed by each column at its first appearance;
 * per-file statistics come from a ``lag`` over each key's versions and running sums per master.
 
+Where feeds with different key columns share a master, its uploads are cut into runs of one key column each
+(``operators.shared_masters``); every run starts from the rows that the one before it left.
+
 Rows move between tasks only in shuffles keyed by ``(bucket, master_key, key_value)``; a hot key
 is first reduced to one row per file on the map side, so no task ever holds a key's records.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -102,6 +106,21 @@ class MergeRun:
     base_headers: DataFrame | None = None  # bucket, master_key, header
     base_sizes: DataFrame | None = None  # bucket, master_key, base_size
     settled: DataFrame | None = None  # the surviving rows, once they are stored
+    # The runs around this one, for masters whose uploads go on with another key column.
+    before: MergeRun | None = None
+    later: MergeRun | None = None
+    statistics: DataFrame | None = None  # this run's own, once they are stored
+
+    def phases(self) -> list[MergeRun]:
+        """This run and those that follow it."""
+        return [self, *(self.later.phases() if self.later else [])]
+
+    def _in_the_end(self, of: Callable[[MergeRun], DataFrame]) -> DataFrame:
+        """What ``of`` gives for every master in the last run that merges into it."""
+        if self.later is None:
+            return of(self)
+        ended = of(self).join(self.later.files.where("file_seq = 0").select(*MASTER), MASTER, "left_anti")
+        return ended.unionByName(self.later._in_the_end(of))
 
     # -- columns ----------------------------------------------------------------------------
 
@@ -131,6 +150,10 @@ class MergeRun:
 
     def master_columns(self) -> DataFrame:
         """Final ordered column list per master (small: one row per master)."""
+        return self._in_the_end(MergeRun.own_columns)
+
+    def own_columns(self) -> DataFrame:
+        """Ordered column list per master when this run ends."""
         firsts = self.column_firsts()
         return firsts.groupBy(*MASTER).agg(
             F.sort_array(F.collect_list(F.struct("first_file_seq", "header_position", "column_name"))).alias("c")
@@ -139,7 +162,11 @@ class MergeRun:
     # -- rows ---------------------------------------------------------------------------------
 
     def final_rows(self) -> DataFrame:
-        """Surviving row per master and key value: the last by (file_seq, record_no)."""
+        """Surviving row per master and key value: the last in merge order."""
+        return self._in_the_end(MergeRun.own_rows)
+
+    def own_rows(self) -> DataFrame:
+        """The rows that survive this run."""
         if self.settled is not None:
             return self.settled
         w = Window.partitionBy(*MASTER, "key_value").orderBy(F.col("ord").desc())
@@ -161,27 +188,30 @@ class MergeRun:
 
     # -- text ---------------------------------------------------------------------------------
 
-    def master_text(self, block_bits: int = 16) -> DataFrame:
-        """The final masters as written records: header first, then rows in merge order.
+    def numbered_rows(self, block_bits: int = 16) -> DataFrame:
+        """The final rows with ``fields``, ``columns`` and ``row_no``, their place in the master from 1.
 
-        Rows are numbered without a per-master window: survivors are counted per
-        (master, file, block of 2**block_bits records), offsets come from a running sum over that
-        small table, and only a block is ranked in one task.
+        Rows are numbered without a per-master window: survivors are counted per master and block of
+        2**block_bits records of a file, offsets come from a running sum over that small table, and only a
+        block is ranked in one task.
         """
-        columns = self.master_columns()
-        rows = self.with_fields(self.final_rows(), columns)
-        rows = rows.withColumn("_blk", F.shiftright(F.col("record_no"), block_bits))
-        counts = rows.groupBy(*MASTER, "file_seq", "_blk").agg(F.count(F.lit(1)).alias("_n"))
-        wm = Window.partitionBy(*MASTER).orderBy("file_seq", "_blk").rowsBetween(Window.unboundedPreceding, -1)
+        rows = self.with_fields(self.final_rows(), self.master_columns())
+        rows = rows.withColumn("_blk", F.shiftright(F.col("ord"), block_bits))
+        counts = rows.groupBy(*MASTER, "_blk").agg(F.count(F.lit(1)).alias("_n"))
+        wm = Window.partitionBy(*MASTER).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
         offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(wm), F.lit(0))).drop("_n")
-        wb = Window.partitionBy(*MASTER, "file_seq", "_blk").orderBy("record_no")
+        wb = Window.partitionBy(*MASTER, "_blk").orderBy("ord")
+        return rows.join(offsets, [*MASTER, "_blk"]).withColumn("row_no", (F.col("_off") + F.row_number().over(wb)).cast("bigint"))
+
+    def master_text(self, block_bits: int = 16) -> DataFrame:
+        """The final masters as written records: header first, then rows in merge order."""
+        columns = self.master_columns()
         dialect = self.files.where("file_seq = 0").select(*MASTER, "delimiter", "qualifier")
         body = (
-            rows.join(offsets, [*MASTER, "file_seq", "_blk"])
-            .withColumn("out_no", F.col("_off") + F.row_number().over(wb))
+            self.numbered_rows(block_bits)
             .select(
                 *MASTER,
-                F.col("out_no").cast("bigint").alias("record_no"),
+                F.col("row_no").alias("record_no"),
                 encode_record(
                     F.transform("columns", lambda c: F.col("fields")[c]), F.col("delimiter"), F.col("qualifier")
                 ).alias("record_text"),
@@ -205,8 +235,7 @@ class MergeRun:
             .groupBy(*MASTER, "key_value", "file_seq")
             .agg(
                 F.count(F.lit(1)).alias("cnt"),
-                F.max_by("_vb", "record_no").alias("vbytes"),
-                F.max("record_no").alias("last_record_no"),
+                F.max_by("_vb", "ord").alias("vbytes"),
             )
         )
         w = Window.partitionBy(*MASTER, "key_value").orderBy("file_seq")
@@ -215,12 +244,17 @@ class MergeRun:
             F.lag("file_seq").over(w).alias("prev_file_seq"),
             F.lag("cnt").over(w).alias("prev_cnt"),
             F.lag("vbytes").over(w).alias("prev_vbytes"),
-            F.lag("last_record_no").over(w).alias("prev_record_no"),
         )
 
     def file_statistics(self) -> DataFrame:
         """The fifteen merge statistics of every applied file, each against the master as the
         earlier files left it (file 0, the listed master, gets no row)."""
+        if self.later is None:
+            return self._own_statistics()
+        self.statistics = self.statistics or materialize(self._own_statistics(), "statistics")
+        return self.statistics.unionByName(self.later.file_statistics())
+
+    def _own_statistics(self) -> DataFrame:
         kv = self.key_versions()
         per_file = (
             kv.where("file_seq > 0")
@@ -296,8 +330,11 @@ class MergeRun:
         listed_size = F.coalesce(F.col("f_size"), F.lit(0))
         m_sizes = t.where(F.col("file_seq") == 0).select(*MASTER, listed_size.alias("m_size"))
         t = t.join(m_sizes, MASTER, "left")
-        if self.base_sizes is not None:
-            t = t.join(self.base_sizes, MASTER, "left").withColumn(
+        base_sizes = self.base_sizes
+        if self.before is not None:
+            base_sizes = self.before.statistics.groupBy(*MASTER).agg(F.max_by("mstr_new_file_size", "file_seq").alias("base_size"))
+        if base_sizes is not None:
+            t = t.join(base_sizes, MASTER, "left").withColumn(
                 "m_size", F.coalesce(F.col("base_size"), F.col("m_size"))).drop("base_size")
         first = F.col("file_seq") == 1
         stats = t.where("file_seq > 0").select(
@@ -340,8 +377,13 @@ def key_changes(run: MergeRun) -> DataFrame:
     The old row is the key's previous version (the last row of the latest earlier file holding
     the key); both rows are read through their own file's header, so a missing column is null.
     """
+    own = _own_key_changes(run)
+    return own if run.later is None else own.unionByName(key_changes(run.later))
+
+
+def _own_key_changes(run: MergeRun) -> DataFrame:
     per = run.stack.groupBy(*MASTER, "key_value", "file_seq").agg(
-        F.max_by(F.struct("values", "object_id"), "record_no").alias("last")
+        F.max_by(F.struct("values", "object_id"), "ord").alias("last")
     )
     w = Window.partitionBy(*MASTER, "key_value").orderBy("file_seq")
     per = per.select("*", F.lag("last").over(w).alias("prev"), F.lag("file_seq").over(w).alias("prev_file_seq"))

@@ -15,11 +15,11 @@ from ..operators.merge import (
     STATUS_SUCCESS,
     STATUS_UNROUTED,
     MergeRun,
-    build_run,
     upload_status,
 )
 from ..operators.notices import parse_notices
 from ..operators.routing import Registry, route_frame
+from ..operators.shared_masters import merge_in_order, statuses_in_order
 from ..session import materialize
 from ..sources.store import TABLES, Store, load_store
 
@@ -93,7 +93,7 @@ class Context:
             .when(F.col("feed_name").isNull(), F.lit(STATUS_UNROUTED))
             .otherwise(F.col("status"))
         )
-        out = materialize(decided.withColumn("status", status))
+        out = statuses_in_order(self.catalog, materialize(decided.withColumn("status", status)))
         self._cache[ignore_masters] = out
         return out
 
@@ -110,6 +110,6 @@ class Context:
             "bucket", "master_key", "primary_key", "upload_id", "delivery_seq",
             F.col("received_at").alias("order_a"), F.col("delivery_seq").alias("order_b"),
         )
-        run = build_run(self.catalog, applied, ignore_masters=ignore_masters, infer_key_types=infer_key_types)
+        run = merge_in_order(self.catalog, applied, ignore_masters=ignore_masters, infer_key_types=infer_key_types)
         self._cache[key] = run
         return run

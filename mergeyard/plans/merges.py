@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from ..operators.merge import MASTER, STATUS_SUCCESS, MergeRun, build_run, single_statistics, upload_status
 from ..operators.routing import route_frame, strip_prefix
+from ..operators.shared_masters import merge_in_order, statuses_in_order
 from ..session import fresh_dir, materialize
 from ..sources.files import publish_masters
+from ..sources.store import Store
 from .context import Context
 
 STAT_COLUMNS = [
@@ -33,7 +35,8 @@ def _names(df: DataFrame) -> DataFrame:
 def _published(spark: SparkSession, run: MergeRun, out: str | None) -> MergeRun:
     """Write the run's masters as delimited text in their feed's dialect, as a new version under ``out``
     (a fresh work folder if none is given). The surviving rows are stored once for this and for the result."""
-    run.settled = run.settled or materialize(run.final_rows(), "master-rows")
+    for phase in run.phases():
+        phase.settled = phase.settled or materialize(phase.own_rows(), "master-rows")
     publish_masters(run.master_text(), out or fresh_dir(spark, "masters"), time.time_ns())
     return run
 
@@ -99,12 +102,20 @@ def backfill_masters_from_listing(spark: SparkSession, path: str, out: str | Non
         "bucket", "object_key", "feed_name", "master_key", "primary_key", "modified_at",
         F.col("object_id").alias("listed_id"),
     )
-    decided = upload_status(ctx.catalog, uploads).where(F.col("status") == STATUS_SUCCESS)
-    applied = decided.select(
+    decided = statuses_in_order(ctx.catalog, materialize(upload_status(ctx.catalog, uploads), "statuses"), ["modified_at", "listed_id"])
+    applied = decided.where(F.col("status") == STATUS_SUCCESS).select(
         "bucket", "master_key", "primary_key", "upload_id", F.lit(None).cast("bigint").alias("delivery_seq"),
         F.col("modified_at").alias("order_a"), F.col("upload_id").alias("order_b"),
     )
-    return _published(spark, build_run(ctx.catalog, applied), out).final_masters()
+    return _published(spark, merge_in_order(ctx.catalog, applied), out).final_masters()
+
+
+def merged_master_rows(store: Store, out: str | None = None) -> DataFrame:
+    """Apply every announced upload of ``store`` in receipt order, each by its own feed's key column, write every
+    changed master, and return its rows in master order: row_no from 1, and ``fields``."""
+    spark = store.objects.sparkSession
+    run = _published(spark, Context(spark=spark, store=store).announced_run(), out)
+    return run.numbered_rows().select(*MASTER, "row_no", "fields")
 
 
 def write_master_text(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:

@@ -193,7 +193,7 @@ class Model:
                 outcomes[seq] = ("Unrouted", b, k, None, None)
                 continue
             mk, pk = r["master_key"], r["primary_key"]
-            d, q = r["delimiter"], r["qualifier"]
+            d, q, _ = self.master_dialect(mk)
             key = (b, mk)
             if key not in masters:
                 listed = None if ignore_masters else self.by_key.get(key)
@@ -204,6 +204,8 @@ class Model:
                     masters[key] = dict(cols=mp.header, rows=[(row.get(pk), row) for _, row in mp.rows],
                                         listed=listed, merged=False, ok=mp.ok, d=d, q=q)
             m = masters[key]
+            if m["listed"] is None and not m["merged"]:
+                m["cols"] = [pk]
             up = self.by_key.get((b, k))
             if up is None:
                 st = "User file not found"
@@ -220,7 +222,7 @@ class Model:
             outcomes[seq] = (st, b, k, r["feed_name"], mk)
             if st != "Success":
                 continue
-            old_rows, old_cols = m["rows"], m["cols"]
+            old_rows, old_cols = [(row.get(pk), row) for _, row in m["rows"]], m["cols"]
             self._record_history(seq, b, mk, old_rows, old_cols, upp, pk)
             prev_size = (self.size(m) if m["merged"] else (m["listed"]["size_bytes"] if m["listed"] else 0))
             s_rows = [(row.get(pk), row) for _, row in upp.rows]

@@ -20,8 +20,6 @@ def _write_tree(spark, store_path):
     for r in spark.read.parquet(f"{store_path}/object_records.parquet").collect():
         texts.setdefault(r["object_id"], []).append((r["record_no"], r["record_text"]))
     for oid, (bucket, key) in objects.items():
-        if key.split("/")[-1].startswith(("_", ".")):
-            continue
         path = os.path.join(root, bucket, key)
         os.makedirs(os.path.dirname(path), exist_ok=True)
         with open(path, "w", encoding="utf-8", newline="") as f:
@@ -35,14 +33,11 @@ def test_files_read_as_the_store(spark, data_dir):
     root, objects = _write_tree(spark, path)
     store = store_from_files(spark, root, given.feeds, given.notices)
     listed = {(r["bucket"], r["object_key"]): (r["size_bytes"], r["etag"]) for r in store.objects.collect()}
-    # Spark's file sources skip names starting with '_' or '.', so such objects are not read.
-    expected = {(r["bucket"], r["object_key"]): (r["size_bytes"], r["etag"]) for r in given.objects.collect()
-                if not r["object_key"].split("/")[-1].startswith(("_", "."))}
+    expected = {(r["bucket"], r["object_key"]): (r["size_bytes"], r["etag"]) for r in given.objects.collect()}
     assert listed == expected
     ids = {r["object_id"]: (r["bucket"], r["object_key"]) for r in store.objects.collect()}
     got = {(ids[r["object_id"]], r["record_no"]): r["record_text"] for r in store.records.collect()}
-    want = {(objects[r["object_id"]], r["record_no"]): r["record_text"] for r in given.records.collect()
-            if not objects[r["object_id"]][1].split("/")[-1].startswith(("_", "."))}
+    want = {(objects[r["object_id"]], r["record_no"]): r["record_text"] for r in given.records.collect()}
     assert got == want
 
 
