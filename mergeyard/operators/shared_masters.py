@@ -19,7 +19,7 @@ from .merge import MASTER, STATUS_KEY_ERROR, STATUS_SUCCESS, MergeRun, build_run
 from .running import running
 
 
-def _sharing(uploads: DataFrame) -> DataFrame:
+def sharing_masters(uploads: DataFrame) -> DataFrame:
     """The masters that ``uploads`` merge into by more than one key column."""
     return uploads.groupBy(*MASTER).agg(F.count_distinct("primary_key").alias("keys")).where("keys > 1").select(*MASTER)
 
@@ -34,7 +34,7 @@ def statuses_in_order(catalog: Catalog, decided: DataFrame, order: Sequence[str]
     master_key, column_name, since) holds the columns of masters that were merged into before.
     """
     able = decided.where(F.col("status").isin(STATUS_SUCCESS, STATUS_KEY_ERROR))
-    sharing = _sharing(able)
+    sharing = sharing_masters(able)
     if known is not None:
         sharing = sharing.union(known.select(*MASTER).distinct()).distinct()
     sharing = materialize(sharing, "shared-masters")
@@ -69,14 +69,10 @@ def statuses_in_order(catalog: Catalog, decided: DataFrame, order: Sequence[str]
 
 def merge_in_order(catalog: Catalog, applied: DataFrame, ignore_masters: bool = False, infer_key_types: bool = False) -> MergeRun:
     """As ``build_run``, with a further run wherever a master's next upload has another key column."""
-    sharing = materialize(_sharing(applied), "shared-masters")
+    sharing = materialize(sharing_masters(applied), "shared-masters")
     if sharing.isEmpty():
         return build_run(catalog, applied, ignore_masters=ignore_masters, infer_key_types=infer_key_types)
-    hour = F.floor(F.unix_micros(F.col("order_a").cast("timestamp")) / F.lit(3_600_000_000))
-    placed = running(applied, MASTER, ["order_a", "order_b"], hour, lags=["primary_key"], count="at")
-    other = F.coalesce((F.col("primary_key") != F.col("primary_key_prev")).cast("int"), F.lit(0))
-    placed = running(placed.withColumn("other", other), MASTER, ["order_a", "order_b"], hour, sums=["other"])
-    placed = materialize(placed.select(*applied.columns, "at", F.col("other_run").alias("phase")), "phases")
+    placed = in_phases(applied)
     run = first = build_run(catalog, placed.where("phase = 0"), ignore_masters=ignore_masters, infer_key_types=infer_key_types)
     for phase in range(1, placed.agg(F.max("phase")).first()[0] + 1):
         run.later = _next_run(run, placed.where(F.col("phase") == phase))
@@ -84,6 +80,16 @@ def merge_in_order(catalog: Catalog, applied: DataFrame, ignore_masters: bool =
     return first
 
 
+def in_phases(applied: DataFrame) -> DataFrame:
+    """Number each master's uploads (``at``, from 1, by order_a and order_b) and its runs of one key column (``phase``,
+    from 0)."""
+    hour = F.floor(F.unix_micros(F.col("order_a").cast("timestamp")) / F.lit(3_600_000_000))
+    placed = running(applied, MASTER, ["order_a", "order_b"], hour, lags=["primary_key"], count="at")
+    other = F.coalesce((F.col("primary_key") != F.col("primary_key_prev")).cast("int"), F.lit(0))
+    placed = running(placed.withColumn("other", other), MASTER, ["order_a", "order_b"], hour, sums=["other"])
+    return materialize(placed.select(*applied.columns, "at", F.col("other_run").alias("phase")), "phases")
+
+
 def _next_run(before: MergeRun, applied: DataFrame) -> MergeRun:
     """The run of ``applied`` on the rows that ``before`` left, compared by the new key column."""
     catalog = before.catalog

@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import notices as nt
-from ..operators.merge import MASTER, STATUS_INVALID, STATUS_SUCCESS, STATUS_UNROUTED, MergeRun, upload_status
+from ..operators.merge import MASTER, STATUS_INVALID, STATUS_KEY_ERROR, STATUS_SUCCESS, STATUS_UNROUTED, MergeRun, upload_status
 from ..operators.routing import FEED_FIELDS, route_frame
 from ..functions.delimited import encode_record
 from ..operators.running import running
 from ..operators.sessions import sessionize
+from ..operators.shared_masters import in_phases, sharing_masters, statuses_in_order
 from ..sources.files import publish_masters, read_version_records
 from ..plans.context import Context
 from ..plans.merges import STAT_COLUMNS, _names
-from ..session import fresh_dir
+from ..session import fresh_dir, materialize
 from .runner import VersionedTable, notice_stream, run_until_done
 
 IDLE_GAP = dt.timedelta(minutes=15)
@@ -187,11 +188,15 @@ def stream_outcome_counts_hourly(spark: SparkSession, path: str, checkpoint: str
 _ROWS = ("bucket string, master_key string, key_value string, ord_ts timestamp, ord_seq bigint, ord bigint, "
          "object_id bigint, values array<string>")
 _COLS = "bucket string, master_key string, column_name string, ord_ts timestamp, ord_seq bigint, pos int"
-_MANIFEST = "bucket string, master_key string, version bigint, file_size bigint"
+_MANIFEST = "bucket string, master_key string, version bigint, file_size bigint, primary_key string"
 _OUTCOMES = ("delivery_seq bigint, msg_id string, received_at timestamp, bucket string, object_key string, "
              "feed_name string, master_key string, status string")
 
 
+# Versions that one batch may write: one for each run of deliveries with the same key column.
+MOST_PARTS = 1 << 20
+
+
 class MasterVersions:
     """Masters stored as versions: each batch writes the rows of the masters it touched under
     ``rows/v=<batch>/bucket=.../master_key=...``, and a small manifest (one row per master) names
@@ -215,10 +220,10 @@ class MasterVersions:
 
     def write(self, rows: DataFrame, sizes: DataFrame, manifest: DataFrame, batch_id: int) -> None:
         """Write the touched masters' rows as version ``batch_id``; ``sizes`` (bucket, master_key,
-        file_size) names the touched masters and their new byte size."""
+        file_size, primary_key) names the touched masters, their new byte size and the column their rows are keyed by."""
         rows.write.mode("overwrite").partitionBy(*MASTER).parquet(f"{self.rows_root}/v={batch_id:019d}")
         kept = manifest.join(sizes, MASTER, "left_anti")
-        fresh = sizes.select(*MASTER, F.lit(batch_id).cast("bigint").alias("version"), "file_size")
+        fresh = sizes.select(*MASTER, F.lit(batch_id).cast("bigint").alias("version"), "file_size", "primary_key")
         self.manifest.write(kept.unionByName(fresh), batch_id)
 
 
@@ -248,9 +253,10 @@ def _batch_statistics(ctx: Context, ok: DataFrame, old_rows: DataFrame, start_ro
                           F.lit(None).cast("bigint").alias("delivery_seq"), F.lit(0).alias("file_seq"),
                           "delimiter", "qualifier", "primary_key")
     files = zero.unionByName(ups.join(masters, MASTER))
-    base = old_rows.unionByName(start_rows).select(
-        *MASTER, F.lit(0).alias("file_seq"), "object_id", F.col("ord").cast("int").alias("record_no"),
-        "key_value", "values")
+    # Numbered in master order, since rows keyed anew may repeat a key and the last one stays.
+    hour = F.floor(F.unix_micros("ord_ts") / F.lit(3_600_000_000))
+    base = running(old_rows.unionByName(start_rows), MASTER, ["ord_ts", "ord_seq", "ord"], hour, count="record_no").select(
+        *MASTER, F.lit(0).alias("file_seq"), "object_id", "record_no", "key_value", "values")
     up_rows = ups.join(parsed, "object_id").select(
         *MASTER, "file_seq", "object_id", "record_no", "key_value", "values")
     stack = base.unionByName(up_rows).join(masters.select(*MASTER, "delimiter", "qualifier"), MASTER).withColumn(
@@ -308,6 +314,9 @@ def stream_merge_notices(spark: SparkSession, path: str, checkpoint: str | None
     depend on how the stream is cut into batches. Each batch reads and writes only the masters it
     touches, as a new version, plus an outcome row for every delivery; a replayed batch rewrites
     its own version.
+
+    Where feeds with different key columns share a master, the batch is merged in parts, one for each run of
+    deliveries with the same key column, and the master's rows are keyed anew in between.
     """
     checkpoint, out = _dirs(spark, "stream_merge_notices", checkpoint, out)
     ctx = Context.open(spark, path)
@@ -320,14 +329,39 @@ def stream_merge_notices(spark: SparkSession, path: str, checkpoint: str | None
     listed = cat.files.select("object_id", "bucket", F.col("object_key").alias("master_key"), "header")
     headers = cat.files.select("object_id", "header")
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp")
+    key = F.get("values", F.array_position("header", F.col("primary_key")).cast("int") - 1)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():  # a batch run only to advance the watermark
             return
+        version = batch_id * MOST_PARTS
         st = _statuses(batch, ctx).persist()
+        able = st.where(F.col("status").isin(STATUS_SUCCESS, STATUS_KEY_ERROR)).select(*MASTER, "primary_key")
+        keyed = masters_t.manifest.read_before(version).select(*MASTER, "primary_key").join(able, MASTER, "left_semi")
+        shared = not sharing_masters(able.unionByName(keyed)).isEmpty()
+        if shared:
+            st = statuses_in_order(cat, materialize(st, "statuses"), known=cols_t.read_before(version).join(able, MASTER, "left_semi"))
         outcomes_t.write(st.select(*[c.split(" ")[0] for c in _OUTCOMES.split(", ")]), batch_id)
         ok = st.where(F.col("status") == STATUS_SUCCESS).select(
             *MASTER, "upload_id", "delivery_seq", "received_at", "primary_key")
+        if not shared:
+            merge_part(ok, version)
+        else:
+            parts = in_phases(ok.withColumns({"order_a": F.col("received_at"), "order_b": F.col("delivery_seq")}))
+            for n in range((parts.agg(F.max("phase")).first()[0] or 0) + 1):
+                merge_part(parts.where(F.col("phase") == n).select(*ok.columns), version + n)
+        st.unpersist()
+
+    def keyed_anew(rows: DataFrame, ok: DataFrame, manifest: DataFrame) -> DataFrame:
+        """State rows, by the key column that this part's deliveries merge by."""
+        other = materialize(manifest.withColumnRenamed("primary_key", "_old").join(_first_keys(ok), MASTER).where("_old != primary_key")
+                            .select(*MASTER, "primary_key"), "other-keys")
+        if other.isEmpty():
+            return rows
+        again = rows.join(other, MASTER).join(headers, "object_id").withColumn("key_value", key).select(*rows.columns)
+        return rows.join(other, MASTER, "left_anti").unionByName(again)
+
+    def merge_part(ok: DataFrame, batch_id: int) -> None:
         touched = ok.select(*MASTER).distinct()
         manifest = masters_t.manifest.read_before(batch_id)
         current_cols = cols_t.read_before(batch_id)
@@ -340,7 +374,7 @@ def stream_merge_notices(spark: SparkSession, path: str, checkpoint: str | None
             ok.select(F.col("upload_id").alias("object_id"))).distinct()
         needed = parsed.join(ids, "object_id", "left_semi").persist()
         start_rows = fresh.where(F.col("object_id").isNotNull()).join(needed, "object_id").select(
-            *MASTER, "key_value", epoch.alias("ord_ts"), F.lit(0).cast("bigint").alias("ord_seq"),
+            *MASTER, key.alias("key_value"), epoch.alias("ord_ts"), F.lit(0).cast("bigint").alias("ord_seq"),
             F.col("record_no").cast("bigint").alias("ord"), "object_id", "values")
         start_cols = fresh.select(
             *MASTER, F.posexplode(F.coalesce("header", F.array("primary_key"))).alias("pos", "column_name"),
@@ -353,7 +387,7 @@ def stream_merge_notices(spark: SparkSession, path: str, checkpoint: str | None
             *MASTER, F.posexplode("header").alias("pos", "column_name"), "received_at", "delivery_seq",
         ).select(*MASTER, "column_name", F.col("received_at").alias("ord_ts"),
                  F.col("delivery_seq").alias("ord_seq"), F.col("pos").cast("int"))
-        old_rows = masters_t.rows(touched, manifest)
+        old_rows = keyed_anew(masters_t.rows(touched, manifest), ok, manifest)
         all_rows = old_rows.unionByName(start_rows).unionByName(up_rows)
         w = Window.partitionBy(*MASTER, "key_value").orderBy(
             F.col("ord_ts").desc(), F.col("ord_seq").desc(), F.col("ord").desc())
@@ -365,13 +399,13 @@ def stream_merge_notices(spark: SparkSession, path: str, checkpoint: str | None
         stats = _batch_statistics(ctx, ok, old_rows, start_rows, current_cols, fresh, manifest, needed)
         stats = stats.persist()
         stats_t.write(stats, batch_id)
-        sizes = stats.groupBy(*MASTER).agg(F.max_by("mstr_new_file_size", "delivery_seq").alias("file_size"))
+        sizes = stats.groupBy(*MASTER).agg(F.max_by("mstr_new_file_size", "delivery_seq").alias("file_size")).join(_first_keys(ok), MASTER)
         # The manifest names a version last, when its text and columns are complete.
         publish_masters(_master_records(ctx, new_rows, new_cols.join(touched, MASTER, "left_semi")),
                         f"{out}/text", batch_id)
         cols_t.write(new_cols, batch_id)
         masters_t.write(new_rows, sizes, manifest, batch_id)
-        for cached in (stats, needed, st):
+        for cached in (stats, needed):
             cached.unpersist()
 
     run_until_done(_distinct_stream(spark, path, max_files), checkpoint, batch_fn=merge_batch)

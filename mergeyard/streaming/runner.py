@@ -25,13 +25,14 @@ NOTICE_SCHEMA = T.StructType([
 
 def notice_stream(spark: SparkSession, path: str, table: str = "notices", max_files: int | None = None) -> DataFrame:
     """The queue as a stream: every parquet file of the ``table`` under ``path``, read with a
-    declared schema (a file named ``<table>.parquet`` or files inside ``<table>/``)."""
+    declared schema (a file named ``<table>.parquet``, or files inside a folder ``<table>`` or ``<table>.parquet``)."""
     reader = spark.readStream.schema(NOTICE_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    fs, jpath = _fs(spark, f"{path.rstrip('/')}/{table}")
-    if fs.isDirectory(jpath):
-        return reader.parquet(f"{path.rstrip('/')}/{table}")
+    for folder in (f"{path.rstrip('/')}/{table}", f"{path.rstrip('/')}/{table}.parquet"):
+        fs, jpath = _fs(spark, folder)
+        if fs.isDirectory(jpath):
+            return reader.parquet(folder)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(path)
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from mergeyard.plans import history, merges
 from mergeyard.sources.store import load_store
+from mergeyard.streaming import jobs as streams
 
 from .model import Model
 from .store_builder import StoreBuilder
@@ -56,3 +57,22 @@ def test_change_log_covers_all_keys(spark, shared):
     assert got == model.history["keys"]
     got = {(r["bucket"], r["master_key"], r["column_name"]): (r["delivery_seq"], r["position"]) for r in history.schema_evolution_log(spark, shared).collect()}
     assert got == model.history["columns"]
+
+
+@pytest.mark.parametrize("max_files", [1])
+def test_streams_merge_by_every_key(spark, shared, tmp_path, max_files):
+    queue = load_store(spark, shared).notices.orderBy("delivery_seq")
+    path = tmp_path / "store"
+    path.mkdir()
+    for name in ("feeds", "objects", "object_records"):
+        (path / f"{name}.parquet").symlink_to(f"{shared}/{name}.parquet")
+    # One file for each delivery or two, so that batches cut the sequence.
+    for n in range(0, 9, 3):
+        queue.where(f"delivery_seq > {n} AND delivery_seq <= {n + 3}").coalesce(1).write.mode("append").parquet(str(path / "notices.parquet"))
+    model = Model(shared)
+    outcomes, stats, masters = model.run()
+    out = str(tmp_path / "out")
+    got = streams.stream_merge_notices(spark, str(path), checkpoint=str(tmp_path / "checkpoint"), out=out, max_files=max_files).collect()
+    assert {(r["bucket"], r["master_key"], r["key_value"]): dict(r["fields"]) for r in got} == model.final_masters(masters)
+    assert {r["delivery_seq"]: r["status"] for r in streams.merge_stream_outcomes(spark, out).collect()} == {k: v[0] for k, v in outcomes.items()}
+    assert {r["delivery_seq"]: r.asDict() for r in streams.merge_stream_statistics(spark, out).collect()} == {s["delivery_seq"]: s for s in stats}
