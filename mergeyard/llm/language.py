@@ -7,6 +7,7 @@ n-grams, longest first: the first length of which some n-gram is known decides.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -14,12 +15,16 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
+from .small_tables import sent_if_small
 from .text_batches import pieces
 
-WORD = re.compile(r"[^\W\d_]+")
+# Characters that regular expressions count among words, but that are numerals (½, Ⅷ, ①) and no letters.
+NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+WORD = re.compile(rf"[^\W\d_{NUMERALS}]+")
 LONGEST_GRAM = 5
 # Scores are as sure as those of a text of at most this many words, so that they tell texts apart.
 SURE_AFTER = 12
@@ -114,24 +119,21 @@ class LanguageModel:
         return languages, scores
 
 
-def learn_languages(df: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", texts_each: int = 1000,
-                    words_each: int = 20_000) -> LanguageModel:
+def learn_languages(df: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", texts_each: int = 1000) -> LanguageModel:
     """Learn from the rows with a language.
 
-    Two bounds keep the model small at any input size: about ``texts_each`` whole texts of each language
-    are used, picked by a hash of ``key``, and their ``words_each`` most frequent words per language.
+    One bound keeps the model small at any input size: about ``texts_each`` whole texts of each language are used,
+    picked by a hash of ``key``, with all their words.
     Rows with a null text or language teach nothing; without any row left, every prediction is ``und``.
     """
     rows = df.select(F.col(f"`{lang}`").cast("string").alias("lang"), F.col(f"`{text}`").alias("text"),
                      F.pmod(F.xxhash64(f"`{key}`"), F.lit(1 << 30)).alias("pick")).where("lang IS NOT NULL AND text IS NOT NULL")
     shares = rows.groupBy("lang").agg((F.lit(texts_each * float(1 << 30)) / F.count("*")).alias("upto"))
-    picked = rows.join(F.broadcast(shares), "lang").where("pick < upto")  # one row per language
+    picked = rows.join(sent_if_small(materialize(shares, "languages")), "lang").where("pick < upto")  # one row per language
     # The pattern finds the words that predictions look up.
     words = picked.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
-    by_use = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    top = words.groupBy("lang", "word").count().withColumn("rank", F.row_number().over(by_use)).where(F.col("rank") <= words_each)
     counts: dict[str, dict[str, int]] = defaultdict(dict)
-    for row in top.collect():
+    for row in words.groupBy("lang", "word").count().collect():
         counts[row["lang"]][row["word"]] = row["count"]
     return LanguageModel.from_counts(counts)
 

@@ -116,7 +116,7 @@ def rounded_copies(sizes: DataFrame, most_copies: int) -> DataFrame:
 
 def mixed_counts(df: DataFrame, weights: Sequence[float] = (5, 2, 1), most_copies: int = 3, key: str = "doc_id",
                  text: str = "text", source: str = "source") -> DataFrame:
-    """One row per row of ``df``: ``id``, ``mark`` (a hash of key and text), ``size`` in words, ``source_size``,
+    """One row per row of ``df``: ``id``, ``mark`` (a hash of key and text), ``source_id``, ``size`` in words, ``source_size``,
     ``target`` of its source in words, and ``copies``, how often the mix takes it (0 to ``most_copies``).
 
     Null sources are one source, the last. Documents without words (null or blank text) may get copies,
@@ -147,15 +147,18 @@ def mixed_counts(df: DataFrame, weights: Sequence[float] = (5, 2, 1), most_copie
     rank = F.rank().over(Window.partitionBy("source_id", "size", "group").orderBy("mark"))
     ranked = placed.withColumn("rank", rank).join(groups, ["source_id", "size", "group"])
     copies = F.floor(F.col("copies") / F.col("documents")) + F.when(F.col("rank") <= F.col("more"), 1).otherwise(0)
-    return ranked.select("id", "mark", "size", "source_size", "target", F.least(copies, F.lit(most_copies)).cast("int").alias("copies"))
+    return ranked.select("id", "mark", "source_id", "size", "source_size", "target", F.least(copies, F.lit(most_copies)).cast("int").alias("copies"))
 
 
 def mix_documents(df: DataFrame, weights: Sequence[float] = (5, 2, 1), most_copies: int = 3, key: str = "doc_id",
                   text: str = "text", source: str = "source") -> DataFrame:
     """``df`` as the mix takes it: each row as often as :func:`mixed_counts` says, left out at 0."""
     counts = mixed_counts(df, weights, most_copies, key, text, source).where("copies != 1")
-    times = materialize(counts.select(F.col("mark").alias("_mark"), F.col("copies").alias("_copies")).distinct(), "changed-copies")
-    marked = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_row"), F.xxhash64(f"`{key}`", f"`{text}`").alias("_mark"))
+    # Key and source stand beside the hash, so that only rows equal in all three share their copies.
+    times = materialize(counts.select(F.struct("mark", "id", "source_id").alias("_mark"), F.col("copies").alias("_copies")).distinct(), "changed-copies")
+    named = F.coalesce(F.concat(F.lit("="), F.col(f"`{source}`").cast("string")), F.lit(""))
+    marked = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_row"), F.struct(
+        F.xxhash64(f"`{key}`", f"`{text}`").alias("mark"), F.col(f"`{key}`").alias("id"), named.alias("source_id")).alias("_mark"))
     copies = F.coalesce("_copies", F.lit(1))
     counted = marked.join(sent_if_small(times), "_mark", "left").select("_row", copies.alias("_copies")).where("_copies > 0")
     return counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select("_row.*")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from .components import connected_components
-from .small_tables import sent_if_small
+from .small_tables import sent_if_small, unused_name
 
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 1 << 16
@@ -130,11 +130,12 @@ def near_duplicate_groups(df: DataFrame, shingle: int = 3, distance: int = 3, ke
 def drop_near_duplicates(df: DataFrame, shingle: int = 3, distance: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Keep one row of each near-duplicate group: the one with the group's smallest ``key``; of rows that
     repeat that key, one stays. Rows with a null key stay, since nothing tells them apart."""
-    groups = materialize(near_duplicate_groups(df, shingle, distance, key, text).select(F.col(key).alias("_key"), "component_id"), "near-duplicates")
-    others = materialize(groups.where("_key != component_id").select("_key").distinct(), "other-keys")
-    left = df.join(sent_if_small(others), df[key] == F.col("_key"), "left_anti")
-    again = materialize(groups.where("_key = component_id").groupBy("_key").count().where("count > 1").select("_key"), "repeated-keys")
+    own = unused_name(df, "_key")
+    groups = materialize(near_duplicate_groups(df, shingle, distance, key, text).select(F.col(key).alias(own), "component_id"), "near-duplicates")
+    others = materialize(groups.where(F.col(own) != F.col("component_id")).select(own).distinct(), "other-keys")
+    left = df.join(sent_if_small(others), df[key] == F.col(own), "left_anti")
+    again = materialize(groups.where(F.col(own) == F.col("component_id")).groupBy(own).count().where("count > 1").select(own), "repeated-keys")
     if again.isEmpty():
         return left
-    match = F.col(key) == F.col("_key")
+    match = F.col(key) == F.col(own)
     return left.join(again, match, "left_anti").unionByName(left.join(again, match, "left_semi").dropDuplicates([key]))
