@@ -16,6 +16,7 @@ from mergeyard.llm.language import learn_languages, with_language
 from mergeyard.llm.mixing import mix_documents
 from mergeyard.llm.quality import learn_quality, quality_features, with_quality
 from mergeyard.llm.simhash import drop_near_duplicates
+from mergeyard.llm.small_tables import unused_name
 from mergeyard.session import materialize
 
 # Below this, no language stands out.
@@ -32,29 +33,33 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = learn_languages(docs.where("lang != 'und'"))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = with_language(docs, model, name="_found", score="_sure")
-    return found.where(f"_found != 'und' AND _sure >= {LEAST_LANGUAGE_SCORE}").select(*docs.columns)
+    name, score = unused_name(docs, "_found"), unused_name(docs, "_sure")
+    found = with_language(docs, model, name=name, score=score)
+    return found.where((F.col(name) != "und") & (F.col(score) >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier, taught by ``labels``, takes for junk."""
+    """Drop documents that the quality classifier, taught by ``labels``, takes for junk. Null and empty texts are scored
+    like all others."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = learn_quality(quality_features(docs, labels))
-    return with_quality(docs, model, name="_quality").where(f"_quality >= {LEAST_QUALITY_SCORE}").select(*docs.columns)
+    score = unused_name(docs, "_quality")
+    return with_quality(docs, model, name=score).where(F.col(score) >= LEAST_QUALITY_SCORE).select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates. Texts without words, null ones included, are one group."""
     return drop_near_duplicates(docs, shingle=3, distance=3)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents so that sources meet their target weights."""
+    """Repeat and leave out documents so that sources meet their target weights. Null sources are one source; documents
+    without words add nothing to it and may be left out."""
     return mix_documents(docs, weights=(5, 2, 1), most_copies=3)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document; null and empty texts have none."""
     return encode_texts(docs.select("doc_id", "text"), vocabulary_path())
 
 

@@ -58,3 +58,16 @@ def sessions(df: DataFrame, ts: str, gap: dt.timedelta, by: list[str] | None = N
     return s.groupBy(*by, "session_id").agg(
         F.min(ts).alias("session_start"), F.max(ts).alias("last_received_at"), F.count(F.lit(1)).alias("deliveries")
     )
+
+
+def joined_sessions(parts: DataFrame, gap: dt.timedelta, by: list[str]) -> DataFrame:
+    """Join sessions of the same ``by`` group that overlap or lie less than ``gap`` apart. ``parts`` and the result have
+    the ``by`` columns, session_start, last_received_at and deliveries."""
+    in_order = Window.partitionBy(*by).orderBy("session_start", "last_received_at")
+    reached = F.max("last_received_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.unix_micros("session_start") - F.unix_micros(reached) >= gap // dt.timedelta(microseconds=1)
+    marked = parts.withColumn("_new", F.coalesce(apart, F.lit(True)).cast("int"))
+    numbered = marked.withColumn("_session", F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy(*by, "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("last_received_at").alias("last_received_at"),
+        F.sum("deliveries").alias("deliveries")).drop("_session")

@@ -18,7 +18,7 @@ from ..operators.merge import MASTER, STATUS_INVALID, STATUS_KEY_ERROR, STATUS_S
 from ..operators.routing import FEED_FIELDS, route_frame
 from ..functions.delimited import encode_record
 from ..operators.running import running
-from ..operators.sessions import sessionize
+from ..operators.sessions import joined_sessions, sessions
 from ..operators.shared_masters import in_phases, sharing_masters, statuses_in_order
 from ..sources.files import publish_masters, read_version_records
 from ..plans.context import Context
@@ -93,16 +93,23 @@ def stream_dedupe_deliveries(spark: SparkSession, path: str, checkpoint: str | N
 
 # -- sessions per bucket -------------------------------------------------------------------------
 
+
+def _micros(span: dt.timedelta) -> int:
+    return span // dt.timedelta(microseconds=1)
+
+
 _SESSION_STATE = "bucket string, session_start timestamp, last_received_at timestamp, deliveries bigint"
 _SESSION_OUT = "bucket string, session_start timestamp, last_received_at timestamp, deliveries bigint"
 
 
 def stream_idle_sessions(spark: SparkSession, path: str, checkpoint: str | None = None, out: str | None = None,
-                         max_files: int | None = None, gap: dt.timedelta = IDLE_GAP) -> DataFrame:
-    """Activity sessions per bucket over usable deliveries; a gap of ``gap`` or more closes a
-    session. Each session is written once, when a later delivery or the end of the stream
-    closes it. Each bucket's open session is kept as a one-row summary in versioned state, so a
-    restart keeps it and a long session costs no more state than a short one."""
+                         max_files: int | None = None, gap: dt.timedelta = IDLE_GAP,
+                         lateness: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
+    """Activity sessions per bucket over usable deliveries; a gap of ``gap`` or more ends a session.
+
+    Deliveries may arrive in any order: up to ``lateness`` behind the bucket's latest one, each joins or links the sessions
+    that it belongs to, however the stream is cut into batches. A session is written once, when no such delivery can
+    reach it any more or the stream ends. Until then it is one row of versioned state, which a restart keeps."""
     checkpoint, out = _dirs(spark, "stream_idle_sessions", checkpoint, out)
     state = VersionedTable(spark, f"{checkpoint}/open_sessions", _SESSION_STATE)
     closed = VersionedTable(spark, f"{out}/closed", _SESSION_OUT)
@@ -112,22 +119,14 @@ def stream_idle_sessions(spark: SparkSession, path: str, checkpoint: str | None
             return
         parsed = nt.with_parsed_body(batch)
         fields = nt.notice_fields(F.col("_r0"), F.col("_n.Records"))
-        rows = parsed.where(fields["is_valid"]).select(
-            fields["bucket"].alias("bucket"), "received_at", F.col("received_at").alias("m_start"),
-            F.lit(1).cast("bigint").alias("m_count"))
-        # The open session enters as its last delivery, carrying its start and count.
-        prior = state.read_before(batch_id).select(
-            "bucket", F.col("last_received_at").alias("received_at"), F.col("session_start").alias("m_start"),
-            F.col("deliveries").alias("m_count"))
-        s = sessionize(rows.unionByName(prior), "received_at", gap, ["bucket"])
-        per = s.groupBy("bucket", "session_id").agg(
-            F.min("m_start").alias("session_start"), F.max("received_at").alias("last_received_at"),
-            F.sum("m_count").alias("deliveries"))
-        last = per.groupBy("bucket").agg(F.max("session_id").alias("_last"))
-        per = per.join(last, "bucket")
-        cols = ["bucket", "session_start", "last_received_at", "deliveries"]
-        closed.write(per.where(F.col("session_id") < F.col("_last")).select(*cols), batch_id)
-        state.write(per.where(F.col("session_id") == F.col("_last")).select(*cols), batch_id)
+        rows = parsed.where(fields["is_valid"]).select(fields["bucket"].alias("bucket"), "received_at")
+        fresh = sessions(rows, "received_at", gap, ["bucket"]).drop("session_id")
+        joined = joined_sessions(fresh.unionByName(state.read_before(batch_id)), gap, ["bucket"])
+        latest = F.max("last_received_at").over(Window.partitionBy("bucket"))
+        joined = joined.withColumn("over", F.unix_micros(latest) - F.unix_micros("last_received_at") >= _micros(gap + lateness)).persist()
+        closed.write(joined.where("over").drop("over"), batch_id)
+        state.write(joined.where("NOT over").drop("over"), batch_id)
+        joined.unpersist()
 
     run_until_done(_distinct_stream(spark, path, max_files), checkpoint, batch_fn=sessionize_batch)
     return closed.read_all().drop("_v").unionByName(state.latest())

@@ -61,3 +61,25 @@ def test_a_closed_hour_stays_as_it_is(spark, store):
 def test_sessions_hold_every_delivery(spark, store):
     found = jobs.stream_idle_sessions(spark, store, max_files=9)
     assert sum(r["deliveries"] for r in found.collect()) == sum(r["deliveries"] for r in queue.idle_sessions(spark, store).collect()) == 5
+
+
+@pytest.mark.parametrize("minutes", [[10, 20, 30, 12], [0, 30, 15, 60, 44, 45, 20], [90, 0, 14, 28, 76, 62, 48]])
+def test_sessions_do_not_depend_on_the_order_of_batches(spark, minutes):
+    b = StoreBuilder().feed(1, "People", "user/people*.csv", "mstr/people.csv", "Person")
+    for n, minute in enumerate(minutes):
+        b.notice(n, "b", "user/people.csv", minute=minute)
+    b.obj("b", "user/people.csv", ["Person", "p"])
+    path = b.write()
+    table = pq.read_table(f"{path}/notices.parquet")
+    os.mkdir(f"{path}/notices")
+    for n in range(len(minutes)):
+        pq.write_table(table.slice(n, 1), f"{path}/notices/{n}.parquet")
+        os.utime(f"{path}/notices/{n}.parquet", (1_700_000_000 + n, 1_700_000_000 + n))
+    expected, last = [], None
+    for minute in sorted(minutes):
+        if last is None or minute - last >= 15:
+            expected.append(0)
+        expected[-1] += 1
+        last = minute
+    found = jobs.stream_idle_sessions(spark, path, max_files=1).orderBy("session_start").collect()
+    assert [r["deliveries"] for r in found] == expected
