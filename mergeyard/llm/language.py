@@ -7,7 +7,6 @@ n-grams, longest first: the first length of which some n-gram is known decides.
 from __future__ import annotations
 
 import re
-import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -22,9 +21,7 @@ from ..session import materialize
 from .small_tables import sent_if_small
 from .text_batches import pieces
 
-# Characters that regular expressions count among words, but that are numerals (½, Ⅷ, ①) and no letters.
-NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-WORD = re.compile(rf"[^\W\d_{NUMERALS}]+")
+WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 5
 # Scores are as sure as those of a text of at most this many words, so that they tell texts apart.
 SURE_AFTER = 12
@@ -102,7 +99,14 @@ class LanguageModel:
             before = len(words)
             words += WORD.findall(text.lower()) if text else []
             counts[n] = len(words) - before
-        fresh = list(set(words).difference(self.seen))
+        fresh = set(words).difference(self.seen)
+        # Numerals such as ½, Ⅷ and ① pass for words, but have no letter. They are rare and never remembered.
+        numerals = {word for word in fresh if not word.isalpha() and not any(map(str.isalpha, word))}
+        if numerals:
+            spelt = np.fromiter((word not in numerals for word in words), bool, len(words))
+            counts = np.bincount(np.repeat(np.arange(len(texts)), counts)[spelt], minlength=len(texts))
+            words = [word for word in words if word not in numerals]
+        fresh = list(fresh - numerals)
         if fresh and self.languages:
             self.seen.update(zip(fresh, range(len(self.table), len(self.table) + len(fresh)), strict=True))
             self.table = np.concatenate([self.table, self.score_words(fresh)])
