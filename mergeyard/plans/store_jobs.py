@@ -5,14 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.column_types import file_column_types
 from ..operators.routing import FEED_FIELDS, MASTER_PREFIX, UPLOAD_PREFIX, default_feed, route_frame, strip_prefix
 from ..session import fresh_dir
 from .context import Context
 
-BOOLEAN_TEXTS = ["True", "False", "TRUE", "FALSE", "true", "false"]
-INTEGER_RX = r"\A[+-]?[0-9]+\z"
-DECIMAL_RX = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-
 
 def _keys(ctx: Context) -> DataFrame:
     return ctx.store.objects.select("object_key").distinct()
@@ -198,25 +195,8 @@ def require_key_column(spark: SparkSession, path: str) -> DataFrame:
 def infer_column_types(spark: SparkSession, path: str) -> DataFrame:
     """A type for every column of every parseable object, decided over its non-null values:
     BIGINT, else DOUBLE, else BOOLEAN, else STRING."""
-    cat = Context.open(spark, path).catalog
-    cells = cat.parsed().select("object_id", F.posexplode("values").alias("pos", "v")).where(F.col("v").isNotNull())
-    tallies = cells.groupBy("object_id", "pos").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("v").rlike(INTEGER_RX) & F.col("v").try_cast("bigint").isNotNull()).alias("n_int"),
-        F.count_if(F.col("v").rlike(DECIMAL_RX)).alias("n_dec"),
-        F.count_if(F.col("v").isin(BOOLEAN_TEXTS)).alias("n_bool"),
-    )
-    cols = cat.files.where("parseable").select("object_id", F.posexplode("header").alias("pos", "column_name"))
-    j = cols.join(tallies, ["object_id", "pos"], "left").fillna(0, ["n", "n_int", "n_dec", "n_bool"])
-    t = (
-        F.when(F.col("n") == 0, F.lit("STRING"))
-        .when(F.col("n_int") == F.col("n"), F.lit("BIGINT"))
-        .when(F.col("n_dec") == F.col("n"), F.lit("DOUBLE"))
-        .when(F.col("n_bool") == F.col("n"), F.lit("BOOLEAN"))
-        .otherwise(F.lit("STRING"))
-    )
-    return j.select("object_id", "column_name", (F.col("pos") + 1).cast("int").alias("position"),
-                    t.alias("inferred_type"))
+    types = file_column_types(Context.open(spark, path).catalog)
+    return types.select("object_id", "column_name", (F.col("pos") + 1).cast("int").alias("position"), "inferred_type")
 
 
 def _key_profile(ctx: Context, where) -> DataFrame:
