@@ -1,14 +1,19 @@
 """Route object keys to feeds by the registry's glob patterns.
 
-The registry is configuration: a handful of feeds that does not grow with the data. It is read to
-Spark's driver once and compiled into one ``CASE WHEN key RLIKE ...`` chain, so
-routing is a projection: no join and no shuffle. The first matching pattern by ascending priority
-wins; an unmatched key under ``user/`` gets a one-off default feed; other keys get none.
+The registry is configuration: it does not grow with the data, and is read to Spark's driver once. Its patterns are indexed by
+their fixed beginnings, the text before the first wildcard. A key looks its own beginnings up there and is tested only against the
+patterns it finds, so routing costs the same with ten feeds and with ten thousand. The index is a constant in the plan: no
+join and no shuffle, and streams route alike. The first matching pattern by ascending priority wins; an unmatched key
+under ``user/`` gets a one-off default feed; other keys get none.
 """
 
 from __future__ import annotations
 
+import json
+import re
+import zlib
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +42,28 @@ class Feed:
     def regex(self) -> str:
         return glob_to_regex(self.file_pattern)
 
+    @property
+    def beginning(self) -> str:
+        """What every key starts with that the pattern matches."""
+        return re.split(r"[*?\[]", self.file_pattern, maxsplit=1)[0]
+
+
+class Lookup:
+    """A constant hash table from texts to lists of structs, for use in column expressions."""
+
+    def __init__(self, entries: list[tuple[str, dict[str, object]]], fields: str):
+        """``entries`` pairs each text with the values of ``fields`` (``name: type, ...``)."""
+        self.size = max(len(entries), 1)
+        buckets: list[list[dict[str, object]]] = [[] for _ in range(self.size)]
+        for text, values in entries:
+            buckets[zlib.crc32(text.encode()) % self.size].append({"text": text, **values})
+        self.table = F.from_json(F.lit(json.dumps(buckets)), f"array<array<struct<text: string, {fields}>>>")
+
+    def find(self, text: Column) -> Column:
+        """The entries of ``text``, in the order they were given; null for null."""
+        bucket = F.get(self.table, F.pmod(F.crc32(text), F.lit(self.size)).cast("int"))
+        return F.filter(bucket, lambda e: e["text"] == text)
+
 
 class Registry:
     """The registered feeds, ordered by priority."""
@@ -62,32 +89,37 @@ class Registry:
 
     # -- routing -------------------------------------------------------------------------------
 
+    @cached_property
+    def _patterns(self) -> Lookup:
+        return Lookup([(f.beginning, {"feed": i, "name": f.feed_name, "regex": f.regex}) for i, f in enumerate(self.feeds)],
+                      "feed: int, name: string, regex: string")
+
+    @cached_property
+    def _masters(self) -> Lookup:
+        return Lookup([(f.master_key, {"delimiter": f.delimiter, "qualifier": f.qualifier, "primary_key": f.primary_key}) for f in self.feeds],
+                      "delimiter: string, qualifier: string, primary_key: string")
+
+    def _matches(self, key: Column) -> Column:
+        """The registered feeds whose patterns cover the key, by ascending priority."""
+        lengths = F.array(*[F.lit(n) for n in sorted({len(f.beginning) for f in self.feeds})]).cast("array<int>")
+        candidates = F.transform(F.filter(lengths, lambda n: n <= F.length(key)), lambda n: self._patterns.find(F.substring(key, 1, n)))
+        found = F.filter(F.flatten(candidates), lambda e: F.rlike(key, e["regex"]))
+        return F.array_sort(F.transform(found, lambda e: F.struct(e["feed"].alias("feed"), e["name"].alias("name"))))
+
     def registered_index(self, key: Column) -> Column:
         """0-based index (in priority order) of the first matching feed, else null."""
-        expr = None
-        for i, f in enumerate(self.feeds):
-            cond = key.rlike(f.regex)
-            expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-        return expr if expr is not None else F.lit(None).cast("int")
+        return F.get(self._matches(key), F.lit(0))["feed"]
 
     def matching_feeds(self, key: Column) -> Column:
         """Names of every registered feed whose pattern covers the key, by ascending priority."""
-        hits = [F.when(key.rlike(f.regex), F.lit(f.feed_name)) for f in self.feeds]
-        if not hits:
-            return F.array().cast("array<string>")
-        return F.filter(F.array(*hits), lambda x: x.isNotNull())
+        return F.coalesce(F.transform(self._matches(key), lambda e: e["name"]), F.array().cast("array<string>"))
 
     def master_dialect(self, master_key: Column) -> Column:
         """Dialect and key column of a master: those of the registered feed with that master_key
         (first by priority), else comma, double quote and ``Id``."""
-        d, q = DEFAULT_DIALECT
-        delim, qual, pk = F.lit(d), F.lit(q), F.lit(DEFAULT_PRIMARY_KEY)
-        for f in reversed(self.feeds):
-            hit = master_key == F.lit(f.master_key)
-            delim = F.when(hit, F.lit(f.delimiter)).otherwise(delim)
-            qual = F.when(hit, F.lit(f.qualifier)).otherwise(qual)
-            pk = F.when(hit, F.lit(f.primary_key)).otherwise(pk)
-        return F.struct(delim.alias("delimiter"), qual.alias("qualifier"), pk.alias("primary_key"))
+        feed = F.get(self._masters.find(master_key), F.lit(0))
+        defaults = {"delimiter": DEFAULT_DIALECT[0], "qualifier": DEFAULT_DIALECT[1], "primary_key": DEFAULT_PRIMARY_KEY}
+        return F.struct(*[F.coalesce(feed[name], F.lit(default)).alias(name) for name, default in defaults.items()])
 
 
 def strip_prefix(col: Column, prefix: str) -> Column:
@@ -113,9 +145,9 @@ def default_feed(key: Column) -> Column:
 def route_frame(df: DataFrame, registry: Registry, key_col: str = "object_key") -> DataFrame:
     """Append the routing columns of ``FEED_FIELDS`` and ``is_default`` to ``df``.
 
-    The pattern chain runs once per row into a feed index, which then joins the registry as a
+    Patterns are tested once per row, which gives a feed index; that joins the registry as a
     broadcast table: the driver holds it already. The join also keeps later
-    predicates on the feed columns from copying the pattern chain into their own code.
+    predicates on the feed columns from testing the patterns again.
     """
     key = F.col(key_col)
     staged = df.withColumn("_fi", registry.registered_index(key))

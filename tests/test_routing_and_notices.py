@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import fnmatch
 import json
 
 import pytest
@@ -9,6 +10,10 @@ from pyspark.sql import functions as F
 
 from mergeyard.operators.notices import parse_notices
 from mergeyard.operators.routing import Feed, Registry, route_frame
+from mergeyard.plans import store_jobs
+
+from .model import Model
+from .store_builder import StoreBuilder
 
 FEEDS = [
     Feed(10, "Orders of a year", "user/orders-20[0-9][0-9].txt", "mstr/orders.txt", "OrderNo", "|", "'"),
@@ -43,10 +48,30 @@ def test_routes(spark):
     assert (year["master_key"], year["primary_key"], year["delimiter"], year["qualifier"]) == ("mstr/orders.txt", "OrderNo", "|", "'")
 
 
-def test_a_large_registry_routes_too(spark):
-    feeds = [Feed(n, f"feed {n}", f"user/{n}-*", f"mstr/{n}", "Id", ",", '"') for n in range(2100)]
-    df = spark.createDataFrame([("user/2099-x",), ("user/7-x",)], "object_key string")
-    assert {r["feed_name"] for r in route_frame(df, Registry(feeds)).collect()} == {"feed 2099", "feed 7"}
+@pytest.fixture(scope="module")
+def large_store():
+    """Ten thousand feeds, some of which overlap, made up for this test."""
+    b = StoreBuilder()
+    for n in range(10_000):
+        pattern = [f"user/{n}-*", f"user/{n // 10}*.csv", f"user/[0-9]{n}/?", f"user/{n}"][n % 4]
+        b.feed(10_000 - n, f"feed {n}", pattern, f"mstr/{n // 2}", "Id" if n % 3 else "No", "|;"[n % 2])
+    for n in range(0, 12_000, 97):
+        for key in (f"user/{n}-x", f"user/{n}.csv", f"user/{n}/y", f"user/{n}", f"mstr/{n}"):
+            b.obj("b", key, ["Id|No;Id", "1|2;3"])
+    b.obj("b", "elsewhere", ["Id"])
+    return b.write()
+
+
+def test_a_large_registry_works_in_every_job(spark, large_store):
+    m = Model(large_store)
+    keys = [o["object_key"] for o in m.objects]
+    routed = {r["object_key"]: r["feed_name"] for r in store_jobs.route_uploads(spark, large_store).collect()}
+    assert routed == {key: (m.route(key) or {}).get("feed_name") for key in keys}
+    matches = {key: [f["feed_name"] for f in m.feeds if fnmatch.fnmatchcase(key, f["file_pattern"])] for key in keys}
+    overlaps = {r["object_key"]: r["matching_feeds"] for r in store_jobs.pattern_overlaps(spark, large_store).collect()}
+    assert overlaps and overlaps == {key: names for key, names in matches.items() if len(names) > 1}
+    headers = {r["object_key"]: r["columns"] for r in store_jobs.header_catalog(spark, large_store).collect()}
+    assert headers == {o["object_key"]: m.parse(o).header for o in m.objects if o["object_key"] != "elsewhere"}
 
 
 def event(bucket="b", key="k", time="2025-11-05T07:08:09Z"):
