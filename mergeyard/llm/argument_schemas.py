@@ -70,7 +70,7 @@ def argument_faults(arguments: DataFrame) -> DataFrame:
                                "properties": F.expr("try_variant_get(rules['properties'], '$', 'map<string, variant>')")})
                  .withColumn("kinds", F.expr("""CASE kind WHEN 'STRING' THEN array('string') WHEN 'BOOLEAN' THEN array('boolean') WHEN 'VOID' THEN array('null')
                      WHEN 'ARRAY' THEN array('array') WHEN 'OBJECT' THEN array('object')
-                     ELSE if(number = floor(number), array('integer', 'number'), array('number')) END""")))
+                     ELSE if(number = rint(number), array('integer', 'number'), array('number')) END""")))
         faults = facts.select("tool", "arguments", F.explode(_faults()).alias("fault"))
         found = faults if found is None else found.unionByName(faults)
         level = facts.selectExpr("tool", "arguments", """inline(concat(

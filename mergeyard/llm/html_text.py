@@ -1,7 +1,7 @@
 """The visible text of HTML pages, laid out: blocks apart, lists with markers, table cells in columns.
 
 The builder keeps the stack of open elements, closes those whose end tags are implied, skips what a
-browser would not show, keeps the labels of drawings and the signs of formulas, and lets every list item and table cell collect its own text first.
+browser would not show (by styles of the elements or of the page), keeps the labels of drawings and the signs of formulas, and lets every list item and table cell collect its own text first.
 """
 
 from __future__ import annotations
@@ -31,8 +31,15 @@ BLOCK = APART | frozenset("address article aside body dd details dialog div dt f
 IMPLIED = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
            "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"}),
            **dict.fromkeys(("tbody", "thead", "tfoot"), ({"tbody", "thead", "tfoot"}, {"table"}))}
-STYLE_COMMENT = re.compile(r"/\*.*?\*/", re.S)
-HIDDEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
+# Elements that an end tag does not reach past: those of other elements, and those of a table's own parts.
+TABLE_PARTS = frozenset("table caption thead tbody tfoot tr td th".split())
+CLOSED_IN = frozenset("html table caption td th template".split())
+STYLE_COMMENT = re.compile(r"/\*(?:.*?\*/|.*)", re.S)
+SHOWN = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)", re.I)
+# Blocks of a style sheet that hold for some media only, and other rules that start with a sign.
+AT_RULE = re.compile(r"@[^{};]*+(?:;|\{(?:[^{}]++|\{[^{}]*+\})*+\}?|)")
+PLAIN_SELECTOR = re.compile(r"[a-z0-9]*(?:[.#][\w-]+)?", re.I)
+SELECTOR_PART = re.compile(r"[.#]?[\w-]+")
 SPACE = re.compile(r"[ \t\n\r\f]+")
 DEEPEST_INDENT = 12
 WIDEST_COLUMN = 60
@@ -61,6 +68,32 @@ def number(text: str | None, otherwise: int) -> int:
     return int(text) if text and text.isascii() and text.isdigit() and len(text) < 9 else otherwise
 
 
+def shown_by(style: str) -> dict[str, str]:
+    """What a style says about ``display`` and ``visibility``; the last word counts."""
+    return {name.lower(): value.lower() for name, value in SHOWN.findall(STYLE_COMMENT.sub("", style))}
+
+
+class Table:
+    """The rows of a table's cells, with the columns that cells of earlier rows reach into."""
+
+    def __init__(self) -> None:
+        self.rows: list[list[str]] = []
+        self.taken: dict[int, int] = {}  # by column, the first row that is free again
+
+    def place(self, columns: int, rows: int) -> int:
+        """Make room for a cell in the last row, and return its column."""
+        if not self.rows:
+            self.rows.append([])
+        row = self.rows[-1]
+        while self.taken.get(len(row), 0) >= len(self.rows):
+            row.append("")
+        column = len(row)
+        row += [""] * columns
+        if rows > 1:
+            self.taken |= dict.fromkeys(range(column, column + columns), len(self.rows) + rows - 1)
+        return column
+
+
 class Layout(HTMLParser):
     """Builds the text of one page."""
 
@@ -72,7 +105,10 @@ class Layout(HTMLParser):
         self.unseen = 0  # height of the stack at which something unseen was opened
         self.drawings = 0  # open drawings and formulas
         self.lists: list[int | None] = []  # the last number of each open list; None: bullets
-        self.tables: list[list[list[str]]] = []
+        self.tables: list[Table] = []
+        self.styles: dict[str, dict[str, str]] = {}  # what the page's own style sheets show and hide, by selector
+        self.revealed: list[set[str]] = []  # what an element must be and have for another rule to show it
+        self.sight: list[tuple[int, bool]] = []  # heights of the stack at which text was made invisible or visible again
 
     def close(self) -> None:
         self.ended = True
@@ -122,47 +158,88 @@ class Layout(HTMLParser):
             return
         about = dict(attrs)
         self.open.append(tag)
-        if tag in UNSEEN or tag in UNDRAWN and self.drawings or "hidden" in about or HIDDEN_STYLE.search(STYLE_COMMENT.sub("", about.get("style") or "")):
+        style = self.style_of(tag, about)
+        closed = "hidden" in about or tag == "dialog" and "open" not in about
+        if tag in UNSEEN or tag in UNDRAWN and self.drawings or style.get("display", "none" if closed else "") == "none":
             self.unseen = len(self.open)
             return
+        if style.get("visibility") in ("visible", "hidden", "collapse"):
+            self.sight.append((len(self.open), style["visibility"] == "visible"))
         self.drawings += tag in ("svg", "math")
         self.part(tag)
         if tag in ("ul", "ol"):
             self.lists.append(None if tag == "ul" else number(about.get("start"), 1) - 1)
         elif tag == "table":
-            self.tables.append([])
+            self.tables.append(Table())
         elif tag == "tr" and self.tables:
-            self.tables[-1].append([])
+            self.tables[-1].rows.append([])
+        elif tag in ("thead", "tbody", "tfoot") and self.tables:
+            self.tables[-1].taken.clear()
         if tag == "li" or tag in ("td", "th") and self.tables:
             self.flows.append(Flow())
             if tag != "li":
-                if not self.tables[-1]:
-                    self.tables[-1].append([])
-                self.flows[-1].column = len(self.tables[-1][-1])
-                self.tables[-1][-1] += [""] * min(max(1, number(about.get("colspan"), 1)), 1000)
+                columns, rows = number(about.get("colspan"), 1), number(about.get("rowspan"), 1)
+                self.flows[-1].column = self.tables[-1].place(min(max(1, columns), 1000), rows or 1 << 16)  # 0: to the end
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
             self.handle_starttag("br", [])
         elif tag in self.open:
-            self.close_to(len(self.open) - 1 - self.open[::-1].index(tag))
+            stops = ("table", "template") if tag in TABLE_PARTS else CLOSED_IN
+            for n in range(len(self.open) - 1, -1, -1):
+                if self.open[n] == tag:
+                    self.close_to(n)
+                    break
+                if self.open[n] in stops:
+                    break
+
+    def read_styles(self, sheet: str) -> None:
+        """Note what a style sheet hides. Only selectors of one element, class or id hide, and only outside of media
+        rules; any selector that an element may meet can show it again, so that no shown text is lost."""
+        sheet = STYLE_COMMENT.sub("", sheet)
+        for block in AT_RULE.sub("", sheet).split("}"):
+            selectors, _, rules = block.partition("{")
+            if style := shown_by(rules):
+                for selector in filter(PLAIN_SELECTOR.fullmatch, map(str.strip, selectors.split(","))):
+                    self.styles[selector] = self.styles.get(selector, {}) | style
+        for block in sheet.split("}"):
+            selectors, _, rules = block.rpartition("{")
+            if shown_by(rules).get("display", "none") != "none":
+                for selector in selectors.rpartition("{")[2].split(","):
+                    if not PLAIN_SELECTOR.fullmatch(selector.strip()) or "{" in selectors:
+                        last = re.split(r"[\s>+~]+", selector.strip())[-1]
+                        if ":" not in last:
+                            self.revealed.append(set(SELECTOR_PART.findall(last)))
+
+    def style_of(self, tag: str, about: dict[str, str | None]) -> dict[str, str]:
+        """What the page's style sheets and the element itself say about showing it."""
+        style: dict[str, str] = {}
+        if self.styles:
+            own = [tag, *[f".{c}" for c in (about.get("class") or "").split()], *([f"#{about['id']}"] if about.get("id") else [])]
+            for selector in [*own, *[tag + part for part in own[1:]]]:
+                style |= self.styles.get(selector, {})
+            if style.get("display") == "none" and any(parts <= {*own} for parts in self.revealed):
+                del style["display"]
+        return style | shown_by(about.get("style") or "")
 
     def close_to(self, height: int) -> None:
         """Close open elements until ``height`` are left."""
         while len(self.open) > height:
             tag = self.open.pop()
+            if self.sight and self.sight[-1][0] > len(self.open):
+                self.sight.pop()
             if self.unseen:
                 if len(self.open) < self.unseen:
                     self.unseen = 0
                 continue
             if tag in ("td", "th") and self.tables:
                 cell = self.flows.pop()
-                self.tables[-1][-1][cell.column] = cell.text()
+                self.tables[-1].rows[-1][cell.column] = cell.text()
             elif tag == "li":
                 self.item(self.flows.pop().text())
             elif tag in ("ul", "ol"):
                 self.lists.pop()
-            elif tag == "table" and (text := aligned(self.tables.pop())):
+            elif tag == "table" and (text := aligned(self.tables.pop().rows)):
                 self.part("table")
                 self.flows[-1].add(text)
             self.part(tag)
@@ -192,7 +269,9 @@ class Layout(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.open and self.open[-1] == "head" and SPACE.sub("", data):
             self.close_to(len(self.open) - 1)
-        if self.unseen:
+        if self.open and self.open[-1] == "style":
+            self.read_styles(data)
+        if self.unseen or self.sight and not self.sight[-1][1]:
             return
         if (start := self.drawing()) is not None and self.open[start] == "svg" and "text" not in self.open[start:]:
             return  # drawings show only the text of labels

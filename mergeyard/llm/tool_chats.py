@@ -46,7 +46,8 @@ def _problems() -> Column:
                         WHEN 'null' THEN schema_of_variant(given[p.key]) = 'VOID'
                         WHEN 'array' THEN schema_of_variant(given[p.key]) LIKE 'ARRAY%'
                         WHEN 'object' THEN schema_of_variant(given[p.key]) LIKE 'OBJECT%'
-                        WHEN 'integer' THEN schema_of_variant(given[p.key]) RLIKE '^(BIGINT|DECIMAL.*,0.)$'
+                        WHEN 'integer' THEN schema_of_variant(given[p.key]) RLIKE '^(BIGINT|DECIMAL|DOUBLE|FLOAT)'
+                            AND try_variant_get(given[p.key], '$', 'double') = rint(try_variant_get(given[p.key], '$', 'double'))
                         WHEN 'number' THEN schema_of_variant(given[p.key]) RLIKE '^(BIGINT|DECIMAL|DOUBLE|FLOAT)'
                         ELSE true END, true)), p -> concat('wrong type: ', p.key)),
                 transform(filter(map_entries(coalesce(s.properties, map())), p -> map_contains_key(given, p.key) AND p.value.enum IS NOT NULL

@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,14 @@ CHUNK_BYTES = 1 << 13
 RECORDS_PER_ARCHIVE = 1_000
 # Archives zipped record by record are read in pieces of this size, so that no record copies all that follow it.
 UNZIP_BYTES = 1 << 14
+READ_BYTES = 1 << 20
+# A record's header that does not end within this length is taken for damaged.
+LONGEST_HEADER = 1 << 20
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = ("id string, type string, url string, digest string, refers_to string, segment int, origin string, total bigint, block binary")
 
+DAMAGED = dict.fromkeys("id url digest refers_to segment origin total block".split()) | {"type": "damaged"}
+
 
 def _record(fields: dict[str, object], block: bytes) -> bytes:
     lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None), f"Content-Length: {len(block)}"]
@@ -80,30 +86,68 @@ def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00
      .option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path))
 
 
-def parse_archive(data: bytes) -> Iterator[dict[str, object]]:
-    """The records of one archive, plain or gzipped as a whole or record by record."""
-    if data[:2] == b"\x1f\x8b":
-        parts, at = [], 0
-        while at < len(data):
-            unzip = zlib.decompressobj(31)
+def unpacked(data: bytes) -> Iterator[bytes | None]:
+    """The pieces of an archive, plain or gzipped as a whole or record by record; null where packed data is damaged."""
+    if data[:2] != b"\x1f\x8b":
+        yield from (data[n:n + READ_BYTES] for n in range(0, len(data), READ_BYTES))
+        return
+    at = 0
+    while 0 <= at < len(data):
+        unzip = zlib.decompressobj(31)
+        try:
             while at < len(data) and not unzip.eof:
                 piece = data[at:at + UNZIP_BYTES]
-                parts.append(unzip.decompress(piece))
+                if text := unzip.decompress(piece):
+                    yield text
                 at += len(piece) - len(unzip.unused_data)
             while data[at:at + 1] == b"\0":
                 at += 1
-        data = b"".join(parts)
-    at = 0
-    while (start := data.find(b"WARC/", at)) >= 0:
-        head = data.index(b"\r\n\r\n", start)
-        lines = data[start:head].decode("utf-8", "replace").split("\r\n")[1:]
-        fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-        at = head + 4 + int(fields["content-length"])
-        bare = lambda field, f=fields: f[field].strip("<>") if field in f else None
-        whole = lambda field, f=fields: int(f[field]) if field in f else None
-        yield {"id": bare("warc-record-id"), "type": fields["warc-type"], "url": fields.get("warc-target-uri"), "digest": fields.get("warc-payload-digest"),
-               "refers_to": bare("warc-refers-to"), "segment": whole("warc-segment-number"), "origin": bare("warc-segment-origin-id") or bare("warc-record-id"),
-               "total": whole("warc-segment-total-length"), "block": data[head + 4:at]}
+        except zlib.error:
+            yield None
+            at = data.find(b"\x1f\x8b\x08", at + 1)
+
+
+def parse_archive(data: bytes) -> Iterator[dict[str, object]]:
+    """The records of one archive, unpacked one after the other. A damaged record gives a row of type ``damaged`` without
+    a block, and reading goes on at the next record that can be found."""
+    held, needed = bytearray(), 0
+    for piece in chain(unpacked(data), [b""]):
+        held += piece or b""
+        damaged = False
+        while held and (not piece or len(held) >= needed):
+            record, used, needed = next_record(held, ended=not piece)
+            if record:
+                damaged = record["type"] == DAMAGED["type"]
+                yield record
+            if not used:
+                break
+            del held[:used]
+        if piece is None and not damaged:
+            yield dict(DAMAGED)
+
+
+def next_record(held: bytearray, ended: bool) -> tuple[dict[str, object] | None, int, int]:
+    """The first record in ``held``, if it is whole; how many bytes are done with; and how many the next try needs."""
+    start = held.find(b"WARC/")
+    if start < 0:
+        return None, len(held) if ended else max(len(held) - 4, 0), 0
+    head = held.find(b"\r\n\r\n", start)
+    if head < 0:
+        open_end = not ended and len(held) - start < LONGEST_HEADER
+        return (None, start, 0) if open_end else (dict(DAMAGED), start + 5, 0)
+    lines = held[start:head].decode("utf-8", "replace").split("\r\n")[1:]
+    fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
+    bare = lambda field: fields[field].strip("<>") if field in fields else None
+    whole = lambda field: int(fields[field]) if re.fullmatch("[0-9]{1,18}", fields.get(field, "")) else None
+    size = whole("content-length")
+    if size is None or "warc-type" not in fields:
+        return dict(DAMAGED), head + 4, 0
+    end = head + 4 + size
+    if end > len(held):
+        return (dict(DAMAGED), head + 4, 0) if ended else (None, start, end - start)
+    return {"id": bare("warc-record-id"), "type": fields["warc-type"], "url": fields.get("warc-target-uri"), "digest": fields.get("warc-payload-digest"),
+            "refers_to": bare("warc-refers-to"), "segment": whole("warc-segment-number"), "origin": bare("warc-segment-origin-id") or bare("warc-record-id"),
+            "total": whole("warc-segment-total-length"), "block": bytes(held[head + 4:end])}, end, 0
 
 
 def payload_of(block: bytes) -> bytes | None:
@@ -137,7 +181,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     All files in the folder and the folders below it are read, but none whose name starts with ``_`` or ``.``. The payload
     of an HTTP response is its body, that of other records their whole block. Segmented records come back whole. Their payload is null if a segment is missing or the lengths do not
     add up, as it is where chunked framing is broken, and for revisits. A segmented record that occurs several times under
-    one identifier comes back as often. An archive is read by one task, so archives should stay below some hundred megabytes.
+    one identifier comes back as often. A record whose header is broken, whose end is missing or whose packed data is damaged
+    gives a row of type ``damaged``, with nothing else in it. An archive is read by one task, which holds it packed and unpacks it
+    record by record.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

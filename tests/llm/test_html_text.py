@@ -20,6 +20,15 @@ PAGES = {
     "lists": ("<ul><li>a<li>b<ol start=3><li>c<li>d</ol></ul>z", "- a\n- b\n  3. c\n  4. d\n\nz"),
     "table": ("<table><tr><th>n<th>name<tr><td>10<td>x<td>y</table>", "n   name\n10  x     y"),
     "spans": ("<table><tr><td colspan=2>wide<td>c<tr><td>1<td>2<td>3</table>", "wide     c\n1     2  3"),
+    "rows that span": ("<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td rowspan=0>e<tr><td>f<td>g<td>h<tbody><tr><td>i<td>j<td>k</table>",
+                       "a  b  c\n   d  e\nf  g     h\ni  j  k"),
+    "stray end tags": ("<div><table><tr><td>a</div></li></body><td>b</p><tr><td>c</table></div>d", "a  b\nc\n\nd"),
+    "dialogs": ("a<dialog>no</dialog><dialog open>b</dialog>c", "a\nb\nc"),
+    "visible again": ("<div style='visibility:hidden'>no<b style='visibility: visible'>a<i>b</i></b>no</div>c", "ab\nc"),
+    "style sheet": ("<style>/* x */ .off, p#x { color:red; display:none } @media print { .on { display:none } } nav .y{display:none}</style>"
+                    "<b class='a off'>no</b><p id=x>no</p><b class=on>a</b><b class=y>b</b><b class=off style='display:inline'>c</b>", "abc"),
+    "shown again": ("<style>.tab,.wide,.no{display:none} .tabs > .tab.on{display:block} @media (min-width: 9em){.wide{display:inline}} .no:hover{display:block}</style>"
+                    "<b class=tab>no</b><b class='tab on'>a</b><b class=wide>b</b><b class=no>no</b>", "ab"),
     "layout table": ("<table><tr><td><p>a<p>b<td>c</table>", "a\n\nb\nc"),
     "text beside cells": ("<table>lost<tr><td>a</table>", "lost\n\na"),
     "pre": ("<pre>a  b\n  c</pre>d", "a  b\n  c\n\nd"),
@@ -39,6 +48,8 @@ def test_deep_and_long_pages():
     assert page_text("<div>" * 20_000 + "x") == "x"
     assert page_text("<ul><li>" * 3_000 + "x").endswith("x")
     assert len(page_text("word " * 400_000).split()) == 400_000
+    for sheet in ("@", "a", "/*", "{", "@a{", "a{", "a{}", "@a{b{display:none}"):
+        assert page_text(f"<style>{sheet * 100_000}</style>x") == "x"
 
 
 def test_rows_stay(spark):

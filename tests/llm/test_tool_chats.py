@@ -83,3 +83,16 @@ def test_nested_arguments_are_checked(spark):
     rows = chat_messages(frame([], MESSAGES), frame([(1, 0, i, "go", text, None) for i, (text, _) in given.items()], CALLS),
                          frame([(1, i, "r") for i in given], RESULTS), frame([("go", json.dumps(schema))], TOOLS)).where("part = 1").collect()
     assert {r.call_id: r.problems for r in rows} == {i: p for i, (_, p) in given.items()}
+
+
+def test_whole_numbers_are_the_same_in_flat_and_deep_schemas(spark):
+    numbers = {"1e1": True, "2.0": True, "12345678901234567890": True, "-3": True, "2.5": False, "1e-1": False}
+    schemas = {"flat": {"properties": {"n": {"type": "integer"}}}, "deep": {"properties": {"n": {"type": "integer", "minimum": -9}}}}
+    tools = spark.createDataFrame([(name, json.dumps(s)) for name, s in schemas.items()], "tool string, schema string")
+    rows = [(1, 1, f"{tool} {n}", tool, f'{{"n": {n}}}', None) for tool in schemas for n in numbers]
+    calls = spark.createDataFrame(rows, "chat bigint, turn bigint, id string, tool string, arguments string, after string")
+    results = spark.createDataFrame([(1, r[2], "ok") for r in rows], "chat bigint, id string, content string")
+    messages = spark.createDataFrame([], "chat bigint, turn bigint, role string, text string")
+    found = {r["call_id"]: r["problems"] for r in chat_messages(messages, calls, results, tools).where("part = 1").collect()}
+    for tool in schemas:
+        assert {n: not found[f"{tool} {n}"] for n in numbers} == numbers

@@ -55,6 +55,24 @@ def test_archives_of_any_name_and_records_of_any_type(spark, tmp_path):
         "warcinfo": note, "resource": note, "metadata": note, "conversion": note, "response": b"body", "revisit": None}
 
 
+def test_damaged_archives_give_what_is_left(monkeypatch):
+    one, two, three = (web_archive._record({"WARC-Type": "resource", "WARC-Record-ID": f"<{n}>"}, b"text " * 9) + b"\r\n\r\n" for n in (1, 2, 3))
+    found = lambda data: [r["id"] or r["type"] for r in parse_archive(data)]
+    packed = [gzip.compress(r) for r in (one, two, three)]
+    broken = packed[1][:20] + bytes(len(packed[1]) - 20)
+    for size in (1, 7, 1 << 20):
+        monkeypatch.setattr(web_archive, "READ_BYTES", size)
+        monkeypatch.setattr(web_archive, "UNZIP_BYTES", size)
+        assert found(one + two + three) == found(b"".join(packed)) == found(gzip.compress(one + two + three)) == ["1", "2", "3"]
+        assert found(one + two.replace(b"Content-Length", b"Content") + three) == ["1", "damaged", "3"]
+        assert found(one + two.replace(b"Length: 45", b"Length: x") + three) == ["1", "damaged", "3"]
+        assert found(one + two.replace(b"WARC-Type", b"Type") + three) == ["1", "damaged", "3"]
+        assert found(one + two[:-20]) == found(one + two[:30]) == ["1", "damaged"]
+        assert found(packed[0] + broken + packed[2]) == ["1", "damaged", "3"]
+        assert found(packed[0] + packed[1][:-20]) == ["1", "damaged"]
+        assert found(one + two.replace(b"Length: 45", b"Length: 4500") + three) == ["1", "damaged", "3"]
+
+
 def test_framing():
     head = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: gzip, Chunked\r\n\r\n"
     assert payload_of(head + b"3;x=y\r\nabc\r\nA\r\n0123456789\r\n0\r\n\r\n") == b"abc0123456789"
