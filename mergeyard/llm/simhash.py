@@ -76,7 +76,8 @@ def close_fingerprints(codes: DataFrame, distance: int = 3) -> DataFrame:
     lookups = halves.select("half", F.col("fp").alias("by"), F.explode(ball).alias("key"))
     crowded = materialize(halves.groupBy("half", "key").count().where(F.col("count") > FULL_BUCKET).select("half", "key"),
                           "crowded-buckets")
-    light = (halves.join(crowded, ["half", "key"], "left_anti").join(lookups, ["half", "key"])
+    # Both sides are many times the stored codes by whose size Spark would choose to broadcast one of them.
+    light = (halves.join(crowded, ["half", "key"], "left_anti").join(lookups.hint("merge"), ["half", "key"])
              .where((F.col("fp") != F.col("by")) & (F.bit_count(F.col("fp").bitwiseXOR(F.col("by"))) <= distance))
              .select(F.col("fp").alias("a"), F.col("by").alias("b")))
     return light.union(_links_in_tiles(lookups.join(crowded, ["half", "key"]), distance))

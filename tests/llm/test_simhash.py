@@ -93,3 +93,10 @@ def test_components_of_chains_and_stars(spark):
     chain = [(n, n + 1) for n in range(100)] + [(500, n) for n in range(501, 560)] + [(7, 7), (-3, 900)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(chain, "a bigint, b bigint")).collect()}
     assert found == {n: 0 for n in range(101)} | {n: 500 for n in range(500, 560)} | {-3: -3, 900: -3}
+
+
+def test_lookups_are_not_gathered_on_the_driver(spark):
+    # Each stored code is looked up under many values, so that the stored size says nothing about the join's.
+    codes = spark.range(1000).withColumnRenamed("id", "fp")
+    plan = simhash.close_fingerprints(codes)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [half" in plan
