@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from mergeyard.plans import history, merges
+from mergeyard.plans.context import Context
 from mergeyard.sources.store import load_store
 from mergeyard.streaming import jobs as streams
 
@@ -76,3 +79,24 @@ def test_streams_merge_by_every_key(spark, shared, tmp_path, max_files):
     assert {(r["bucket"], r["master_key"], r["key_value"]): dict(r["fields"]) for r in got} == model.final_masters(masters)
     assert {r["delivery_seq"]: r["status"] for r in streams.merge_stream_outcomes(spark, out).collect()} == {k: v[0] for k, v in outcomes.items()}
     assert {r["delivery_seq"]: r.asDict() for r in streams.merge_stream_statistics(spark, out).collect()} == {s["delivery_seq"]: s for s in stats}
+
+
+def test_two_keys_that_take_turns_need_no_run_for_each_turn(spark):
+    draw = random.Random(5)
+    b = StoreBuilder().feed(0, "People", "user/p*.csv", "mstr/p.csv", "Id").feed(1, "Mail", "user/m*.csv", "mstr/p.csv", "Email")
+    value = lambda most: draw.choice(["", *range(most)])
+    for bucket in ("a", "b"):
+        b.obj(bucket, "mstr/p.csv", ["Id,Email", *[f"{value(9)},{value(9)}" for _ in range(12)]])
+        for n in range(14):
+            header = draw.choice(["Id,Email", "Id,Email,Name"])
+            b.obj(bucket, f"user/{'pm'[n % 2]}{n}.csv", [header, *[",".join(str(value(12)) for _ in header.split(",")) for _ in range(3)]])
+            b.notice(100 * (bucket == "b") + n + 1, bucket, f"user/{'pm'[n % 2]}{n}.csv", n)
+    path = b.write()
+    model = Model(path)
+    _, _, masters = model.run()
+    run = Context.open(spark, path).announced_run()
+    got = {(r["bucket"], r["master_key"], r["record_no"]): r["record_text"] for r in run.master_text().collect()}
+    assert got == {(*key, n): line for key, m in masters.items() for n, line in enumerate(model.text(m))}
+    got = run.final_masters().collect()
+    assert {(r["bucket"], r["master_key"], r["key_value"]): dict(r["fields"]) for r in got} == model.final_masters(masters)
+    assert "later" not in vars(run)
