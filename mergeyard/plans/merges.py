@@ -36,7 +36,7 @@ def _published(spark: SparkSession, run: MergeRun, out: str | None) -> MergeRun:
     """Write the run's masters as delimited text in their feed's dialect, as a new version under ``out``
     (a fresh work folder if none is given). The surviving rows are stored once for this and for the result."""
     run.settle()
-    publish_masters(run.master_text(), out or fresh_dir(spark, "masters"), time.time_ns())
+    publish_masters(run.text_in_order(), out or fresh_dir(spark, "masters"), time.time_ns())
     return run
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from mergeyard.plans import history, merges, queue, store_jobs
+from mergeyard.plans.context import Context
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -41,3 +42,10 @@ def test_result_does_not_depend_on_shuffle_partitions(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_stored_masters_are_written_without_moving_rows_to_join_or_number_them(spark, data_dir):
+    run = Context.open(spark, f"{data_dir}/sf0.001").announced_run()
+    run.settle()
+    plan = _plan(run.text_in_order())
+    assert "SortMergeJoin" not in plan and "Window" not in plan
