@@ -49,3 +49,7 @@ def test_stored_masters_are_written_without_moving_rows_to_join_or_number_them(s
     run.settle()
     plan = _plan(run.text_in_order())
     assert "SortMergeJoin" not in plan and "Window" not in plan
+
+
+def test_change_log_moves_no_rows_to_join_short_lists(spark, data_dir):
+    assert "SortMergeJoin" not in _plan(history.key_change_log(spark, f"{data_dir}/sf0.001"))
