@@ -53,3 +53,7 @@ def test_stored_masters_are_written_without_moving_rows_to_join_or_number_them(s
 
 def test_change_log_moves_no_rows_to_join_short_lists(spark, data_dir):
     assert "SortMergeJoin" not in _plan(history.key_change_log(spark, f"{data_dir}/sf0.001"))
+
+
+def test_change_log_moves_hashes_of_rows(spark, data_dir):
+    assert "SortAggregate" not in _plan(history.key_change_log(spark, f"{data_dir}/sf0.001"))
