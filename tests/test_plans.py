@@ -57,3 +57,7 @@ def test_change_log_moves_no_rows_to_join_short_lists(spark, data_dir):
 
 def test_change_log_moves_hashes_of_rows(spark, data_dir):
     assert "SortAggregate" not in _plan(history.key_change_log(spark, f"{data_dir}/sf0.001"))
+
+
+def test_overwritten_rows_move_as_text(spark, data_dir):
+    assert "to_json" in _plan(history.null_overwrites(spark, f"{data_dir}/sf0.001"))
