@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import notices as nt
-from ..operators.merge import MASTER, STATUS_INVALID, STATUS_KEY_ERROR, STATUS_SUCCESS, STATUS_UNROUTED, MergeRun, upload_status
+from ..operators.merge import MASTER, STATUS_INVALID, STATUS_KEY_ERROR, STATUS_SUCCESS, STATUS_UNROUTED, MergeRun, in_columns, per_key, upload_status
 from ..operators.routing import FEED_FIELDS, route_frame
 from ..functions.delimited import encode_record
 from ..operators.running import running
@@ -186,6 +186,7 @@ def stream_outcome_counts_hourly(spark: SparkSession, path: str, checkpoint: str
 
 _ROWS = ("bucket string, master_key string, key_value string, ord_ts timestamp, ord_seq bigint, ord bigint, "
          "object_id bigint, values array<string>")
+POSITION = ["ord_ts", "ord_seq", "ord"]
 _COLS = "bucket string, master_key string, column_name string, ord_ts timestamp, ord_seq bigint, pos int"
 _MANIFEST = "bucket string, master_key string, version bigint, file_size bigint, primary_key string"
 _OUTCOMES = ("delivery_seq bigint, msg_id string, received_at timestamp, bucket string, object_key string, "
@@ -217,10 +218,16 @@ class MasterVersions:
             *[f"{self.rows_root}/v={v:019d}" for v in versions]).withColumn("version", F.col("v").cast("bigint")).drop("v")
         return allv.join(wanted, [*MASTER, "version"], "left_semi").drop("version")
 
-    def write(self, rows: DataFrame, sizes: DataFrame, manifest: DataFrame, batch_id: int) -> None:
-        """Write the touched masters' rows as version ``batch_id``; ``sizes`` (bucket, master_key,
-        file_size, primary_key) names the touched masters, their new byte size and the column their rows are keyed by."""
-        rows.write.mode("overwrite").partitionBy(*MASTER).parquet(f"{self.rows_root}/v={batch_id:019d}")
+    def write_rows(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Write the touched masters' rows as version ``batch_id``, which counts once ``name_version`` names it; return them as stored."""
+        folder = f"{self.rows_root}/v={batch_id:019d}"
+        # Else every task would write a file for every master.
+        rows.hint("rebalance", *MASTER).write.mode("overwrite").partitionBy(*MASTER).parquet(folder)
+        return self.spark.read.schema(_ROWS).parquet(folder)
+
+    def name_version(self, sizes: DataFrame, manifest: DataFrame, batch_id: int) -> None:
+        """Make version ``batch_id`` the newest of the masters in ``sizes`` (bucket, master_key, file_size,
+        primary_key): their new byte size and the column their rows are keyed by."""
         kept = manifest.join(sizes, MASTER, "left_anti")
         fresh = sizes.select(*MASTER, F.lit(batch_id).cast("bigint").alias("version"), "file_size", "primary_key")
         self.manifest.write(kept.unionByName(fresh), batch_id)
@@ -235,7 +242,7 @@ def _first_keys(ok: DataFrame) -> DataFrame:
     return ok.groupBy(*MASTER).agg(F.min_by("primary_key", F.struct("received_at", "delivery_seq")).alias("primary_key"))
 
 
-def _batch_statistics(ctx: Context, ok: DataFrame, old_rows: DataFrame, start_rows: DataFrame,
+def _batch_statistics(ctx: Context, ok: DataFrame, old_rows: DataFrame, rekeyed: DataFrame | None, start_rows: DataFrame,
                       current_cols: DataFrame, fresh: DataFrame, manifest: DataFrame,
                       parsed: DataFrame) -> DataFrame:
     """The fifteen statistics of a batch's Success deliveries, each against its master as the
@@ -246,16 +253,20 @@ def _batch_statistics(ctx: Context, ok: DataFrame, old_rows: DataFrame, start_ro
     w = Window.partitionBy(*MASTER).orderBy("received_at", "delivery_seq")
     ups = ok.select(*MASTER, F.col("upload_id").alias("object_id"), "delivery_seq",
                     F.row_number().over(w).alias("file_seq"))
-    masters = _first_keys(ok).select(
-        *MASTER, md["delimiter"].alias("delimiter"), md["qualifier"].alias("qualifier"), "primary_key")
+    # Stored, like the column lists of the text: Spark then knows how short they are and moves no master's rows into one task.
+    masters = materialize(_first_keys(ok).select(
+        *MASTER, md["delimiter"].alias("delimiter"), md["qualifier"].alias("qualifier"), "primary_key"), "masters")
     zero = masters.select(*MASTER, F.lit(None).cast("bigint").alias("object_id"),
                           F.lit(None).cast("bigint").alias("delivery_seq"), F.lit(0).alias("file_seq"),
                           "delimiter", "qualifier", "primary_key")
     files = zero.unionByName(ups.join(masters, MASTER))
-    # Numbered in master order, since rows keyed anew may repeat a key and the last one stays.
-    hour = F.floor(F.unix_micros("ord_ts") / F.lit(3_600_000_000))
-    base = running(old_rows.unionByName(start_rows), MASTER, ["ord_ts", "ord_seq", "ord"], hour, count="record_no").select(
-        *MASTER, F.lit(0).alias("file_seq"), "object_id", "record_no", "key_value", "values")
+    # The rows of a listed master have their order. Other state rows have one key each and need none, except for those
+    # keyed anew: they may repeat a key, of which the last one stays.
+    base = old_rows.unionByName(start_rows).withColumn("record_no", F.col("ord").cast("int"))
+    if rekeyed is not None:
+        hour = F.floor(F.unix_micros("ord_ts") / F.lit(3_600_000_000))
+        base = base.unionByName(running(rekeyed, MASTER, ["ord_ts", "ord_seq", "ord"], hour, count="record_no"))
+    base = base.select(*MASTER, F.lit(0).alias("file_seq"), "object_id", "record_no", "key_value", "values")
     up_rows = ups.join(parsed, "object_id").select(
         *MASTER, "file_seq", "object_id", "record_no", "key_value", "values")
     stack = base.unionByName(up_rows).join(masters.select(*MASTER, "delimiter", "qualifier"), MASTER).withColumn(
@@ -275,24 +286,19 @@ def _batch_statistics(ctx: Context, ok: DataFrame, old_rows: DataFrame, start_ro
 
 
 def _master_records(ctx: Context, rows: DataFrame, cols: DataFrame) -> DataFrame:
-    """Masters as written records in their feed's dialect: header first, then rows in merge order
-    (position ascending), numbered in hourly buckets of position rather than per master."""
+    """Masters as written records in their feed's dialect, each row with its position (``POSITION``), by which they are
+    written. A header has none and so comes first."""
     md = ctx.registry.master_dialect(F.col("master_key"))
     columns = cols.groupBy(*MASTER).agg(
         F.sort_array(F.collect_list(F.struct("ord_ts", "ord_seq", "pos", "column_name"))).alias("c")
     ).select(*MASTER, F.transform("c", lambda x: x["column_name"]).alias("columns"),
              md["delimiter"].alias("d"), md["qualifier"].alias("q"))
+    columns = materialize(columns, "master-columns")
     headers = ctx.catalog.files.select("object_id", F.col("header").alias("_h"))
-    hour = F.floor(F.unix_micros("ord_ts") / F.lit(3_600_000_000))
-    numbered = running(rows, MASTER, ["ord_ts", "ord_seq", "ord"], hour, count="record_no")
-    body = numbered.join(headers, "object_id").join(columns, MASTER).select(
-        *MASTER, F.col("record_no").cast("bigint"),
-        encode_record(F.transform("columns", lambda c: F.get(F.col("values"),
-                                                             F.array_position(F.col("_h"), c).cast("int") - 1)),
-                      F.col("d"), F.col("q")).alias("record_text"))
-    head = columns.select(*MASTER, F.lit(0).cast("bigint").alias("record_no"),
-                          encode_record(F.col("columns"), F.col("d"), F.col("q")).alias("record_text"))
-    return head.unionByName(body)
+    body = rows.join(headers, "object_id").join(columns, MASTER).withColumn("row_values", in_columns("columns", "values", "_h")).select(
+        *MASTER, *POSITION, encode_record(F.col("row_values"), F.col("d"), F.col("q")).alias("record_text"))
+    head = columns.select(*MASTER, encode_record(F.col("columns"), F.col("d"), F.col("q")).alias("record_text"))
+    return head.unionByName(body, allowMissingColumns=True)
 
 
 def merge_stream_text(spark: SparkSession, out: str, registry) -> DataFrame:
@@ -351,27 +357,28 @@ def stream_merge_notices(spark: SparkSession, path: str, checkpoint: str | None
                 merge_part(parts.where(F.col("phase") == n).select(*ok.columns), version + n)
         st.unpersist()
 
-    def keyed_anew(rows: DataFrame, ok: DataFrame, manifest: DataFrame) -> DataFrame:
-        """State rows, by the key column that this part's deliveries merge by."""
+    def keyed_anew(rows: DataFrame, ok: DataFrame, manifest: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """State rows, by the key column that this part's deliveries merge by: those that have it already, and the others."""
         other = materialize(manifest.withColumnRenamed("primary_key", "_old").join(_first_keys(ok), MASTER).where("_old != primary_key")
                             .select(*MASTER, "primary_key"), "other-keys")
         if other.isEmpty():
-            return rows
+            return rows, None
         again = rows.join(other, MASTER).join(headers, "object_id").withColumn("key_value", key).select(*rows.columns)
-        return rows.join(other, MASTER, "left_anti").unionByName(again)
+        return rows.join(other, MASTER, "left_anti"), again
 
     def merge_part(ok: DataFrame, batch_id: int) -> None:
+        ok = materialize(ok, "merged-deliveries")
         touched = ok.select(*MASTER).distinct()
         manifest = masters_t.manifest.read_before(batch_id)
         current_cols = cols_t.read_before(batch_id)
         fresh = touched.join(manifest, MASTER, "left_anti")
         # Masters seen for the first time start from their listing (absent: the key column alone).
-        fresh = fresh.join(_first_keys(ok), MASTER).join(listed, MASTER, "left")
+        fresh = materialize(fresh.join(_first_keys(ok), MASTER).join(listed, MASTER, "left"), "first-seen")
         # The records this batch reads (its uploads and the listings of first-touched masters),
-        # parsed once and reused by the merge and the statistics.
+        # parsed and stored once for the merge and the statistics.
         ids = fresh.where(F.col("object_id").isNotNull()).select("object_id").unionByName(
             ok.select(F.col("upload_id").alias("object_id"))).distinct()
-        needed = parsed.join(ids, "object_id", "left_semi").persist()
+        needed = materialize(parsed.join(ids, "object_id", "left_semi"), "batch-records")
         start_rows = fresh.where(F.col("object_id").isNotNull()).join(needed, "object_id").select(
             *MASTER, key.alias("key_value"), epoch.alias("ord_ts"), F.lit(0).cast("bigint").alias("ord_seq"),
             F.col("record_no").cast("bigint").alias("ord"), "object_id", "values")
@@ -386,26 +393,27 @@ def stream_merge_notices(spark: SparkSession, path: str, checkpoint: str | None
             *MASTER, F.posexplode("header").alias("pos", "column_name"), "received_at", "delivery_seq",
         ).select(*MASTER, "column_name", F.col("received_at").alias("ord_ts"),
                  F.col("delivery_seq").alias("ord_seq"), F.col("pos").cast("int"))
-        old_rows = keyed_anew(masters_t.rows(touched, manifest), ok, manifest)
+        old_rows, rekeyed = keyed_anew(masters_t.rows(touched, manifest), ok, manifest)
         all_rows = old_rows.unionByName(start_rows).unionByName(up_rows)
-        w = Window.partitionBy(*MASTER, "key_value").orderBy(
+        if rekeyed is not None:
+            all_rows = all_rows.unionByName(rekeyed)
+        w = per_key().orderBy(
             F.col("ord_ts").desc(), F.col("ord_seq").desc(), F.col("ord").desc())
-        new_rows = all_rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+        new_rows = masters_t.write_rows(all_rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn"), batch_id)
         # Column orders are small (one row per master and column) and kept whole per version.
         all_cols = current_cols.unionByName(start_cols).unionByName(up_cols)
         new_cols = all_cols.groupBy(*MASTER, "column_name").agg(F.min(F.struct("ord_ts", "ord_seq", "pos")).alias("f"))
         new_cols = new_cols.select(*MASTER, "column_name", "f.ord_ts", "f.ord_seq", "f.pos")
-        stats = _batch_statistics(ctx, ok, old_rows, start_rows, current_cols, fresh, manifest, needed)
+        stats = _batch_statistics(ctx, ok, old_rows, rekeyed, start_rows, current_cols, fresh, manifest, needed)
         stats = stats.persist()
         stats_t.write(stats, batch_id)
         sizes = stats.groupBy(*MASTER).agg(F.max_by("mstr_new_file_size", "delivery_seq").alias("file_size")).join(_first_keys(ok), MASTER)
         # The manifest names a version last, when its text and columns are complete.
         publish_masters(_master_records(ctx, new_rows, new_cols.join(touched, MASTER, "left_semi")),
-                        f"{out}/text", batch_id)
+                        f"{out}/text", batch_id, order=POSITION)
         cols_t.write(new_cols, batch_id)
-        masters_t.write(new_rows, sizes, manifest, batch_id)
-        for cached in (stats, needed):
-            cached.unpersist()
+        masters_t.name_version(sizes, manifest, batch_id)
+        stats.unpersist()
 
     run_until_done(_distinct_stream(spark, path, max_files), checkpoint, batch_fn=merge_batch)
     manifest = masters_t.manifest.latest()
@@ -413,9 +421,9 @@ def stream_merge_notices(spark: SparkSession, path: str, checkpoint: str | None
     cols = cols_t.latest().groupBy(*MASTER).agg(
         F.sort_array(F.collect_list(F.struct("ord_ts", "ord_seq", "pos", "column_name"))).alias("c")
     ).select(*MASTER, F.transform("c", lambda x: x["column_name"]).alias("columns"))
+    cols = materialize(cols, "master-columns")
     j = rows.join(headers.withColumnRenamed("header", "_h"), "object_id").join(cols, MASTER)
-    vals = F.transform("columns", lambda c: F.get(F.col("values"), F.array_position(F.col("_h"), c).cast("int") - 1))
-    return j.select(*MASTER, "key_value", F.map_from_arrays("columns", vals).alias("fields"))
+    return j.select(*MASTER, "key_value", F.map_from_arrays("columns", in_columns("columns", "values", "_h")).alias("fields"))
 
 
 def merge_stream_outcomes(spark: SparkSession, out: str) -> DataFrame:

@@ -60,4 +60,5 @@ def test_change_log_moves_hashes_of_rows(spark, data_dir):
 
 
 def test_overwritten_rows_move_as_text(spark, data_dir):
-    assert "to_json" in _plan(history.null_overwrites(spark, f"{data_dir}/sf0.001"))
+    found = history.null_overwrites(spark, f"{data_dir}/sf0.001")
+    assert "to_json(" in found._jdf.queryExecution().analyzed().toString()

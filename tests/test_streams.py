@@ -14,6 +14,7 @@ from mergeyard.operators.notices import parse_notices
 from mergeyard.operators.routing import Registry
 from mergeyard.operators.sessions import sessions
 from mergeyard.plans import merges, queue
+from mergeyard.plans.context import Context
 from mergeyard.streaming import jobs
 
 PIECES = 4
@@ -117,3 +118,9 @@ def test_stream_hourly_outcomes_match_batch(spark, split_store):
     expected = sorted(tuple(r) for r in out.groupBy(F.window("received_at", "1 hour").start.alias("w"), "status")
                       .agg(F.count(F.lit(1))).collect())
     assert got == expected
+
+
+def test_written_masters_are_not_numbered(spark, data_dir):
+    rows, columns = spark.createDataFrame([], jobs._ROWS), spark.createDataFrame([], jobs._COLS)
+    text = jobs._master_records(Context.open(spark, f"{data_dir}/sf0.001"), rows, columns)
+    assert "Window" not in text._jdf.queryExecution().optimizedPlan().toString()
