@@ -61,6 +61,6 @@ def _write_tables(rows: DataFrame, layouts: DataFrame, out: str) -> None:
                 name = f"{name}_{place}"
             taken.add(name.lower())
             columns.append(F.col(MAPS[column["type"]])[column["name"]].alias(name))
-        # Ranges keep a master's rows in few files, and split a large one over many tasks.
-        alike = rows.where(F.col("layout") == layout["layout"]).repartitionByRange(*MASTER, "key_value")
+        # This keeps a master's rows in few files, and splits a large one over many tasks, without sampling rows for the driver.
+        alike = rows.where(F.col("layout") == layout["layout"]).hint("rebalance", *MASTER)
         alike.select(*MASTER, *columns).write.mode("append").partitionBy(*MASTER).parquet(out)

@@ -80,3 +80,11 @@ def test_nothing_merged_gives_no_tables(spark):
     b = StoreBuilder()
     b.obj("b", "mstr/f.csv", ["Id", "1"])
     assert typed_masters.publish_typed_masters(spark, b.notice(1, "b", "user/lost.csv", 1).write()).collect() == []
+
+
+def test_no_rows_are_sampled_for_the_driver(spark, mixed_store, monkeypatch):
+    def sampled(*_):
+        raise AssertionError("ranges are cut by a sample that the driver gathers")
+
+    monkeypatch.setattr(type(spark.range(0)), "repartitionByRange", sampled)
+    assert typed_masters.publish_typed_masters(spark, mixed_store).count() > 0
