@@ -218,12 +218,11 @@ class MasterVersions:
             *[f"{self.rows_root}/v={v:019d}" for v in versions]).withColumn("version", F.col("v").cast("bigint")).drop("v")
         return allv.join(wanted, [*MASTER, "version"], "left_semi").drop("version")
 
-    def write_rows(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Write the touched masters' rows as version ``batch_id``, which counts once ``name_version`` names it; return them as stored."""
+    def write_rows(self, rows: DataFrame, batch_id: int) -> None:
+        """Write the touched masters' rows as version ``batch_id``, which counts once ``name_version`` names it."""
         folder = f"{self.rows_root}/v={batch_id:019d}"
         # Else every task would write a file for every master.
         rows.hint("rebalance", *MASTER).write.mode("overwrite").partitionBy(*MASTER).parquet(folder)
-        return self.spark.read.schema(_ROWS).parquet(folder)
 
     def name_version(self, sizes: DataFrame, manifest: DataFrame, batch_id: int) -> None:
         """Make version ``batch_id`` the newest of the masters in ``sizes`` (bucket, master_key, file_size,
@@ -337,15 +336,17 @@ def stream_merge_notices(spark: SparkSession, path: str, checkpoint: str | None
     key = F.get("values", F.array_position("header", F.col("primary_key")).cast("int") - 1)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():  # a batch run only to advance the watermark
+        # Read back in the caller's session: the stream's own one plans without adaptive execution, so that every small
+        # table would take as many tasks as a large one.
+        st = materialize(_statuses(batch, ctx), "statuses", spark)
+        if st.isEmpty():  # a batch run only to advance the watermark
             return
         version = batch_id * MOST_PARTS
-        st = _statuses(batch, ctx).persist()
         able = st.where(F.col("status").isin(STATUS_SUCCESS, STATUS_KEY_ERROR)).select(*MASTER, "primary_key")
         keyed = masters_t.manifest.read_before(version).select(*MASTER, "primary_key").join(able, MASTER, "left_semi")
         shared = not sharing_masters(able.unionByName(keyed)).isEmpty()
         if shared:
-            st = statuses_in_order(cat, materialize(st, "statuses"), known=cols_t.read_before(version).join(able, MASTER, "left_semi"))
+            st = statuses_in_order(cat, st, known=cols_t.read_before(version).join(able, MASTER, "left_semi"))
         outcomes_t.write(st.select(*[c.split(" ")[0] for c in _OUTCOMES.split(", ")]), batch_id)
         ok = st.where(F.col("status") == STATUS_SUCCESS).select(
             *MASTER, "upload_id", "delivery_seq", "received_at", "primary_key")
@@ -355,7 +356,6 @@ def stream_merge_notices(spark: SparkSession, path: str, checkpoint: str | None
             parts = in_phases(ok.withColumns({"order_a": F.col("received_at"), "order_b": F.col("delivery_seq")}))
             for n in range((parts.agg(F.max("phase")).first()[0] or 0) + 1):
                 merge_part(parts.where(F.col("phase") == n).select(*ok.columns), version + n)
-        st.unpersist()
 
     def keyed_anew(rows: DataFrame, ok: DataFrame, manifest: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """State rows, by the key column that this part's deliveries merge by: those that have it already, and the others."""
@@ -399,25 +399,28 @@ def stream_merge_notices(spark: SparkSession, path: str, checkpoint: str | None
             all_rows = all_rows.unionByName(rekeyed)
         w = per_key().orderBy(
             F.col("ord_ts").desc(), F.col("ord_seq").desc(), F.col("ord").desc())
-        new_rows = masters_t.write_rows(all_rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn"), batch_id)
+        # Stored as they come from the merge, in parts of like size. Read back by master, the rows of all large masters would share
+        # one task, as Spark packs files by their number when most are small.
+        new_rows = materialize(all_rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn"), "merged-rows")
+        masters_t.write_rows(new_rows, batch_id)
         # Column orders are small (one row per master and column) and kept whole per version.
         all_cols = current_cols.unionByName(start_cols).unionByName(up_cols)
         new_cols = all_cols.groupBy(*MASTER, "column_name").agg(F.min(F.struct("ord_ts", "ord_seq", "pos")).alias("f"))
-        new_cols = new_cols.select(*MASTER, "column_name", "f.ord_ts", "f.ord_seq", "f.pos")
+        new_cols = materialize(new_cols.select(*MASTER, "column_name", "f.ord_ts", "f.ord_seq", "f.pos"), "columns")
         stats = _batch_statistics(ctx, ok, old_rows, rekeyed, start_rows, current_cols, fresh, manifest, needed)
-        stats = stats.persist()
         stats_t.write(stats, batch_id)
-        sizes = stats.groupBy(*MASTER).agg(F.max_by("mstr_new_file_size", "delivery_seq").alias("file_size")).join(_first_keys(ok), MASTER)
+        sizes = stats_t.read(batch_id).groupBy(*MASTER).agg(F.max_by("mstr_new_file_size", "delivery_seq").alias("file_size")).join(_first_keys(ok), MASTER)
         # The manifest names a version last, when its text and columns are complete.
-        publish_masters(_master_records(ctx, new_rows, new_cols.join(touched, MASTER, "left_semi")),
-                        f"{out}/text", batch_id, order=POSITION)
+        # Records are stored before they are put in order, since Spark reads them up to three times for that.
+        records = materialize(_master_records(ctx, new_rows, new_cols.join(touched, MASTER, "left_semi")), "records")
+        publish_masters(records, f"{out}/text", batch_id, order=POSITION)
         cols_t.write(new_cols, batch_id)
         masters_t.name_version(sizes, manifest, batch_id)
-        stats.unpersist()
 
     run_until_done(_distinct_stream(spark, path, max_files), checkpoint, batch_fn=merge_batch)
     manifest = masters_t.manifest.latest()
-    rows = masters_t.rows(manifest.select(*MASTER), manifest)
+    # Spread by key: files of large masters are read by few tasks.
+    rows = masters_t.rows(manifest.select(*MASTER), manifest).repartition(*MASTER, "key_value")
     cols = cols_t.latest().groupBy(*MASTER).agg(
         F.sort_array(F.collect_list(F.struct("ord_ts", "ord_seq", "pos", "column_name"))).alias("c")
     ).select(*MASTER, F.transform("c", lambda x: x["column_name"]).alias("columns"))

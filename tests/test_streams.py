@@ -124,3 +124,18 @@ def test_written_masters_are_not_numbered(spark, data_dir):
     rows, columns = spark.createDataFrame([], jobs._ROWS), spark.createDataFrame([], jobs._COLS)
     text = jobs._master_records(Context.open(spark, f"{data_dir}/sf0.001"), rows, columns)
     assert "Window" not in text._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_merge_encodes_masters_once_and_spreads_its_result(spark, data_dir, monkeypatch):
+    """Ordering the text reads its records several times, so they are stored by then. Files of large masters share a task when
+    they are read, so the rows are spread before they get their fields."""
+    written, publish = [], jobs.publish_masters
+
+    def recording(records, *args, **kwargs):
+        written.append(records._jdf.queryExecution().optimizedPlan().toString())
+        return publish(records, *args, **kwargs)
+
+    monkeypatch.setattr(jobs, "publish_masters", recording)
+    merged = jobs.stream_merge_notices(spark, f"{data_dir}/sf0.001")
+    assert len(written) == 1 and "Join" not in written[0] and "array_join" not in written[0]
+    assert "RepartitionByExpression" in merged._jdf.queryExecution().optimizedPlan().toString()
