@@ -139,3 +139,17 @@ def test_a_merge_encodes_masters_once_and_spreads_its_result(spark, data_dir, mo
     merged = jobs.stream_merge_notices(spark, f"{data_dir}/sf0.001")
     assert len(written) == 1 and "Join" not in written[0] and "array_join" not in written[0]
     assert "RepartitionByExpression" in merged._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_statistics_are_planned_adaptively(spark, data_dir, monkeypatch):
+    """In a stream's own session every small table of the statistics would take as many tasks as a large one."""
+    adaptive, measure = [], jobs._batch_statistics
+
+    def recording(*args):
+        stats = measure(*args)
+        adaptive.append(stats.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        return stats
+
+    monkeypatch.setattr(jobs, "_batch_statistics", recording)
+    assert jobs.stream_merge_statistics(spark, f"{data_dir}/sf0.001").count() > 0
+    assert adaptive == ["true"]
