@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import notices as nt
-from ..operators.merge import MASTER, STATUS_INVALID, STATUS_KEY_ERROR, STATUS_SUCCESS, STATUS_UNROUTED, MergeRun, in_columns, per_key, upload_status
+from ..operators.merge import MASTER, STATUS_INVALID, STATUS_KEY_ERROR, STATUS_SUCCESS, STATUS_UNROUTED, MergeRun, in_columns, pack_order, per_key, upload_status
 from ..operators.routing import FEED_FIELDS, route_frame
-from ..functions.delimited import encode_record
+from ..functions.delimited import encode_record, encoded_bytes
 from ..operators.running import running
 from ..operators.sessions import joined_sessions, sessions
 from ..operators.shared_masters import in_phases, sharing_masters, statuses_in_order
@@ -184,8 +184,9 @@ def stream_outcome_counts_hourly(spark: SparkSession, path: str, checkpoint: str
 
 # -- the merge as a stream -----------------------------------------------------------------------
 
+# Rows are stored as text (``Catalog.keyed_texts``); only those of older versions as a list of values.
 _ROWS = ("bucket string, master_key string, key_value string, ord_ts timestamp, ord_seq bigint, ord bigint, "
-         "object_id bigint, values array<string>")
+         "object_id bigint, values array<string>, record_text string, value_bytes bigint, plain_fields int")
 POSITION = ["ord_ts", "ord_seq", "ord"]
 _COLS = "bucket string, master_key string, column_name string, ord_ts timestamp, ord_seq bigint, pos int"
 _MANIFEST = "bucket string, master_key string, version bigint, file_size bigint, primary_key string"
@@ -243,7 +244,7 @@ def _first_keys(ok: DataFrame) -> DataFrame:
 
 def _batch_statistics(ctx: Context, ok: DataFrame, old_rows: DataFrame, rekeyed: DataFrame | None, start_rows: DataFrame,
                       current_cols: DataFrame, fresh: DataFrame, manifest: DataFrame,
-                      parsed: DataFrame) -> DataFrame:
+                      uploaded: DataFrame) -> DataFrame:
     """The fifteen statistics of a batch's Success deliveries, each against its master as the
     earlier deliveries left it: file 0 is the master's state before the batch (its rows, column
     order and byte size), files 1..n the batch's uploads in receipt order."""
@@ -261,15 +262,16 @@ def _batch_statistics(ctx: Context, ok: DataFrame, old_rows: DataFrame, rekeyed:
     files = zero.unionByName(ups.join(masters, MASTER))
     # The rows of a listed master have their order. Other state rows have one key each and need none, except for those
     # keyed anew: they may repeat a key, of which the last one stays.
-    base = old_rows.unionByName(start_rows).withColumn("record_no", F.col("ord").cast("int"))
+    base = old_rows.withColumn("record_no", F.col("ord").cast("int"))
     if rekeyed is not None:
         hour = F.floor(F.unix_micros("ord_ts") / F.lit(3_600_000_000))
         base = base.unionByName(running(rekeyed, MASTER, ["ord_ts", "ord_seq", "ord"], hour, count="record_no"))
-    base = base.select(*MASTER, F.lit(0).alias("file_seq"), "object_id", "record_no", "key_value", "values")
-    up_rows = ups.join(parsed, "object_id").select(
-        *MASTER, "file_seq", "object_id", "record_no", "key_value", "values")
-    stack = base.unionByName(up_rows).join(masters.select(*MASTER, "delimiter", "qualifier"), MASTER).withColumn(
-        "ord", F.col("file_seq").cast("bigint") * F.lit(1 << 31) + F.col("record_no").cast("bigint"))
+    value_bytes = F.coalesce("value_bytes", encoded_bytes(F.col("values"), F.col("delimiter"), F.col("qualifier"))).alias("value_bytes")
+    base = base.join(masters.select(*MASTER, "delimiter", "qualifier"), MASTER).select(
+        *MASTER, F.lit(0).alias("file_seq"), "record_no", "key_value", value_bytes)
+    start = start_rows.select(*MASTER, F.lit(0).alias("file_seq"), F.col("ord").cast("int").alias("record_no"), "key_value", "value_bytes")
+    up_rows = ups.join(uploaded, "object_id").select(*MASTER, "file_seq", "record_no", "key_value", "value_bytes")
+    stack = base.unionByName(start).unionByName(up_rows).withColumn("ord", pack_order(F.col("file_seq"), F.col("record_no")))
     known = current_cols.groupBy(*MASTER).agg(
         F.sort_array(F.collect_list(F.struct("ord_ts", "ord_seq", "pos", "column_name"))).alias("c")
     ).select(*MASTER, F.transform("c", lambda x: x["column_name"]).alias("header"))
@@ -294,8 +296,12 @@ def _master_records(ctx: Context, rows: DataFrame, cols: DataFrame) -> DataFrame
              md["delimiter"].alias("d"), md["qualifier"].alias("q"))
     columns = materialize(columns, "master-columns")
     headers = ctx.catalog.files.select("object_id", F.col("header").alias("_h"))
-    body = rows.join(headers, "object_id").join(columns, MASTER).withColumn("row_values", in_columns("columns", "values", "_h")).select(
-        *MASTER, *POSITION, encode_record(F.col("row_values"), F.col("d"), F.col("q")).alias("record_text"))
+    # Most uploads have the first columns of their master, in order. Their plain records lack nothing but delimiters.
+    missing = F.when(F.slice("columns", F.lit(1), F.size("_h")) == F.col("_h"), F.size("columns") - F.col("plain_fields"))
+    body = rows.join(headers, "object_id").join(columns, MASTER).withColumn("missing", missing)
+    plain = body.where("missing IS NOT NULL").select(*MASTER, *POSITION, F.concat("record_text", F.expr("repeat(d, missing)")).alias("record_text"))
+    other = ctx.catalog.read_values(body.where("missing IS NULL")).withColumn("row_values", in_columns("columns", "values", "_h"))
+    body = plain.unionByName(other.select(*MASTER, *POSITION, encode_record(F.col("row_values"), F.col("d"), F.col("q")).alias("record_text")))
     head = columns.select(*MASTER, encode_record(F.col("columns"), F.col("d"), F.col("q")).alias("record_text"))
     return head.unionByName(body, allowMissingColumns=True)
 
@@ -329,8 +335,8 @@ def stream_merge_notices(spark: SparkSession, path: str, checkpoint: str | None
     cols_t = VersionedTable(spark, f"{out}/columns", _COLS)
     outcomes_t = VersionedTable(spark, f"{out}/outcomes", _OUTCOMES)
     stats_t = VersionedTable(spark, f"{out}/statistics", _STATS)
-    parsed = cat.parsed()
     listed = cat.files.select("object_id", "bucket", F.col("object_key").alias("master_key"), "header")
+    written = ctx.registry.master_dialect(F.col("master_key"))
     headers = cat.files.select("object_id", "header")
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp")
     key = F.get("values", F.array_position("header", F.col("primary_key")).cast("int") - 1)
@@ -363,7 +369,7 @@ def stream_merge_notices(spark: SparkSession, path: str, checkpoint: str | None
                             .select(*MASTER, "primary_key"), "other-keys")
         if other.isEmpty():
             return rows, None
-        again = rows.join(other, MASTER).join(headers, "object_id").withColumn("key_value", key).select(*rows.columns)
+        again = cat.read_values(rows.join(other, MASTER)).join(headers, "object_id").withColumn("key_value", key).select(*rows.columns)
         return rows.join(other, MASTER, "left_anti"), again
 
     def merge_part(ok: DataFrame, batch_id: int) -> None:
@@ -375,28 +381,32 @@ def stream_merge_notices(spark: SparkSession, path: str, checkpoint: str | None
         # Masters seen for the first time start from their listing (absent: the key column alone).
         fresh = materialize(fresh.join(_first_keys(ok), MASTER).join(listed, MASTER, "left"), "first-seen")
         # The records this batch reads (its uploads and the listings of first-touched masters),
-        # parsed and stored once for the merge and the statistics.
-        ids = fresh.where(F.col("object_id").isNotNull()).select("object_id").unionByName(
-            ok.select(F.col("upload_id").alias("object_id"))).distinct()
-        needed = materialize(parsed.join(ids, "object_id", "left_semi"), "batch-records")
-        start_rows = fresh.where(F.col("object_id").isNotNull()).join(needed, "object_id").select(
-            *MASTER, key.alias("key_value"), epoch.alias("ord_ts"), F.lit(0).cast("bigint").alias("ord_seq"),
-            F.col("record_no").cast("bigint").alias("ord"), "object_id", "values")
+        # stored once for the merge and the statistics. They stay text, which is stored and moved faster than lists of values.
+        uploads = ok.select(F.col("upload_id").alias("object_id"), *MASTER).distinct().join(cat.files.select("object_id", "key_position"), "object_id")
+        uses = fresh.where(F.col("object_id").isNotNull()).select(
+            "object_id", *MASTER, F.array_position("header", F.col("primary_key")).cast("int").alias("key_position"), F.lit(True).alias("is_start"))
+        uses = uses.unionByName(uploads.withColumn("is_start", F.lit(False))).select(
+            "object_id", "key_position", "is_start", written["delimiter"].alias("delimiter"), written["qualifier"].alias("qualifier"))
+        needed = materialize(cat.keyed_texts(materialize(uses, "objects-to-read")), "batch-records")
+        uploaded = needed.where("NOT is_start")
+        start_rows = fresh.where(F.col("object_id").isNotNull()).join(needed.where("is_start"), "object_id").select(
+            *MASTER, "key_value", epoch.alias("ord_ts"), F.lit(0).cast("bigint").alias("ord_seq"),
+            F.col("record_no").cast("bigint").alias("ord"), "object_id", "record_text", "value_bytes", "plain_fields")
         start_cols = fresh.select(
             *MASTER, F.posexplode(F.coalesce("header", F.array("primary_key"))).alias("pos", "column_name"),
         ).select(*MASTER, "column_name", epoch.alias("ord_ts"), F.lit(0).cast("bigint").alias("ord_seq"),
                  F.col("pos").cast("int"))
-        up_rows = ok.join(needed.withColumnRenamed("object_id", "upload_id"), "upload_id").select(
+        up_rows = ok.join(uploaded.withColumnRenamed("object_id", "upload_id"), "upload_id").select(
             *MASTER, "key_value", F.col("received_at").alias("ord_ts"), F.col("delivery_seq").alias("ord_seq"),
-            F.col("record_no").cast("bigint").alias("ord"), F.col("upload_id").alias("object_id"), "values")
+            F.col("record_no").cast("bigint").alias("ord"), F.col("upload_id").alias("object_id"),
+            "record_text", "value_bytes", "plain_fields")
         up_cols = ok.join(headers.withColumnRenamed("object_id", "upload_id"), "upload_id").select(
             *MASTER, F.posexplode("header").alias("pos", "column_name"), "received_at", "delivery_seq",
         ).select(*MASTER, "column_name", F.col("received_at").alias("ord_ts"),
                  F.col("delivery_seq").alias("ord_seq"), F.col("pos").cast("int"))
         old_rows, rekeyed = keyed_anew(masters_t.rows(touched, manifest), ok, manifest)
-        all_rows = old_rows.unionByName(start_rows).unionByName(up_rows)
-        if rekeyed is not None:
-            all_rows = all_rows.unionByName(rekeyed)
+        state_rows = old_rows if rekeyed is None else old_rows.unionByName(rekeyed)
+        all_rows = state_rows.unionByName(start_rows.unionByName(up_rows), allowMissingColumns=True)
         w = per_key().orderBy(
             F.col("ord_ts").desc(), F.col("ord_seq").desc(), F.col("ord").desc())
         # Stored as they come from the merge, in parts of like size. Read back by master, the rows of all large masters would share
@@ -407,7 +417,7 @@ def stream_merge_notices(spark: SparkSession, path: str, checkpoint: str | None
         all_cols = current_cols.unionByName(start_cols).unionByName(up_cols)
         new_cols = all_cols.groupBy(*MASTER, "column_name").agg(F.min(F.struct("ord_ts", "ord_seq", "pos")).alias("f"))
         new_cols = materialize(new_cols.select(*MASTER, "column_name", "f.ord_ts", "f.ord_seq", "f.pos"), "columns")
-        stats = _batch_statistics(ctx, ok, old_rows, rekeyed, start_rows, current_cols, fresh, manifest, needed)
+        stats = _batch_statistics(ctx, ok, old_rows, rekeyed, start_rows, current_cols, fresh, manifest, uploaded)
         stats_t.write(stats, batch_id)
         sizes = stats_t.read(batch_id).groupBy(*MASTER).agg(F.max_by("mstr_new_file_size", "delivery_seq").alias("file_size")).join(_first_keys(ok), MASTER)
         # The manifest names a version last, when its text and columns are complete.
@@ -425,7 +435,7 @@ def stream_merge_notices(spark: SparkSession, path: str, checkpoint: str | None
         F.sort_array(F.collect_list(F.struct("ord_ts", "ord_seq", "pos", "column_name"))).alias("c")
     ).select(*MASTER, F.transform("c", lambda x: x["column_name"]).alias("columns"))
     cols = materialize(cols, "master-columns")
-    j = rows.join(headers.withColumnRenamed("header", "_h"), "object_id").join(cols, MASTER)
+    j = cat.read_values(rows).join(headers.withColumnRenamed("header", "_h"), "object_id").join(cols, MASTER)
     return j.select(*MASTER, "key_value", F.map_from_arrays("columns", in_columns("columns", "values", "_h")).alias("fields"))
 
 

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from mergeyard.functions.delimited import encode_record, encoded_bytes
 from mergeyard.operators.notices import parse_notices
 from mergeyard.operators.routing import Registry
 from mergeyard.operators.sessions import sessions
@@ -153,3 +154,32 @@ def test_statistics_are_planned_adaptively(spark, data_dir, monkeypatch):
     monkeypatch.setattr(jobs, "_batch_statistics", recording)
     assert jobs.stream_merge_statistics(spark, f"{data_dir}/sf0.001").count() > 0
     assert adaptive == ["true"]
+
+
+def test_a_merge_stores_its_records_as_text(spark, data_dir, monkeypatch):
+    """Lists of values take several times as long to store and to move as the text they come from."""
+    stored, store = {}, jobs.materialize
+
+    def recording(df, name="table", *args):
+        stored[name] = df.dtypes
+        return store(df, name, *args)
+
+    monkeypatch.setattr(jobs, "materialize", recording)
+    jobs.stream_merge_notices(spark, f"{data_dir}/sf0.001")
+    assert "array<string>" not in dict(stored["batch-records"]).values()
+    assert ("record_text", "string") in stored["merged-rows"]
+
+
+def test_texts_know_the_size_and_key_of_their_values(spark, data_dir):
+    cat = Context.open(spark, f"{data_dir}/sf0.001").catalog
+    files = cat.files.where("parseable")
+    for delimiter, qualifier in ((",", '"'), ("|", "'")):
+        d, q = F.lit(delimiter), F.lit(qualifier)
+        texts = cat.keyed_texts(files.select("object_id", "key_position", d.alias("delimiter"), q.alias("qualifier")))
+        got = texts.select("object_id", "record_no", "key_value", "value_bytes")
+        want = cat.parsed().select("object_id", "record_no", "key_value", encoded_bytes(F.col("values"), d, q).alias("value_bytes"))
+        assert got.count() == want.count() > 0
+        assert got.exceptAll(want).isEmpty()
+        plain = texts.where("plain_fields IS NOT NULL").join(cat.parsed(), ["object_id", "record_no"])
+        written = encode_record(F.slice("values", F.lit(1), F.col("plain_fields")), d, q)
+        assert plain.count() > 0 and plain.where(written != F.col("record_text")).isEmpty()
